@@ -102,3 +102,38 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         .option("mode", "FAILFAST")
         .json(path)
     )
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Physical lines of the text files under ``path`` with 1-based line numbers.
+
+    Lines split on ``\\n`` only.  Files are read in parallel splits; each
+    line's number is its position within its split plus the number of lines
+    in the earlier splits of the same file, which a small per-split table
+    (one row per split, broadcast back) provides.  Columns: file, line_no,
+    line.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from newslens.session import cut_lineage
+
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    lines = cut_lineage(lines)
+    splits = lines.groupBy("file", "_block", "_part").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_block", "_part", "_first", F.sum("_n").over(before).alias("_before"))
+    numbered = lines.join(F.broadcast(offsets), ["file", "_block", "_part"])
+    return numbered.select(
+        "file",
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
