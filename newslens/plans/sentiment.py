@@ -50,3 +50,102 @@ def label_disagreements(spark: SparkSession, base: str) -> DataFrame:
 def sample_comments_per_label(spark: SparkSession, base: str, seed: int = 7, n: int = 50) -> DataFrame:
     """A seeded uniform sample of up to ``n`` validly labelled comments per label."""
     return sentiment.sample_per_label(validate_sentiment_labels(spark, base), seed, n)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+
+_SPACE = r"[\p{Z}\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}]"
+
+VALIDATE_SENTIMENT_LABELS_SQL = rf"""
+SELECT label_id, keyword, keyword_rank, title, comment_text, likes, label_clean,
+       label_clean IN ('0', '1', '2') AS valid
+FROM (SELECT *, CASE WHEN label IS NULL THEN 'Error'
+                     WHEN s IN ('0', '1', '2') THEN s
+                     WHEN s = 'Error' THEN 'Error'
+                     ELSE 'Invalid Response' END AS label_clean
+      FROM (SELECT *, regexp_replace(label, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS s FROM labelled_comments))"""
+
+_VALID = f"(SELECT * FROM ({VALIDATE_SENTIMENT_LABELS_SQL}) WHERE valid)"
+
+KEYWORD_SENTIMENT_SHARES_SQL = f"""
+SELECT keyword_rank, keyword, n_negative, n_positive, n_neutral, n_failed,
+       CASE WHEN n_negative + n_positive + n_neutral > 0
+            THEN n_negative / (n_negative + n_positive + n_neutral) END AS negative_share
+FROM (SELECT keyword_rank, keyword,
+             count(*) FILTER (WHERE label_clean = '0') AS n_negative,
+             count(*) FILTER (WHERE label_clean = '1') AS n_positive,
+             count(*) FILTER (WHERE label_clean = '2') AS n_neutral,
+             count(*) FILTER (WHERE NOT valid) AS n_failed
+      FROM ({VALIDATE_SENTIMENT_LABELS_SQL}) GROUP BY 1, 2)"""
+
+KEYWORD_SENTIMENT_WEEKLY_SQL = f"""
+SELECT keyword_rank, keyword, week, n_valid, n_negative, n_negative / n_valid AS negative_share
+FROM (SELECT v.keyword_rank, v.keyword, CAST(date_trunc('week', l.labelled_at) AS DATE) AS week,
+             count(*) AS n_valid, count(*) FILTER (WHERE v.label_clean = '0') AS n_negative
+      FROM {_VALID} v JOIN labelled_comments l USING (label_id) GROUP BY 1, 2, 3)"""
+
+SENTIMENT_LABEL_CORPUS_SQL = f"""
+SELECT label_clean AS label, count(*) AS n_comments, string_agg(comment_text, ' ' ORDER BY label_id) AS corpus
+FROM {_VALID} WHERE comment_text IS NOT NULL GROUP BY 1"""
+
+_COMMENT_WORDS = r"""(SELECT label_clean AS label, lower(w) AS word
+     FROM (SELECT label_clean, unnest(regexp_extract_all(comment_text, '[\p{{L}}\p{{Nd}}_'']+')) AS w
+           FROM {src} WHERE comment_text IS NOT NULL))"""
+
+SENTIMENT_WORD_WEIGHTS_SQL = f"""
+SELECT label, CAST(rank AS INTEGER) AS rank, word, n, n / max(n) OVER (PARTITION BY label) AS weight FROM (
+  SELECT label, word, n, row_number() OVER (PARTITION BY label ORDER BY n DESC, word) AS rank
+  FROM (SELECT label, word, count(*) AS n FROM {_COMMENT_WORDS.format(src=_VALID)} GROUP BY 1, 2)
+  QUALIFY rank <= 200)"""
+
+SENTIMENT_PROMPTS_SQL = """
+SELECT title, comment_text,
+       'Title: ' || coalesce(title, '') || chr(10) || 'Comment: ' || coalesce(comment_text, '') AS prompt
+FROM (SELECT DISTINCT title, comment_text FROM labelled_comments)"""
+
+LABEL_DISAGREEMENTS_SQL = f"""
+SELECT title, comment_text, count(*) AS n_labellings, list_sort(list(DISTINCT label_clean)) AS labels
+FROM {_VALID} WHERE title IS NOT NULL AND comment_text IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT label_clean) >= 2"""
+
+_TRAIN = f"(SELECT * FROM {_VALID} WHERE comment_text IS NOT NULL)"
+
+TRAIN_SENTIMENT_NAIVE_BAYES_SQL = f"""
+WITH w AS {_COMMENT_WORDS.format(src=_TRAIN)},
+vocab AS (SELECT DISTINCT word FROM w),
+labels AS (SELECT DISTINCT label_clean AS label FROM {_TRAIN}),
+cnt AS (SELECT label, word, count(*) AS n FROM w GROUP BY 1, 2),
+tot AS (SELECT label, count(*) AS n_c FROM w GROUP BY 1),
+v AS (SELECT count(*) AS v FROM vocab)
+SELECT l.label, vo.word, coalesce(c.n, 0) AS n,
+       ln((coalesce(c.n, 0) + 1) / (coalesce(t.n_c, 0) + v.v)) AS log_prob
+FROM labels l CROSS JOIN vocab vo CROSS JOIN v
+LEFT JOIN cnt c ON c.label = l.label AND c.word = vo.word
+LEFT JOIN tot t ON t.label = l.label
+UNION ALL
+SELECT label_clean AS label, NULL AS word, count(*) AS n, ln(count(*) / (SELECT count(*) FROM {_TRAIN})) AS log_prob
+FROM {_TRAIN} GROUP BY 1"""
+
+SENTIMENT_MODEL_HOLDOUT_SQL = f"""
+WITH tr AS (SELECT * FROM {_TRAIN} WHERE label_id % 5 <> 0),
+te AS (SELECT * FROM {_TRAIN} WHERE label_id % 5 = 0),
+w AS {_COMMENT_WORDS.format(src="tr")},
+vocab AS (SELECT DISTINCT word FROM w),
+labels AS (SELECT DISTINCT label_clean AS label FROM tr),
+cnt AS (SELECT label, word, count(*) AS n FROM w GROUP BY 1, 2),
+tot AS (SELECT label, count(*) AS n_c FROM w GROUP BY 1),
+v AS (SELECT count(*) AS v FROM vocab),
+lp AS (SELECT l.label, vo.word, ln((coalesce(c.n, 0) + 1) / (coalesce(t.n_c, 0) + v.v)) AS lp
+       FROM labels l CROSS JOIN vocab vo CROSS JOIN v
+       LEFT JOIN cnt c ON c.label = l.label AND c.word = vo.word LEFT JOIN tot t ON t.label = l.label),
+prior AS (SELECT label_clean AS label, ln(count(*) / (SELECT count(*) FROM tr)) AS lp FROM tr GROUP BY 1),
+tw AS (SELECT label_id, lower(x) AS word
+       FROM (SELECT label_id, unnest(regexp_extract_all(comment_text, '[\\p{{L}}\\p{{Nd}}_'']+')) AS x FROM te)),
+ws AS (SELECT tw.label_id, lp.label, sum(lp.lp) AS s FROM tw JOIN lp USING (word) GROUP BY 1, 2),
+sc AS (SELECT te.label_id, te.label_clean AS truth, p.label, p.lp + coalesce(ws.s, 0) AS score
+       FROM te CROSS JOIN prior p LEFT JOIN ws ON ws.label_id = te.label_id AND ws.label = p.label),
+pred AS (SELECT label_id, truth, label FROM sc
+         QUALIFY row_number() OVER (PARTITION BY label_id ORDER BY score DESC, label) = 1)
+SELECT t.truth AS label, t.n, t.n_correct, t.n_correct / t.n AS recall, coalesce(p.predicted, 0) AS predicted
+FROM (SELECT truth, count(*) AS n, count(*) FILTER (WHERE label = truth) AS n_correct FROM pred GROUP BY 1) t
+LEFT JOIN (SELECT label, count(*) AS predicted FROM pred GROUP BY 1) p ON p.label = t.truth"""

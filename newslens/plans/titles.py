@@ -57,3 +57,29 @@ def extract_comment_nouns(spark: SparkSession, base: str, analyzer_factory=token
     comments = flatten_comments(read_table(spark, base, "article_rows"))
     nouns = tokens.extract_nouns(comments, "comment_text", "nouns", read_table(spark, base, "stopwords"), analyzer_factory)
     return nouns.select("article_id", "crawled_at", "comment_pos", F.col("nouns"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+
+_TOKENS = r"""(SELECT r.*, list_filter(
+       string_split(regexp_replace(lower(coalesce(r.title, '')), '[^a-z|가-힣]', ' ', 'g'), ' '),
+       lambda t: length(t) >= 2 AND NOT list_contains(sw.words, t)) AS title_tokens
+     FROM article_rows r, (SELECT coalesce(list(word), []) AS words FROM stopwords WHERE word IS NOT NULL) sw)"""
+
+TOKENIZE_TITLES_SQL = f"SELECT article_id, crawled_at, title, title_tokens FROM {_TOKENS}"
+
+TITLE_KEYWORD_COUNTS_SQL = f"""
+SELECT keyword, count(*) AS n FROM (SELECT unnest(title_tokens) AS keyword FROM {_TOKENS}) GROUP BY keyword"""
+
+TOP_TITLE_KEYWORDS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, keyword, n FROM (
+  SELECT keyword, n, row_number() OVER (ORDER BY n DESC, keyword) AS rank
+  FROM ({TITLE_KEYWORD_COUNTS_SQL}) QUALIFY rank <= 30)"""
+
+FREQUENT_TITLE_KEYWORDS_SQL = f"""
+SELECT rank, regexp_replace(keyword, '^''+|''+$', '', 'g') AS keyword, n
+FROM ({TOP_TITLE_KEYWORDS_SQL}) WHERE n > 10"""
+
+ARTICLES_WITH_KEYWORDS_SQL = f"""
+SELECT article_id, title, date_text, total_comments, comments, crawled_at, title_tokens FROM {_TOKENS}
+WHERE list_has_any(title_tokens, (SELECT coalesce(list(keyword), []) FROM ({FREQUENT_TITLE_KEYWORDS_SQL})))"""
