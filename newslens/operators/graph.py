@@ -80,7 +80,8 @@ def cooccurrence_edges(rows: DataFrame, nodes: DataFrame, tokens: str = "title_t
     """
     node_list = F.broadcast(nodes.select(F.col("keyword").alias("_node")))
     present = (
-        rows.select(F.monotonically_increasing_id().alias("_row"), F.explode(F.array_distinct(tokens)).alias("_node"))
+        rows.select(F.monotonically_increasing_id().alias("_row"), tokens)
+        .select("_row", F.explode(F.array_distinct(tokens)).alias("_node"))
         .join(node_list, "_node")
     )
     per_row = present.groupBy("_row").agg(F.array_sort(F.collect_list("_node")).alias("_nodes"))

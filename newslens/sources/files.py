@@ -32,10 +32,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by=None)
     writer.csv(path)
 
 
+# The reader maps a field equal to ``nullValue`` to null.  By default that is
+# the empty string, which would also turn a quoted empty field ("") into null;
+# a sentinel no exported value holds keeps "" as empty text, while a field
+# with nothing between the delimiters still reads as null.
+READ_NULL_SENTINEL = "\u0000\u0000newslens-null\u0000\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read a CSV folder or file written by :func:`write_csv` with a declared schema."""
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_SENTINEL)
         .option("header", str(header).lower())
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
