@@ -12,6 +12,8 @@ card, so an unclosed tag never moves text from one card to another.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -62,6 +64,11 @@ def _attr(attrs, key):
 class _ListingScanner(HTMLParser):
     """Collects title link, badge and date of every ``div.sa_text`` card."""
 
+    TAGS = frozenset({"div", "a"})
+
+    def capturing(self) -> bool:
+        return self.capture is not None
+
     def __init__(self, card_class, title_classes, badge_classes, date_class):
         super().__init__(convert_charrefs=True)
         self.card_class = card_class
@@ -138,6 +145,11 @@ class _ListingScanner(HTMLParser):
 class _ThreadScanner(HTMLParser):
     """Collects the text of every closed comment span and its like counter."""
 
+    TAGS = frozenset({"span", "em"})
+
+    def capturing(self) -> bool:
+        return self.in_text or self.in_likes
+
     def __init__(self, text_class, likes_class):
         super().__init__(convert_charrefs=True)
         self.text_class = text_class
@@ -171,6 +183,55 @@ class _ThreadScanner(HTMLParser):
             self.buffer.append(data)
 
 
+# One start tag, end tag or comment.  Attribute values may be quoted with
+# either quote and hold '>' inside quotes.
+_TAG = re.compile(
+    r"<(?:!--.*?--\s*>|(/?)([A-Za-z][A-Za-z0-9:_-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>)",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def _attrs(text: str) -> list[tuple[str, str | None]]:
+    out = []
+    for m in _ATTR.finditer(text):
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out.append((m.group(1).lower(), None if value is None else unescape(value)))
+    return out
+
+
+def _drive(handler, html: str) -> None:
+    """Feed ``html`` to a scanner's start/end/data handlers with a regex tokenizer.
+
+    Several times faster than ``HTMLParser.feed`` on portal pages, and equal
+    to it on them: text is entity-decoded, tag and attribute names are
+    lower-cased, comments are skipped and a cut-off tag at the end is text.
+    """
+    pos = 0
+    tags = handler.TAGS
+    for m in _TAG.finditer(html):
+        if m.start() > pos and handler.capturing():
+            chunk = html[pos:m.start()]
+            handler.handle_data(unescape(chunk) if "&" in chunk else chunk)
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        name = name.lower()
+        if name not in tags:
+            continue
+        if m.group(1):
+            handler.handle_endtag(name)
+        else:
+            body = m.group(3)
+            handler.handle_starttag(name, _attrs(body))
+            if body.rstrip().endswith("/"):
+                handler.handle_endtag(name)
+    if pos < len(html) and handler.capturing():
+        chunk = html[pos:]
+        handler.handle_data(unescape(chunk) if "&" in chunk else chunk)
+
+
 def scan_listing(html: str | None) -> list[dict] | None:
     """Raw fields of every card of one listing page, in document order."""
     if html is None:
@@ -178,8 +239,7 @@ def scan_listing(html: str | None) -> list[dict] | None:
     scanner = _ListingScanner(
         config.CARD_CLASS, config.TITLE_LINK_CLASSES, config.BADGE_CLASSES, config.DATE_CLASS
     )
-    scanner.feed(html)
-    scanner.close()
+    _drive(scanner, html)
     scanner._end_card()
     return scanner.cards
 
@@ -189,8 +249,7 @@ def scan_thread(html: str | None) -> list[dict] | None:
     if html is None:
         return None
     scanner = _ThreadScanner(config.COMMENT_TEXT_CLASS, config.LIKES_CLASS)
-    scanner.feed(html)
-    scanner.close()
+    _drive(scanner, html)
     return scanner.comments
 
 

@@ -18,15 +18,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give per-row work at least one partition per core.
+
+    A small table stored as one file scans into one partition, and its
+    Python-side work (page scans, literal parsing) would then run in a single
+    task.  When a scan yields fewer partitions than the session's default
+    parallelism, its rows are dealt round-robin; large inputs already scan
+    into many partitions and pass through without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read table ``name`` under ``base`` with its declared column types."""
     df = spark.read.parquet(table_path(base, name))
     schema = TABLES.get(name)
-    if schema is None:
-        return df
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    if schema is not None:
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df) if spread_out else df
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
