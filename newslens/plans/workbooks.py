@@ -1,0 +1,27 @@
+"""Spreadsheet workbooks to CSV."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from newslens.sources.files import read_csv, write_csv
+from newslens.sources.workbooks import read_workbooks
+
+# Header of the flat article export workbooks.
+ARTICLE_WORKBOOK_COLUMNS = ["Index", "Title", "Date", "Total Comments", "Comments"]
+
+
+def workbooks_to_csv(spark: SparkSession, path: str, out: str, columns=ARTICLE_WORKBOOK_COLUMNS) -> DataFrame:
+    """Convert the workbooks under ``path`` into UTF-8 CSV files with a header.
+
+    Each workbook's rows go to ``{out}/workbook={name}/``, with the header
+    columns in ``columns`` order and no added index column.  Returns the CSV
+    files read back, with the workbook name and the row number.
+    """
+    rows = read_workbooks(spark, path)
+    table = rows.select("workbook", "row_no", *[F.col("cells")[c].alias(c) for c in columns])
+    write_csv(table.drop("row_no").repartition("workbook"), out, header=True, partition_by=["workbook"])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField("workbook", T.StringType())])
+    return read_csv(spark, out, schema, header=True)

@@ -1,0 +1,149 @@
+"""Spreadsheet workbooks (OOXML ``.xlsx``) read inside Spark tasks.
+
+Spark has no workbook source, so each file is loaded with the ``binaryFile``
+source and its first sheet is read with the standard library's zip and XML
+readers in an Arrow-batched pandas UDF.  The first row is the header; every
+following row becomes one output row.  Cell values are returned as text:
+shared and inline strings as written (with ``_xHHHH_`` escapes decoded),
+numbers as stored, booleans as ``TRUE``/``FALSE``; empty cells are null.
+One workbook is one row of the binary source, so workbooks are spread over
+tasks and never pass through the driver.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_CELL_REF = re.compile(r"([A-Z]+)")
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
+
+
+def _column_index(ref: str | None, fallback: int) -> int:
+    if not ref:
+        return fallback
+    m = _CELL_REF.match(ref)
+    if not m:
+        return fallback
+    n = 0
+    for ch in m.group(1):
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text_of(element) -> str:
+    """Text of a string item: plain ``t`` or rich-text runs, phonetic runs skipped."""
+    parts = []
+    for child in element:
+        if child.tag == _MAIN + "t":
+            parts.append(child.text or "")
+        elif child.tag == _MAIN + "r":
+            for t in child.iter(_MAIN + "t"):
+                parts.append(t.text or "")
+    return _unescape("".join(parts))
+
+
+def _first_sheet_path(book: zipfile.ZipFile) -> str:
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    sheet = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet")
+    rid = sheet.get(_REL + "id")
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.iter(_PKG_REL + "Relationship"):
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+    raise ValueError("workbook has no first sheet")
+
+
+def read_sheet_rows(content: bytes) -> list[list[str | None]]:
+    """All rows of a workbook's first sheet as lists of cell text."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            for _, el in ET.iterparse(io.BytesIO(book.read("xl/sharedStrings.xml"))):
+                if el.tag == _MAIN + "si":
+                    shared.append(_text_of(el))
+                    el.clear()
+        rows = []
+        with book.open(_first_sheet_path(book)) as sheet:
+            for _, el in ET.iterparse(sheet):
+                if el.tag != _MAIN + "row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for pos, c in enumerate(el.iter(_MAIN + "c")):
+                    kind = c.get("t", "n")
+                    v = c.find(_MAIN + "v")
+                    if kind == "inlineStr":
+                        inline = c.find(_MAIN + "is")
+                        value = None if inline is None else _text_of(inline)
+                    elif v is None or v.text is None:
+                        value = None
+                    elif kind == "s":
+                        value = shared[int(v.text)]
+                    elif kind == "b":
+                        value = "TRUE" if v.text.strip() == "1" else "FALSE"
+                    elif kind == "str":
+                        value = _unescape(v.text)
+                    else:
+                        value = v.text
+                    cells[_column_index(c.get("r"), pos)] = value
+                width = max(cells) + 1 if cells else 0
+                rows.append([cells.get(i) for i in range(width)])
+                el.clear()
+        return rows
+
+
+_SHEET = T.StructType(
+    [
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
+    ]
+)
+
+
+@F.pandas_udf(_SHEET)
+def _sheet(contents: pd.Series) -> pd.DataFrame:
+    headers, bodies = [], []
+    for content in contents:
+        rows = read_sheet_rows(bytes(content)) if content is not None else []
+        headers.append(rows[0] if rows else [])
+        bodies.append(rows[1:])
+    return pd.DataFrame({"header": headers, "rows": bodies})
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """One row per data row of each workbook's first sheet.
+
+    Columns: ``workbook`` (file name), ``row_no`` (1-based, after the
+    header) and ``cells``, a map from header name to cell text.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    sheets = files.select(F.col("path"), _sheet("content").alias("s"))
+    rows = sheets.select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("workbook"),
+        F.col("s.header").alias("header"),
+        F.posexplode("s.rows").alias("pos", "row"),
+    )
+    return rows.select(
+        "workbook",
+        (F.col("pos") + 1).alias("row_no"),
+        F.map_from_arrays(
+            F.col("header"),
+            F.transform(F.sequence(F.lit(0), F.size("header") - 1), lambda i: F.get("row", i)),
+        ).alias("cells"),
+    )
