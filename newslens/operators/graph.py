@@ -28,7 +28,7 @@ def adjacency_edges(rows: DataFrame, tokens: str = "title_tokens") -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """Weighted PageRank ``(node, score)`` over undirected weighted edges.
 
     ``s(v) = (1 - d)/N + d * sum_u s(u) w(u,v) / W(u)``, scores summing to 1.
@@ -58,15 +58,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             .agg((F.lit(teleport) + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )
         if i % check_every == 0 or i == max_iter:
-            new = cut_lineage(new)
-            delta = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(
-                F.sum(F.abs(F.col("score") - F.col("old")))
-            ).first()[0]
-            ranks = new
+            # One job both materialises the scores and measures the change.
+            step = cut_lineage(new.join(ranks.withColumnRenamed("score", "old"), "node"))
+            delta = step.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+            ranks = step.drop("old")
             if delta is not None and delta < tol:
                 break
-        elif i % 5 == 0:
-            ranks = cut_lineage(new)
         else:
             ranks = new
     return ranks

@@ -33,6 +33,11 @@ from newslens.sources.tables import read_table
 
 ModelFactory = Callable[[], Callable[..., str]]
 
+# Inputs labelled per persisted chunk, and the most chunks per run: a stopped
+# run loses at most one chunk of model calls.
+CHUNK_ROWS = 50_000
+MAX_CHUNKS = 64
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -53,13 +58,14 @@ def label_distinct(
     keys: list[str],
     call: Callable[[DataFrame], DataFrame],
     out: str,
-    chunks: int = 8,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Label each distinct ``keys`` value of ``rows`` once and join labels back.
 
     ``call`` turns a DataFrame of distinct keys into keys plus ``label``.
     Labels already stored under ``{out}/labels`` are reused, never
-    recomputed; new labels are appended chunk by chunk.
+    recomputed; new labels are appended chunk by chunk (by default one chunk
+    per ``CHUNK_ROWS`` pending inputs, at most ``MAX_CHUNKS``).
     """
     spark = rows.sparkSession
     labels_path = f"{out}/labels"
@@ -68,7 +74,12 @@ def label_distinct(
         done = spark.read.parquet(labels_path)
         todo = todo.join(done, _null_safe_on(todo, done, keys), "left_anti")
     todo = cut_lineage(todo)
-    chunk = F.pmod(F.xxhash64(*keys), F.lit(chunks))
+    pending = todo.count()
+    if pending == 0:
+        chunks = 0
+    elif chunks is None:
+        chunks = min(MAX_CHUNKS, max(1, -(-pending // CHUNK_ROWS)))
+    chunk = F.pmod(F.xxhash64(*keys), F.lit(max(chunks, 1)))
     for i in range(chunks):
         part = todo.where(chunk == i)
         call(part).select(*keys, "label").write.mode("append").parquet(labels_path)
