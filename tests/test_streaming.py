@@ -32,7 +32,7 @@ def stream(spark, folder, schema):
 
 @pytest.fixture()
 def threads(spark, sf001):
-    return read_table(spark, sf001, "thread_pages")
+    return read_table(spark, sf001, "thread_pages", spread_out=False)
 
 
 def run_in_two_parts(spark, df, schema, scratch, job, shuffle=True, parts=4):
@@ -123,7 +123,7 @@ def test_sessions_match_plain_python(spark, threads, scratch):
 
 
 def test_card_sightings_and_alerts(spark, sf001, scratch):
-    listings = read_table(spark, sf001, "listing_pages")
+    listings = read_table(spark, sf001, "listing_pages", spread_out=False)
     got = run_in_two_parts(spark, listings, LISTING_PAGES, f"{scratch}/s", jobs.card_sightings)
     cards = extract_listing_cards(listings)
     want = cards.groupBy("url").agg(
@@ -144,7 +144,7 @@ def test_card_sightings_and_alerts(spark, sf001, scratch):
 def test_word_trend_matches_a_batch_count(spark, sf001, scratch):
     from newslens.functions.text import word_tokens
 
-    listings = read_table(spark, sf001, "listing_pages")
+    listings = read_table(spark, sf001, "listing_pages", spread_out=False)
     got = run_in_two_parts(spark, listings, LISTING_PAGES, scratch, jobs.listing_word_trend, shuffle=False)
     cards = extract_listing_cards(listings)
     w = cards.select(F.window(F.col("fetched_at").cast("timestamp"), "6 hours", "1 hour").alias("w"), F.explode(word_tokens("title")).alias("word"))
