@@ -147,3 +147,20 @@ def comments_to_text(c) -> Column:
         return F.concat(F.lit("["), text, F.lit(","), e["likes"].cast("string"), F.lit("]"))
 
     return F.concat(F.lit("["), F.array_join(F.transform(kept, pair), ","), F.lit("]"))
+
+
+def tokens_to_text(c) -> Column:
+    """Render a token array as Python list text, e.g. ``['국회', '예산']``.
+
+    Tokens are single-quoted with backslash escapes for quotes, backslashes
+    and line breaks, so :func:`parse_tokens` reads the text back to the same
+    array.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+
+    def quoted(t):
+        escaped = F.regexp_replace(F.regexp_replace(t, r"\\", r"\\\\"), "'", "\\\\'")
+        escaped = F.regexp_replace(F.regexp_replace(F.regexp_replace(escaped, "\n", "\\\\n"), "\r", "\\\\r"), "\t", "\\\\t")
+        return F.concat(F.lit("'"), escaped, F.lit("'"))
+
+    return F.concat(F.lit("["), F.array_join(F.transform(c, quoted), ", "), F.lit("]"))

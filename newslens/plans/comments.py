@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.literals import parse_comments
 from newslens.operators import articles, comments, keywords
+from newslens.operators.ranking import top_k_per_group
 from newslens.plans.headlines import top_hot_headline_words
 from newslens.session import cut_lineage, new_output_dir
 from newslens.sources.files import write_csv
@@ -95,6 +96,27 @@ def comments_by_keyword(spark: SparkSession, base: str) -> DataFrame:
     return exploded.select("rank", "keyword", "article_id", "title", "crawled_at", "comment_pos", "comment_text", "likes")
 
 
+def top_liked_comments_per_keyword(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per top hot-headline word, its ``k`` most-liked tagged comments.
+
+    Ties: article_id, crawled_at, comment_pos, comment_text.  The per-keyword
+    ranking keeps at most ``k`` rows per keyword inside each task before the
+    shuffle, so a keyword that tags a third of all comments costs k rows per
+    task.
+    """
+    order = [
+        F.col("likes").desc(),
+        F.col("article_id").asc(),
+        F.col("crawled_at").asc(),
+        F.col("comment_pos").asc(),
+        F.col("comment_text").asc(),
+    ]
+    ranked = top_k_per_group(comments_by_keyword(spark, base), k, ["rank"], order, "comment_rank")
+    return ranked.select(
+        "rank", "keyword", F.col("comment_rank").cast("int"), "article_id", "title", "crawled_at", "comment_pos", "comment_text", "likes"
+    )
+
+
 def keyword_like_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per top headline word: tagged comments, articles and like statistics."""
     return keywords.keyword_like_stats(comments_by_keyword(spark, base))

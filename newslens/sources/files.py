@@ -24,9 +24,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, partition_by=None) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, partition_by=None, sep: str = ",") -> None:
     """Write ``df`` as a CSV folder, replacing earlier output."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower())
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).option("sep", sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -39,17 +39,33 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by=None)
 READ_NULL_SENTINEL = "\u0000\u0000newslens-null\u0000\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read a CSV folder or file written by :func:`write_csv` with a declared schema."""
-    return (
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None,
+    header: bool = True,
+    sep: str = ",",
+    infer: bool = False,
+) -> DataFrame:
+    """Read a CSV folder or file with a declared schema.
+
+    ``sep`` sets the delimiter (``"\t"`` for keyword count files).  Without a
+    schema every column is text, unless ``infer`` asks Spark to infer types,
+    which costs an extra pass over the data.
+    """
+    reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("nullValue", READ_NULL_SENTINEL)
         .option("header", str(header).lower())
+        .option("sep", sep)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
     )
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -145,3 +161,22 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
+
+
+def read_keyword_text(spark: SparkSession, path: str) -> DataFrame:
+    """``(rank, keyword)`` from bare keyword lines, one per line in rank order.
+
+    Whitespace and apostrophes at both ends are removed; blank lines are
+    skipped and ranks stay gapless.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from newslens.functions.text import strip_quotes, strip_space
+
+    lines = read_numbered_lines(spark, path)
+    kw = lines.select("file", "line_no", strip_space(strip_quotes(strip_space(F.col("line")))).alias("keyword"))
+    kw = kw.where(F.col("keyword") != "")
+    return kw.select(
+        F.row_number().over(Window.orderBy("file", "line_no")).cast("int").alias("rank"), "keyword"
+    )

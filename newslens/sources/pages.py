@@ -31,9 +31,13 @@ def parse_comment_count(c: Column, suffix: str = config.BADGE_SUFFIX) -> Column:
     return F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint"))
 
 
-def parse_likes(c: Column) -> Column:
-    """Like counter text to a count: commas removed; all digits or else 0."""
-    digits = F.regexp_replace(c, ",", "")
+def parse_likes(c: Column, thousands: bool = True) -> Column:
+    """Like counter text to a count: all digits or else 0.
+
+    With ``thousands`` the commas of ``1,234`` are removed first (1234);
+    without, such text is not all digits and counts 0.
+    """
+    digits = F.regexp_replace(c, ",", "") if thousands else c
     return F.coalesce(F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 

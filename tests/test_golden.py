@@ -109,3 +109,17 @@ def test_parse_cells_in_spark_match_python(spark, articles):
 
     got = {r.article_id: (r.p.parse_ok) for r in articles.select("article_id", parse_comments("comments").alias("p")).collect()}
     assert got == {a[0]: parse_comment_cell(a[4])[1] for a in ARTICLES}
+
+
+def test_top_liked_comments_per_keyword_match_a_python_sort(spark, sf001):
+    from newslens.plans.comments import comments_by_keyword, top_liked_comments_per_keyword
+
+    got = [(r.rank, r.comment_rank, r.article_id, r.comment_pos, r.likes) for r in top_liked_comments_per_keyword(spark, sf001, k=3).collect()]
+    by_rank = {}
+    for r in comments_by_keyword(spark, sf001).collect():
+        by_rank.setdefault(r.rank, []).append(r)
+    want = []
+    for rank, rows in by_rank.items():
+        rows.sort(key=lambda r: (-r.likes, r.article_id, r.crawled_at, r.comment_pos, r.comment_text))
+        want += [(rank, i + 1, r.article_id, r.comment_pos, r.likes) for i, r in enumerate(rows[:3])]
+    assert sorted(got) == sorted(want)
