@@ -139,3 +139,79 @@ def test_articles_from_pages(spark, base, scratch):
     want = [(i + 1, c[3], c[4], c[5], c[6], python_thread(threads[c[3]][1])) for i, c in enumerate(joined)]
     got = pages.articles_from_pages(spark, base, out=scratch).collect()
     assert bag(got) == bag(want)
+
+
+def successful_threads(spark, base):
+    return [t for t in rows_of(spark, base, "thread_pages") if t.status == 200 and t.html is not None]
+
+
+def test_thread_jobs(spark, base):
+    threads = successful_threads(spark, base)
+    per_page = {t.page_id: python_thread(t.html) for t in threads}
+    want_rows = [(t.page_id, t.url, t.fetched_at, i, c, n) for t in threads for i, (c, n) in enumerate(per_page[t.page_id])]
+    assert bag(pages.extract_thread_comments(spark, base).collect()) == bag(want_rows)
+    want_nest = [(t.page_id, t.url, t.fetched_at, len(per_page[t.page_id]), per_page[t.page_id]) for t in threads if per_page[t.page_id]]
+    assert bag(pages.nest_comments(spark, base).collect()) == bag(want_nest)
+    days = {}
+    for t in threads:
+        d = days.setdefault((t.url, t.fetched_at.date()), [0, 0, 0])
+        d[0] += 1
+        d[1] = max(d[1], len(per_page[t.page_id]))
+        d[2] = max(d[2], sum(n for _, n in per_page[t.page_id]))
+    assert bag(pages.thread_growth_daily(spark, base).collect()) == bag([(u, d, *v) for (u, d), v in days.items()])
+    latest = {}
+    for t in threads:
+        if t.url not in latest or (t.fetched_at, t.page_id) > (latest[t.url].fetched_at, latest[t.url].page_id):
+            latest[t.url] = t
+    want_share = []
+    for url, t in latest.items():
+        shown = scan_thread(t.html)
+        moderated = sum(1 for c in shown if NOTICE in c["text"])
+        want_share.append((url, t.page_id, len(shown), moderated, moderated / len(shown) if shown else None))
+    assert bag(pages.moderated_comment_share(spark, base).collect()) == bag(want_share)
+
+
+def test_keyword_trend_daily(spark, base):
+    from newslens.plans.keywords import keyword_trend_daily, read_keyword_files
+
+    lists = [r for r in read_keyword_files(spark, base).collect()]
+    first = min(r.list_id for r in lists)
+    ranks = {}
+    for r in lists:
+        if r.list_id == first:
+            ranks[r.keyword] = min(ranks.get(r.keyword, r.rank), r.rank)
+    agg = {}
+    for c in python_cards(rows_of(spark, base, "listing_pages")):
+        for kw, rank in ranks.items():
+            if kw and kw in c[4]:
+                a = agg.setdefault((c[1].date(), rank, kw), [set(), 0])
+                a[0].add(c[3])
+                a[1] += 1
+    want = [(d, r, k, len(u), n) for (d, r, k), (u, n) in agg.items()]
+    assert bag(keyword_trend_daily(spark, base).collect()) == bag(want)
+
+
+def test_predictions_follow_the_model(spark, base):
+    import math
+
+    from newslens.functions.text import word_tokens
+    from newslens.plans.models import predict_comment_sentiment, train_sentiment_naive_bayes
+
+    params = train_sentiment_naive_bayes(spark, base).collect()
+    prior = {r.label: r.log_prob for r in params if r.word is None}
+    lp = {(r.label, r.word): r.log_prob for r in params if r.word is not None}
+    vocab = {w for _, w in lp}
+    flat = read_table(spark, base, "article_rows")
+    from newslens.operators.comments import flatten_comments
+    from pyspark.sql import functions as F
+
+    rows = flatten_comments(flat).select("article_id", "crawled_at", "comment_pos", word_tokens("comment_text").alias("w")).collect()
+    want = []
+    for r in rows:
+        scores = {c: prior[c] + sum(lp[(c, w)] for w in r.w if w in vocab) for c in sorted(prior)}
+        best = max(scores.values())
+        label = min(c for c, s in scores.items() if s == best)
+        want.append((r.article_id, r.crawled_at, r.comment_pos, label, best))
+    got = predict_comment_sentiment(spark, base).collect()
+    assert bag(got, digits=6) == bag(want, digits=6)
+    assert all(not math.isnan(r.score) for r in got)
