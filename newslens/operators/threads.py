@@ -1,10 +1,10 @@
 """Views over fetched comment threads.
 
-The newest successful fetch of a URL is picked *before* its HTML is scanned:
-``max(struct(fetched_at, page_id, html))`` per URL is a partial aggregation,
-so each map task forwards one candidate page per URL and only the winners are
-parsed.  A URL that is re-fetched all through the period (a third of all rows)
-costs one row per task in the shuffle.
+The newest successful fetch of a URL is picked *before* its HTML is scanned,
+from the key columns only: ``max(struct(fetched_at, page_id))`` per URL is a
+partial aggregation, so a URL re-fetched all through the period (a third of
+all rows) costs one small row per task in the shuffle, and only the winning
+pages are parsed.
 """
 
 from __future__ import annotations
@@ -13,18 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens import config
+from newslens.operators.joins import semi_join_keys
 from newslens.sources.pages import fetched_threads, thread_page_comments
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The newest successful fetch of each URL (ties: greater page_id).
 
+    The winner of each URL is picked from the key columns alone (the scan
+    reads no HTML for it), then the winning pages are kept by a semi join on
+    ``page_id`` that is broadcast when the winner set is small enough.  Page
+    bodies are thus read once and never sorted or shuffled.
     Columns: page_id, url, fetched_at, status, html.
     """
-    best = fetched_threads(pages).groupBy("url").agg(
-        F.max(F.struct("fetched_at", "page_id", "status", "html")).alias("_f")
+    ok = fetched_threads(pages)
+    winners = (
+        ok.select("url", "fetched_at", "page_id")
+        .groupBy("url")
+        .agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
+        .select(F.col("_w.page_id").alias("page_id"))
     )
-    return best.select("_f.page_id", "url", "_f.fetched_at", "_f.status", "_f.html")
+    return semi_join_keys(ok, winners, "page_id").select("page_id", "url", "fetched_at", "status", "html")
 
 
 def latest_thread_comments(pages: DataFrame, notice: str = config.MODERATION_NOTICE) -> DataFrame:
