@@ -78,6 +78,46 @@ def keyword_shares(validated: DataFrame) -> DataFrame:
     return counts.withColumn("negative_share", F.when(total > 0, F.col("n_negative") / total))
 
 
+def model_label_shares(labelled: DataFrame) -> DataFrame:
+    """Per model: rows, label counts and the share of failed replies."""
+    rows = with_clean_labels(labelled)
+    lc = F.col("label_clean")
+    counts = rows.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
+        F.count(F.when(lc == LABEL_NEGATIVE, 1)).alias("n_negative"),
+        F.count(F.when(lc == LABEL_POSITIVE, 1)).alias("n_positive"),
+        F.count(F.when(lc == LABEL_NEUTRAL, 1)).alias("n_neutral"),
+        F.count(F.when(lc == LABEL_INVALID, 1)).alias("n_invalid"),
+        F.count(F.when(lc == LABEL_ERROR, 1)).alias("n_error"),
+    )
+    return counts.withColumn("failure_rate", (F.col("n_invalid") + F.col("n_error")) / F.col("n_rows"))
+
+
+def keyword_like_shares(labelled: DataFrame) -> DataFrame:
+    """Per keyword: likes of validly labelled comments and each label's share of them."""
+    rows = with_clean_labels(labelled).where("valid").withColumn("_likes", F.coalesce("likes", F.lit(0)))
+    lc = F.col("label_clean")
+    sums = rows.groupBy("keyword_rank", "keyword").agg(
+        F.sum("_likes").alias("likes_valid"),
+        F.sum(F.when(lc == LABEL_NEGATIVE, F.col("_likes")).otherwise(0)).alias("_neg"),
+        F.sum(F.when(lc == LABEL_POSITIVE, F.col("_likes")).otherwise(0)).alias("_pos"),
+        F.sum(F.when(lc == LABEL_NEUTRAL, F.col("_likes")).otherwise(0)).alias("_neu"),
+    )
+
+    def share(c):
+        return F.when(F.col("likes_valid") > 0, F.col(c) / F.col("likes_valid"))
+
+    return sums.select(
+        "keyword_rank",
+        "keyword",
+        F.col("likes_valid").cast("bigint"),
+        share("_neg").alias("negative_like_share"),
+        share("_pos").alias("positive_like_share"),
+        share("_neu").alias("neutral_like_share"),
+    )
+
+
 def iso_week_monday(ts: Column) -> Column:
     """The Monday of the ISO week of a timestamp, as a date."""
     d = F.to_date(ts)

@@ -27,6 +27,16 @@ def keyword_sentiment_weekly(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.keyword_weekly(_labelled(spark, base))
 
 
+def model_label_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per sentiment model: label counts and failure rate, to compare models."""
+    return sentiment.model_label_shares(_labelled(spark, base))
+
+
+def keyword_like_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per top keyword: how reader likes split over negative, positive and neutral comments."""
+    return sentiment.keyword_like_shares(_labelled(spark, base))
+
+
 def sentiment_label_corpus(spark: SparkSession, base: str) -> DataFrame:
     """One text per sentiment label joining all its comments."""
     return sentiment.label_corpus(validate_sentiment_labels(spark, base))
@@ -149,3 +159,25 @@ pred AS (SELECT label_id, truth, label FROM sc
 SELECT t.truth AS label, t.n, t.n_correct, t.n_correct / t.n AS recall, coalesce(p.predicted, 0) AS predicted
 FROM (SELECT truth, count(*) AS n, count(*) FILTER (WHERE label = truth) AS n_correct FROM pred GROUP BY 1) t
 LEFT JOIN (SELECT label, count(*) AS predicted FROM pred GROUP BY 1) p ON p.label = t.truth"""
+
+MODEL_LABEL_SHARES_SQL = f"""
+SELECT model_name, count(*) AS n_rows, count(*) FILTER (WHERE valid) AS n_valid,
+       count(*) FILTER (WHERE label_clean = '0') AS n_negative,
+       count(*) FILTER (WHERE label_clean = '1') AS n_positive,
+       count(*) FILTER (WHERE label_clean = '2') AS n_neutral,
+       count(*) FILTER (WHERE label_clean = 'Invalid Response') AS n_invalid,
+       count(*) FILTER (WHERE label_clean = 'Error') AS n_error,
+       (count(*) FILTER (WHERE NOT valid)) / count(*) AS failure_rate
+FROM ({VALIDATE_SENTIMENT_LABELS_SQL}) v JOIN labelled_comments l USING (label_id)
+GROUP BY model_name"""
+
+KEYWORD_LIKE_SHARES_SQL = f"""
+SELECT keyword_rank, keyword, CAST(lv AS BIGINT) AS likes_valid,
+       CASE WHEN lv > 0 THEN neg / lv END AS negative_like_share,
+       CASE WHEN lv > 0 THEN pos / lv END AS positive_like_share,
+       CASE WHEN lv > 0 THEN neu / lv END AS neutral_like_share
+FROM (SELECT keyword_rank, keyword, sum(coalesce(likes, 0)) AS lv,
+             sum(CASE WHEN label_clean = '0' THEN coalesce(likes, 0) ELSE 0 END) AS neg,
+             sum(CASE WHEN label_clean = '1' THEN coalesce(likes, 0) ELSE 0 END) AS pos,
+             sum(CASE WHEN label_clean = '2' THEN coalesce(likes, 0) ELSE 0 END) AS neu
+      FROM {_VALID} GROUP BY 1, 2)"""

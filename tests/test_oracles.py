@@ -28,6 +28,8 @@ CASES = [
     (sentiment.sentiment_word_weights, sentiment.SENTIMENT_WORD_WEIGHTS_SQL),
     (sentiment.sentiment_prompts, sentiment.SENTIMENT_PROMPTS_SQL),
     (sentiment.label_disagreements, sentiment.LABEL_DISAGREEMENTS_SQL),
+    (sentiment.model_label_shares, sentiment.MODEL_LABEL_SHARES_SQL),
+    (sentiment.keyword_like_shares, sentiment.KEYWORD_LIKE_SHARES_SQL),
     (train_sentiment_naive_bayes, sentiment.TRAIN_SENTIMENT_NAIVE_BAYES_SQL),
     (sentiment_model_holdout, sentiment.SENTIMENT_MODEL_HOLDOUT_SQL),
 ]
