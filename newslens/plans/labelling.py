@@ -37,6 +37,8 @@ ModelFactory = Callable[[], Callable[..., str]]
 # run loses at most one chunk of model calls.
 CHUNK_ROWS = 50_000
 MAX_CHUNKS = 64
+# Largest label set joined back to the rows by broadcasting it.
+MAX_BROADCAST_LABELS = 2_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -84,6 +86,12 @@ def label_distinct(
         part = todo.where(chunk == i)
         call(part).select(*keys, "label").write.mode("append").parquet(labels_path)
     labels = spark.read.parquet(labels_path)
+    # One label per distinct input: broadcast when the set is small enough,
+    # so the labelled rows (where one hot pair may repeat very often) are
+    # never shuffled; otherwise a shuffle join, whose skewed keys adaptive
+    # execution splits.
+    if labels.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS:
+        labels = F.broadcast(labels)
     joined = rows.join(labels, _null_safe_on(rows, labels, keys), "left")
     return joined.select(*[rows[c] for c in rows.columns], labels["label"])
 
