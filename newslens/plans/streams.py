@@ -3,6 +3,7 @@
 Each job reads its table with the file stream source, processes what is
 available and returns the committed result table.  ``out`` holds the
 checkpoint and the result; pass the same ``out`` again to resume.
+``max_files`` caps the files taken per micro-batch (none by default).
 """
 
 from __future__ import annotations
@@ -21,56 +22,61 @@ from newslens.streaming import jobs
 from newslens.streaming.tables import SnapshotTable, run_available
 
 
-def stream_latest_thread_comments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_latest_thread_comments(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per article URL, the comments of its newest successful thread fetch."""
     out = out or new_output_dir(spark, "stream_latest_thread_comments")
-    return jobs.latest_thread_comments(read_stream(spark, base, "thread_pages", max_files=1), out)
+    return jobs.latest_thread_comments(read_stream(spark, base, "thread_pages", max_files=max_files), out)
 
 
-def latest_thread_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def latest_thread_upsert(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per URL, the newest successful fetch with comment count and likes, merged batch by batch."""
     out = out or new_output_dir(spark, "latest_thread_upsert")
-    return jobs.latest_thread_summary(read_stream(spark, base, "thread_pages", max_files=1), out)
+    return jobs.latest_thread_summary(read_stream(spark, base, "thread_pages", max_files=max_files), out)
 
 
-def stream_thread_fetch_counts_hourly(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_thread_fetch_counts_hourly(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly thread fetches, failures, collected comments and distinct URLs."""
     out = out or new_output_dir(spark, "stream_thread_fetch_counts_hourly")
-    return jobs.fetch_counts_hourly(read_stream(spark, base, "thread_pages", max_files=1), out)
+    return jobs.fetch_counts_hourly(read_stream(spark, base, "thread_pages", max_files=max_files), out)
 
 
-def stream_listing_word_trend(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_listing_word_trend(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Top 10 listing headline words per six-hour window, sliding hourly."""
     out = out or new_output_dir(spark, "stream_listing_word_trend")
-    return jobs.listing_word_trend(read_stream(spark, base, "listing_pages", max_files=1), out)
+    return jobs.listing_word_trend(read_stream(spark, base, "listing_pages", max_files=max_files), out)
 
 
-def stream_comment_first_seen(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_comment_first_seen(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """When each distinct comment text was first and last seen on each thread."""
     out = out or new_output_dir(spark, "stream_comment_first_seen")
-    return jobs.comment_first_seen(read_stream(spark, base, "thread_pages", max_files=1), out)
+    return jobs.comment_first_seen(read_stream(spark, base, "thread_pages", max_files=max_files), out)
 
 
-def stream_card_sightings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_card_sightings(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per card URL: first and last sighting, sightings and the largest badge."""
     out = out or new_output_dir(spark, "stream_card_sightings")
-    return jobs.card_sightings(read_stream(spark, base, "listing_pages", max_files=1), out)
+    return jobs.card_sightings(read_stream(spark, base, "listing_pages", max_files=max_files), out)
 
 
-def stream_hot_article_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_hot_article_alerts(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """One alert per article the first time a listing shows it with 300+ comments."""
     out = out or new_output_dir(spark, "stream_hot_article_alerts")
-    return jobs.hot_article_alerts(read_stream(spark, base, "listing_pages", max_files=1), out)
+    return jobs.hot_article_alerts(read_stream(spark, base, "listing_pages", max_files=max_files), out)
 
 
-def stream_thread_sessions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_thread_sessions(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each URL's successful fetches grouped into sessions split by gaps over two hours."""
     out = out or new_output_dir(spark, "stream_thread_sessions")
-    return jobs.thread_sessions(read_stream(spark, base, "thread_pages", max_files=1), out)
+    return jobs.thread_sessions(read_stream(spark, base, "thread_pages", max_files=max_files), out)
 
 
 def stream_sentiment_labelling(
-    spark: SparkSession, base: str, model_factory: ModelFactory, out: str | None = None, keywords_df: DataFrame | None = None
+    spark: SparkSession,
+    base: str,
+    model_factory: ModelFactory,
+    out: str | None = None,
+    keywords_df: DataFrame | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Label keyword-tagged comments of newly arriving article exports.
 
@@ -97,7 +103,7 @@ def stream_sentiment_labelling(
         labelled.write.mode("overwrite").parquet(f"{out}/labelled/batch={batch_id}")
         commits.commit(batch_id)
 
-    run_available(read_stream(spark, base, "article_rows", max_files=1), f"{out}/checkpoint", handle)
+    run_available(read_stream(spark, base, "article_rows", max_files=max_files), f"{out}/checkpoint", handle)
     done = commits.committed()
     if not done:
         return spark.createDataFrame(
