@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens import config
+from newslens.session import ship_library
 
 CARD_FIELDS = T.ArrayType(
     T.StructType(
@@ -265,9 +266,11 @@ def _thread_comments(pages: pd.Series) -> pd.Series:
 
 def listing_cards(c) -> Column:
     """``array<struct>`` of raw card fields of a listing page's HTML."""
+    ship_library()
     return _listing_cards(F.col(c) if isinstance(c, str) else c)
 
 
 def thread_comments(c) -> Column:
     """``array<struct<text, likes_text>>`` of a thread page's HTML."""
+    ship_library()
     return _thread_comments(F.col(c) if isinstance(c, str) else c)

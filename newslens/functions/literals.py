@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens.schemas import COMMENT_LIST
+from newslens.session import ship_library
 
 _INT64_MIN = -(2**63)
 _INT64_MAX = 2**63 - 1
@@ -105,6 +106,7 @@ def _parse_cells(cells: pd.Series) -> pd.DataFrame:
 
 def parse_comments(c) -> Column:
     """``struct<comments array<struct<comment,likes>>, parse_ok boolean>`` of a cell."""
+    ship_library()
     return _parse_cells(F.col(c) if isinstance(c, str) else c)
 
 
@@ -128,6 +130,7 @@ def _parse_token_cells(cells: pd.Series) -> pd.Series:
 
 def parse_tokens(c) -> Column:
     """``array<string>`` of a token-list cell such as ``['국회', '예산']``; bad cells give null."""
+    ship_library()
     return _parse_token_cells(F.col(c) if isinstance(c, str) else c)
 
 

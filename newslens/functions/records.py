@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslens.session import ship_library
+
 
 def csv_fields(line: str | None) -> list[str] | None:
     """Fields of one line parsed alone as CSV, or None when the reader rejects it."""
@@ -33,4 +35,5 @@ def _fields(lines: pd.Series) -> pd.Series:
 
 def line_fields(c) -> Column:
     """``array<string>`` of the CSV fields of each line."""
+    ship_library()
     return _fields(F.col(c) if isinstance(c, str) else c)

@@ -20,6 +20,7 @@ from newslens.functions.literals import parse_comments
 from newslens.functions.text import normalize_space
 from newslens.operators.ranking import top_k
 from newslens.operators.words import hot_rows
+from newslens.session import ship_library
 
 ARTICLE_COLUMNS = ["article_id", "title", "date_text", "total_comments", "crawled_at", "comments", "parse_ok"]
 
@@ -211,6 +212,7 @@ def explode_json_comments(rows: DataFrame) -> DataFrame:
 
     Columns: article_id, crawled_at, title, element_pos, element.
     """
+    ship_library()
     return rows.select(
         "article_id", "crawled_at", "title", F.posexplode(_json_elements("comments")).alias("element_pos", "element")
     ).withColumn("element_pos", F.col("element_pos").cast("int"))

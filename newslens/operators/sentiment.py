@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from newslens.config import LABEL_ERROR, LABEL_INVALID, LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, VALID_LABELS
 from newslens.functions.text import strip_space, word_tokens
 from newslens.operators.ranking import top_k_per_group
+from newslens.session import ship_library
 
 DEFAULT_PROMPT = "Title: {title}\nComment: {comment}"
 
@@ -219,6 +220,7 @@ def model_replies(model_factory: Callable[[], Callable[..., str]], *cols: Column
     loaded weights are set up once, not per row.  A call that raises gives
     ``failed = true``; the row is kept.
     """
+    ship_library()
 
     @F.pandas_udf(REPLY)
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from newslens.functions.text import clean_text, split_tokens, strip_quotes
 from newslens.operators.ranking import top_k
+from newslens.session import ship_library
 
 # Largest stopword list removed with an in-memory set on every task.
 MAX_STOPWORDS_IN_MEMORY = 200_000
@@ -102,6 +103,7 @@ def nouns_with_analyzer(text: Column, analyzer_factory: Callable[[], Callable[[s
     expensive analyzer is set up once per worker process and batch stream, not
     once per row.  Null text gives an empty array.
     """
+    ship_library()
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def nouns(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -50,3 +50,54 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` importable in executor Python workers, as ``--py-files`` does.
+
+    Python UDFs defined in a package are sent to executors by reference, so
+    the workers must be able to import it.  The package's ``.py`` files are
+    zipped once per application and added with ``SparkContext.addPyFile``;
+    Spark serves the zip to every executor.  The zip is written under the
+    shared folder when that is a local path, and next to the driver
+    otherwise (Spark copies it from there).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    base = shared_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if local.startswith("/"):
+        folder = f"{local}/newslens/py-files/{uuid.uuid4().hex}"
+        os.makedirs(folder, exist_ok=True)
+    else:
+        folder = tempfile.mkdtemp(prefix="newslens-py-files-")
+    path = os.path.join(folder, f"{package.__name__}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, dirnames, filenames in os.walk(root):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession | None = None) -> None:
+    """Ship this package to the executors once (see :func:`ship_package`)."""
+    import newslens
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark, newslens)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslens.session import ship_library
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -132,6 +134,7 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     Columns: ``workbook`` (file name), ``row_no`` (1-based, after the
     header) and ``cells``, a map from header name to cell text.
     """
+    ship_library(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     sheets = files.select(F.col("path"), _sheet("content").alias("s"))
     rows = sheets.select(
