@@ -153,3 +153,27 @@ def test_word_trend_matches_a_batch_count(spark, sf001, scratch):
 
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("n"), "word"))).where("rank <= 10")
     assert bag(got.collect()) == bag(ranked.select("window_start", "rank", "word", "n").collect())
+
+
+def test_snapshot_merge_skips_replayed_batches(spark, scratch):
+    import datetime as dt
+
+    from newslens.streaming.tables import SnapshotTable, aggregate, keep_max
+
+    t0 = dt.datetime(2026, 3, 1)
+    table = SnapshotTable(spark, f"{scratch}/t")
+    newer = spark.createDataFrame([("u", t0 + dt.timedelta(days=1), 2, "new")], "url string, fetched_at timestamp_ntz, page_id long, v string")
+    older = spark.createDataFrame([("u", t0, 1, "old"), ("w", t0, 3, "w")], newer.schema)
+    combine = keep_max(["url"], ["fetched_at", "page_id"], ["v"])
+    assert table.merge(newer, 0, ["url"], combine)
+    assert table.merge(older, 1, ["url"], combine)
+    assert not table.merge(older, 1, ["url"], combine)
+    assert sorted((r.url, r.v) for r in table.read().collect()) == [("u", "new"), ("w", "w")]
+
+    sums = SnapshotTable(spark, f"{scratch}/s")
+    batch = spark.createDataFrame([("k", 2)], "key string, n long")
+    add = aggregate(["key"], [F.sum("n").alias("n")])
+    sums.merge(batch, 0, ["key"], add)
+    sums.merge(batch, 0, ["key"], add)
+    sums.merge(batch, 1, ["key"], add)
+    assert [(r.key, r.n) for r in sums.read().collect()] == [("k", 4)]
