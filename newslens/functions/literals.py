@@ -104,10 +104,26 @@ def _parse_cells(cells: pd.Series) -> pd.DataFrame:
     )
 
 
-def parse_comments(c) -> Column:
-    """``struct<comments array<struct<comment,likes>>, parse_ok boolean>`` of a cell."""
+def parse_comments(c, on_error: str = "null") -> Column:
+    """``struct<comments array<struct<comment,likes>>, parse_ok boolean>`` of a cell.
+
+    ``on_error`` sets what ``comments`` holds for a cell that does not parse:
+    ``"null"`` (the default), ``"empty"`` (an empty list) or ``"raise"``
+    (the job fails, naming the bad value).
+    """
     ship_library()
-    return _parse_cells(F.col(c) if isinstance(c, str) else c)
+    parsed = _parse_cells(F.col(c) if isinstance(c, str) else c)
+    if on_error == "null":
+        return parsed
+    if on_error == "empty":
+        fixed = F.coalesce(parsed["comments"], F.array().cast(COMMENT_LIST))
+    elif on_error == "raise":
+        fixed = F.when(parsed["parse_ok"], parsed["comments"]).otherwise(
+            F.raise_error(F.lit("comment cell is not a list literal")).cast(COMMENT_LIST)
+        )
+    else:
+        raise ValueError(f"on_error must be 'null', 'empty' or 'raise', not {on_error!r}")
+    return F.struct(fixed.alias("comments"), parsed["parse_ok"].alias("parse_ok"))
 
 
 def parse_token_list(text):

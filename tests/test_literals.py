@@ -65,3 +65,14 @@ def test_serialised_cells_parse_back(spark, comments):
     cell = df.select(comments_to_text("c").alias("t")).first()["t"]
     kept = [c for c in comments if c["comment"] is not None and c["likes"] is not None]
     assert parse_comment_cell(cell) == (kept, True)
+
+
+def test_error_policies(spark):
+    import pytest
+
+    df = spark.createDataFrame([("[['a', 1]]",), ("[['x'",)], "c string")
+    empty = [r.p.comments for r in df.select(parse_comments("c", on_error="empty").alias("p")).collect()]
+    assert [len(x) for x in empty] == [1, 0]
+    with pytest.raises(Exception, match="not a list literal"):
+        df.select(parse_comments("c", on_error="raise").alias("p")).collect()
+    assert df.where(F.col("c").startswith("[['a")).select(parse_comments("c", on_error="raise").alias("p")).count() == 1
