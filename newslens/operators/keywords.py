@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import keyword_from_line
+from newslens.session import cut_lineage
 
 # Largest keyword list joined by broadcasting it to every task.
 MAX_BROADCAST_KEYWORDS = 50_000
@@ -55,7 +56,9 @@ def contains_join(
 def _contains_by_substrings(texts: DataFrame, text_col: str, kw: DataFrame, keyword_col: str) -> DataFrame:
     """Exact substring join without a broadcast, for large keyword lists."""
     lengths = kw.select(F.length(keyword_col).alias("_len")).distinct()
-    rows = texts.withColumn("_row", F.monotonically_increasing_id())
+    # The row id is used by two branches, so the numbered rows are
+    # checkpointed once and both read the same numbering.
+    rows = cut_lineage(texts.withColumn("_row", F.monotonically_increasing_id()))
     # Substrings of each text for every keyword length (a bounded set of lengths).
     starts = rows.select("_row", text_col).join(F.broadcast(lengths), F.length(text_col) >= F.col("_len"))
     grams = starts.select(

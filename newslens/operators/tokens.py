@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from newslens.functions.text import clean_text, split_tokens, strip_quotes
 from newslens.operators.ranking import top_k
-from newslens.session import ship_library
+from newslens.session import cut_lineage, ship_library
 
 # Largest stopword list removed with an in-memory set on every task.
 MAX_STOPWORDS_IN_MEMORY = 200_000
@@ -41,7 +41,9 @@ def remove_stopwords(df: DataFrame, tokens: str, out: str, stopwords: DataFrame)
 
 def _remove_stopwords_by_join(df: DataFrame, tokens: str, out: str, words: DataFrame) -> DataFrame:
     """Stopword removal for lists too large to hold on each task."""
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    # The row id is used by two branches, so the numbered rows are
+    # checkpointed once and both read the same numbering.
+    rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
     exploded = rows.select("_row", F.posexplode(tokens).alias("_pos", "_tok"))
     kept = exploded.join(words.withColumnRenamed("word", "_tok"), "_tok", "left_anti")
     lists = kept.groupBy("_row").agg(
