@@ -74,13 +74,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def _refuse_existing(spark: SparkSession, path: str) -> None:
+    """Single-file outputs are never written over an existing path."""
+    fs, target, _ = _fs(spark, path)
+    if fs.exists(target) or fs.exists(_fs(spark, path + ".staging")[1]):
+        raise FileExistsError(f"{path} (or its staging folder) already exists; choose a new output path")
+
+
 def write_single_csv(df: DataFrame, path: str, order, header: bool = True) -> None:
     """Write a report-sized ``df`` as exactly one CSV file at ``path``.
 
     The rows go through one partition, sorted, into a staging folder next to
-    ``path``; its single part file is then renamed to ``path``.  Only for
-    bounded results such as top-k reports.
+    ``path``; its single part file is then renamed to ``path`` and the
+    staging folder, made by this call, is removed.  ``path`` must not exist
+    yet.  Only for bounded results such as top-k reports.
     """
+    _refuse_existing(df.sparkSession, path)
     staging = path + ".staging"
     one = df.repartition(1).sortWithinPartitions(*order)
     write_csv(one, staging, header)
@@ -88,14 +97,13 @@ def write_single_csv(df: DataFrame, path: str, order, header: bool = True) -> No
     parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(target):
-        fs.delete(target, False)
     fs.rename(parts[0], target)
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
 
 
 def write_single_text(df: DataFrame, path: str, order) -> None:
     """Write a one-column string DataFrame as exactly one text file at ``path``."""
+    _refuse_existing(df.sparkSession, path)
     staging = path + ".staging"
     df.repartition(1).sortWithinPartitions(*order).drop(*[c for c in df.columns if c != "value"]).write.mode(
         "overwrite"
@@ -104,8 +112,6 @@ def write_single_text(df: DataFrame, path: str, order) -> None:
     parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(target):
-        fs.delete(target, False)
     fs.rename(parts[0], target)
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
 
