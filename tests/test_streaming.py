@@ -177,3 +177,37 @@ def test_snapshot_merge_skips_replayed_batches(spark, scratch):
     sums.merge(batch, 0, ["key"], add)
     sums.merge(batch, 1, ["key"], add)
     assert [(r.key, r.n) for r in sums.read().collect()] == [("k", 4)]
+
+
+def test_stream_labelling_matches_batch_and_calls_once(spark, sf001, scratch):
+    from newslens.plans.headlines import top_hot_headline_words
+    from newslens.plans.labelling import label_comment_sentiment
+    from newslens.plans.streams import stream_sentiment_labelling
+
+    log = os.path.join(scratch, "calls")
+    os.makedirs(log)
+
+    def factory():
+        def model(rubric, title, comment):
+            # Made-up replies; every call is logged.
+            with open(os.path.join(log, f"{os.getpid()}.log"), "a", encoding="utf-8") as f:
+                f.write(repr((title, comment)) + "\n")
+            return str(len(title) % 3)
+
+        return model
+
+    rows = read_table(spark, sf001, "article_rows", spread_out=False)
+    table = f"{scratch}/base/article_rows.parquet"
+    all_rows = rows.collect()
+    half = len(all_rows) // 2
+    spark.createDataFrame(all_rows[:half], rows.schema).coalesce(2).write.parquet(table)
+    kw = top_hot_headline_words(spark, sf001).select("rank", F.col("word").alias("keyword"))
+    out = f"{scratch}/out"
+    stream_sentiment_labelling(spark, f"{scratch}/base", factory, out=out, keywords_df=kw, max_files=1)
+    spark.createDataFrame(all_rows[half:], rows.schema).coalesce(2).write.mode("append").parquet(table)
+    got = stream_sentiment_labelling(spark, f"{scratch}/base", factory, out=out, keywords_df=kw, max_files=1)
+    want = label_comment_sentiment(spark, sf001, factory, out=f"{scratch}/batch")
+    assert bag(got.collect()) == bag(want.collect())
+    calls = [line for f in os.listdir(log) for line in open(os.path.join(log, f), encoding="utf-8")]
+    pairs = {(r.title, r.comment_text) for r in want.collect()}
+    assert len(calls) == 2 * len(pairs)
