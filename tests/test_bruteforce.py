@@ -203,7 +203,6 @@ def test_predictions_follow_the_model(spark, base):
     vocab = {w for _, w in lp}
     flat = read_table(spark, base, "article_rows")
     from newslens.operators.comments import flatten_comments
-    from pyspark.sql import functions as F
 
     rows = flatten_comments(flat).select("article_id", "crawled_at", "comment_pos", word_tokens("comment_text").alias("w")).collect()
     want = []

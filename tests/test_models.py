@@ -6,9 +6,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from newslens.operators import approx, graph, sentiment
+from newslens.operators import approx, sentiment
 from newslens.operators.comments import flatten_comments
 from newslens.plans import labelling, models
 from newslens.plans.titles import tokenize_titles
@@ -120,9 +119,6 @@ def test_missing_columns_fail_clearly(spark):
         sentiment.validate_labels(df)
 
 
-CALLS = os.environ.get("NEWSLENS_TEST_CALLS", "")
-
-
 def counting_model_factory(folder):
     def factory():
         import zlib
