@@ -11,10 +11,11 @@ those meet the keywords in an ordinary hash join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import keyword_from_line
+from newslens.operators.ranking import gapless_index
 from newslens.session import cut_lineage
 
 # Largest keyword list joined by broadcasting it to every task.
@@ -25,13 +26,14 @@ def read_keyword_lists(lines: DataFrame) -> DataFrame:
     """``(list_id, rank, keyword)`` of raw keyword-file lines.
 
     Digits are deleted, whitespace and end apostrophes stripped; blank
-    results are skipped and ranks are renumbered 1..n per list in line order.
+    results are skipped and ranks are renumbered 1..n per list in line order,
+    without gathering a list in one task.
     """
     kw = lines.select("list_id", "line_no", keyword_from_line(F.col("line")).alias("keyword")).where(
         F.col("keyword").isNotNull()
     )
-    w = Window.partitionBy("list_id").orderBy("line_no")
-    return kw.select("list_id", F.row_number().over(w).cast("int").alias("rank"), "keyword")
+    ranked = gapless_index(kw, [F.col("line_no")], "rank", partition_by=["list_id"])
+    return ranked.select("list_id", F.col("rank").cast("int"), "keyword")
 
 
 def contains_join(

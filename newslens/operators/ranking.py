@@ -28,28 +28,30 @@ def top_k_per_group(df: DataFrame, k: int, keys, order, rank_col: str = "rank")
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def gapless_index(df: DataFrame, order, name: str) -> DataFrame:
-    """Number the rows 1..n in ``order`` without gathering them in one task.
-
-    The rows are range-sorted; each row gets ``(partition, position)``; the
-    per-partition counts (one row per partition, a bounded table) give each
-    partition's offset, which is broadcast back.  The sorted rows are
-    checkpointed first so that both passes see the same partitioning.
+def gapless_index(df: DataFrame, order, name: str, partition_by=()) -> DataFrame:
+    """Number the rows 1..n in ``order`` (per ``partition_by`` group) without
+    gathering a group in one task.
+
+    The rows are range-sorted by (group, order); each row gets its
+    partition and position; the per-(group, partition) counts - one row per
+    partition and group present in it, a table bounded by the partition
+    count times the groups - give each partition's offset within its group,
+    which is broadcast back.  The sorted rows are checkpointed first so that
+    both passes see the same partitioning.
     """
     from newslens.session import cut_lineage
 
-    sorted_rows = df.orderBy(*order).select(
+    keys = [F.col(k) if isinstance(k, str) else k for k in partition_by]
+    sorted_rows = df.orderBy(*keys, *order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
     )
     sorted_rows = cut_lineage(sorted_rows)
-    counts = sorted_rows.groupBy("_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    )
+    group_cols = list(partition_by)
+    counts = sorted_rows.groupBy(*group_cols, "_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_part", "_first", F.sum("_n").over(earlier).alias("_before"))
     return (
-        sorted_rows.join(F.broadcast(offsets), "_part")
+        sorted_rows.join(F.broadcast(offsets), [*group_cols, "_part"])
         .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
         .drop("_part", "_mid", "_first", "_before")
     )

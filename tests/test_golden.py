@@ -123,3 +123,16 @@ def test_top_liked_comments_per_keyword_match_a_python_sort(spark, sf001):
         rows.sort(key=lambda r: (-r.likes, r.article_id, r.crawled_at, r.comment_pos, r.comment_text))
         want += [(rank, i + 1, r.article_id, r.comment_pos, r.likes) for i, r in enumerate(rows[:3])]
     assert sorted(got) == sorted(want)
+
+
+def test_grouped_gapless_index_across_partitions(spark):
+    from newslens.operators.ranking import gapless_index
+
+    rows = [(g, i) for g in ("a", "b", "c") for i in range(0, 3000, 3)] + [("a", 1)]
+    df = spark.createDataFrame(rows, "g string, k int").repartition(7)
+    got = sorted((r.g, r.k, r.n) for r in gapless_index(df, [F.col("k")], "n", partition_by=["g"]).collect())
+    want = []
+    for g in ("a", "b", "c"):
+        keys = sorted(k for gg, k in rows if gg == g)
+        want += [(g, k, i + 1) for i, k in enumerate(keys)]
+    assert got == sorted(want)
