@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from newslens import config, schemas
 from newslens.functions.html import thread_comments
 from newslens.functions.text import word_tokens
+from newslens.operators.sessions import sessions
 from newslens.operators.threads import latest_fetches, likes_total
 from newslens.sources.pages import extract_listing_cards, thread_page_comments
 from newslens.streaming.tables import SnapshotTable, aggregate, keep_max, run_available
@@ -291,13 +292,14 @@ def hot_article_alerts(listings: DataFrame, out: str, min_comments: int = config
     )
 
 
-def thread_sessions(fetches: DataFrame, out: str, gap: str = "2 hours") -> DataFrame:
-    """Sessions of each URL's successful fetches, split by gaps longer than ``gap``.
+def thread_sessions(fetches: DataFrame, out: str, gap_seconds: int = 7200) -> DataFrame:
+    """Sessions of each URL's successful fetches, split by gaps longer than ``gap_seconds``.
 
     Each batch appends its successful fetches (url, page_id, fetched_at,
     comment count) to a log, one folder per batch, rewritten on replay; the
-    sessions are Spark's ``session_window`` over the whole log, so late
-    fetches merge sessions exactly as if they had arrived in order.
+    sessions are cut over the whole log (``operators.sessions``), so late
+    fetches merge sessions exactly as if they had arrived in order, and a
+    URL fetched all through the period is split across tasks.
     """
     spark = fetches.sparkSession
     log = f"{out}/log"
@@ -318,13 +320,5 @@ def thread_sessions(fetches: DataFrame, out: str, gap: str = "2 hours") -> DataF
         )
     # Batches run in order, so every batch up to the last commit is complete.
     logged = spark.read.parquet(log).where(F.col("batch") <= done[-1])
-    sessions = logged.groupBy("url", F.session_window("fetched_at", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("n_fetches"), F.max("n").cast("int").alias("max_comments")
-    )
-    return sessions.select(
-        "url",
-        F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-        F.col("s.end").cast("timestamp_ntz").alias("session_end"),
-        "n_fetches",
-        "max_comments",
-    )
+    found = sessions(logged.select("url", "fetched_at", "n"), "url", "fetched_at", gap_seconds, "n")
+    return found.select("url", "session_start", "session_end", "n_fetches", F.col("_max").cast("int").alias("max_comments"))

@@ -211,3 +211,29 @@ def test_stream_labelling_matches_batch_and_calls_once(spark, sf001, scratch):
     calls = [line for f in os.listdir(log) for line in open(os.path.join(log, f), encoding="utf-8")]
     pairs = {(r.title, r.comment_text) for r in want.collect()}
     assert len(calls) == 2 * len(pairs)
+
+
+def test_sessions_split_a_hot_key_across_partitions(spark):
+    import datetime as dt
+
+    from newslens.operators.sessions import sessions
+
+    t0 = dt.datetime(2026, 3, 1)
+    gaps = [0, 3600, 7200, 7201, 60, 7200, 7200.5, 10, 86400, 1]
+    rows, t = [], t0
+    for i in range(400):
+        t = t + dt.timedelta(seconds=gaps[i % len(gaps)])
+        rows.append(("hot", t, i % 7))
+    rows += [("cold", t0, 1), ("cold", t0 + dt.timedelta(hours=3), 2)]
+    df = spark.createDataFrame(rows, "url string, fetched_at timestamp_ntz, n int").repartition(9)
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = df.orderBy("url", "fetched_at").where("url = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert spread > 1
+        got = sessions(df, "url", "fetched_at", 7200, "n").select("url", "session_start", "session_end", "n_fetches", "_max").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = [(u, s, e + dt.timedelta(hours=2), c, m) for u, s, c, m, e in python_sessions(rows)]
+    assert bag(got) == bag(want)
