@@ -18,18 +18,26 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Smallest share of a scan (by its estimated size) worth a task of its own.
+MIN_SPREAD_BYTES = 256 * 1024
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give per-row work at least one partition per core.
+    """Give per-row work up to one partition per core.
 
     A small table stored as one file scans into one partition, and its
     Python-side work (page scans, literal parsing) would then run in a single
     task.  When a scan yields fewer partitions than the session's default
-    parallelism, its rows are dealt round-robin; large inputs already scan
-    into many partitions and pass through without a shuffle.
+    parallelism, its rows are dealt round-robin over as many partitions as
+    its estimated size allows (at least ``MIN_SPREAD_BYTES`` each), so a tiny
+    dimension table stays whole.  Large inputs already scan into many
+    partitions and pass through without a shuffle.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(target, max(1, size // MIN_SPREAD_BYTES))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
