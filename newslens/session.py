@@ -75,7 +75,10 @@ def ship_package(spark: SparkSession, package) -> None:
         return
     root = os.path.dirname(os.path.abspath(package.__file__))
     parent = os.path.dirname(root)
-    base = shared_dir(spark)
+    try:
+        base = shared_dir(spark)
+    except RuntimeError:
+        base = ""
     local = base[len("file:"):] if base.startswith("file:") else base
     if local.startswith("/"):
         folder = f"{local}/newslens/py-files/{uuid.uuid4().hex}"
