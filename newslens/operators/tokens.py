@@ -57,19 +57,32 @@ def _remove_stopwords_by_join(df: DataFrame, tokens: str, out: str, words: DataF
     )
 
 
-def tokenize(df: DataFrame, text: str, out: str, stopwords: DataFrame, min_len: int = 2) -> DataFrame:
-    """Add ``out``: cleaned, whitespace-split, filtered tokens of ``text``.
+def tokenize(
+    df: DataFrame,
+    text: str,
+    out: str,
+    stopwords: DataFrame,
+    min_len: int = 2,
+    analyzer_factory: Callable[[], Callable[[str], list]] | None = None,
+) -> DataFrame:
+    """Add ``out``: cleaned, split, filtered tokens of ``text``.
 
+    Without an analyzer the cleaned text is split on spaces natively (the
+    offline stand-in for a noun analyzer); with one, its nouns are used.
     Null or empty text gives an empty array.
     """
+    if analyzer_factory is not None:
+        return extract_nouns(df, text, out, stopwords, analyzer_factory, min_len)
     raw = f"_{out}_raw"
     with_raw = df.withColumn(raw, split_tokens(clean_text(text), min_len))
     return remove_stopwords(with_raw, raw, out, stopwords).drop(raw)
 
 
-def tokenize_titles(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """All article columns plus ``title_tokens``."""
-    return tokenize(articles, "title", "title_tokens", stopwords)
+def tokenize_titles(
+    articles: DataFrame, stopwords: DataFrame, analyzer_factory: Callable[[], Callable[[str], list]] | None = None
+) -> DataFrame:
+    """All article columns plus ``title_tokens`` (optionally from a noun analyzer)."""
+    return tokenize(articles, "title", "title_tokens", stopwords, analyzer_factory=analyzer_factory)
 
 
 def token_counts(df: DataFrame, tokens: str = "title_tokens", name: str = "keyword") -> DataFrame:

@@ -136,3 +136,9 @@ def test_grouped_gapless_index_across_partitions(spark):
         keys = sorted(k for gg, k in rows if gg == g)
         want += [(g, k, i + 1) for i, k in enumerate(keys)]
     assert got == sorted(want)
+
+
+def test_analyzer_tokens_equal_the_native_split(articles, stopwords):
+    native = {r.article_id: r.title_tokens for r in tokens.tokenize_titles(articles, stopwords).collect()}
+    analyzed = {r.article_id: r.title_tokens for r in tokens.tokenize_titles(articles, stopwords, tokens.whitespace_analyzer).collect()}
+    assert analyzed == native
