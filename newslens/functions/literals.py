@@ -3,10 +3,11 @@
 The flat article export stores each article's comments as the text of a
 Python list of ``[text, likes]`` pairs, e.g. ``[['좋은 결정', 12], ["it's
 fine", 40]]``, and sometimes as JSON records ``[{"comment": ..., "likes":
-...}]``.  Python quoting (single quotes, ``\\xa0``, ``\\u...``) is not JSON,
-so the cell is parsed with Python's literal reader inside an Arrow-batched
-pandas UDF; Spark still partitions the work and everything downstream of the
-parse is native.
+...}]``.  Python quoting (single quotes, ``\\xa0``, ``\\u...``) is not JSON.  Cells
+in the common shape that Python itself writes (plain quoted texts and
+integers) are parsed with native regular expressions; the rest go to
+Python's literal reader inside an Arrow-batched pandas UDF.  Spark
+partitions the work either way and everything downstream is native.
 """
 
 from __future__ import annotations
@@ -104,6 +105,28 @@ def _parse_cells(cells: pd.Series) -> pd.DataFrame:
     )
 
 
+# The common cell shape, as Python itself renders a list of pairs: quoted
+# texts without quotes, backslashes, line breaks or NUL bytes, and integers
+# of at most 18 digits (so they always fit in a bigint).  Cells of this shape
+# are parsed natively; every other cell goes to Python's literal reader.
+_TEXT_SQ = r"'[^'\\\n\r\x00]*+'"
+_TEXT_DQ = r'"[^"\\\n\r\x00]*+"'
+_INT = r"-?(?:0|[1-9][0-9]{0,17})"
+_PAIR = rf"\[(?:{_TEXT_SQ}|{_TEXT_DQ}), {_INT}\]"
+_SIMPLE_CELL = rf"\A\[(?:{_PAIR}(?:, {_PAIR})*+)?\]\z"
+
+
+def _native_comments(c: Column) -> Column:
+    pairs = F.regexp_extract_all(c, F.lit(f"({_PAIR})"), 1)
+    return F.transform(
+        pairs,
+        lambda p: F.struct(
+            F.regexp_extract(p, r"(?s)\A\[.(.*)., -?[0-9]+\]\z", 1).alias("comment"),
+            F.regexp_extract(p, r", (-?[0-9]+)\]\z", 1).cast("bigint").alias("likes"),
+        ),
+    )
+
+
 def parse_comments(c, on_error: str = "null") -> Column:
     """``struct<comments array<struct<comment,likes>>, parse_ok boolean>`` of a cell.
 
@@ -112,7 +135,12 @@ def parse_comments(c, on_error: str = "null") -> Column:
     (the job fails, naming the bad value).
     """
     ship_library()
-    parsed = _parse_cells(F.col(c) if isinstance(c, str) else c)
+    c = F.col(c) if isinstance(c, str) else c
+    simple = c.rlike(_SIMPLE_CELL)
+    # Python only sees the cells the native path cannot take (others as null).
+    slow = _parse_cells(F.when(~simple, c))
+    fast = F.struct(_native_comments(c).alias("comments"), F.lit(True).alias("parse_ok"))
+    parsed = F.when(simple, fast).otherwise(slow)
     if on_error == "null":
         return parsed
     if on_error == "empty":

@@ -76,3 +76,26 @@ def test_error_policies(spark):
     with pytest.raises(Exception, match="not a list literal"):
         df.select(parse_comments("c", on_error="raise").alias("p")).collect()
     assert df.where(F.col("c").startswith("[['a")).select(parse_comments("c", on_error="raise").alias("p")).count() == 1
+
+
+# Made-up cells around the edges of the natively parsed shape.
+EDGE_CELLS = [
+    "[['a b', 1]]", "[['a\x85b', -0]]", "[['tab\there', 2]]", "[['😀', 3]]", "[['x', 123456789012345678]]",
+    "[['x', 1234567890123456789]]", "[['x', 12345678901234567890]]", "[['a', 01]]", "[['a\nb', 1]]",
+    "[['a', 1], ['b', 2],]", "[['a', 1] ['b', 2]]", "[['a', 1]]\n", " [['a', 1]]", "[[\"it's\", 4]]",
+    "[['', 0]]", "[]", "[[]]", "[['a', -5]]", "[['a',1]]", "[['a b', 1]]", "[['a\x00b', 1]]", None, "",
+]
+
+
+def test_native_and_python_paths_agree(spark, sf001, odd):
+    import pyarrow.parquet as pq
+
+    cells = list(EDGE_CELLS)
+    for base in (sf001, odd):
+        cells += pq.read_table(f"{base}/article_rows.parquet", columns=["comments"]).column(0).to_pylist()
+    df = spark.createDataFrame(list(enumerate(cells)), "i int, c string")
+    got = {
+        r.i: (None if r.p.comments is None else [{"comment": x.comment, "likes": x.likes} for x in r.p.comments], r.p.parse_ok)
+        for r in df.select("i", parse_comments("c").alias("p")).collect()
+    }
+    assert {i: got[i] for i in got} == {i: parse_comment_cell(c) for i, c in enumerate(cells)}
