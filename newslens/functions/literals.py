@@ -172,10 +172,23 @@ def _parse_token_cells(cells: pd.Series) -> pd.Series:
     return pd.Series([parse_token_list(None if v is None else str(v)) for v in cells])
 
 
+# A list of plain quoted strings, as Python renders one; parsed natively.
+_TOKEN = rf"(?:{_TEXT_SQ}|{_TEXT_DQ})"
+_SIMPLE_TOKENS = rf"\A\[(?:{_TOKEN}(?:, {_TOKEN})*+)?\]\z"
+
+
 def parse_tokens(c) -> Column:
-    """``array<string>`` of a token-list cell such as ``['국회', '예산']``; bad cells give null."""
+    """``array<string>`` of a token-list cell such as ``['국회', '예산']``; bad cells give null.
+
+    Lists of plain quoted strings are parsed natively; other cells go to
+    Python's literal reader.
+    """
     ship_library()
-    return _parse_token_cells(F.col(c) if isinstance(c, str) else c)
+    c = F.col(c) if isinstance(c, str) else c
+    simple = c.rlike(_SIMPLE_TOKENS)
+    quoted = F.regexp_extract_all(c, F.lit(f"({_TOKEN})"), 1)
+    native = F.transform(quoted, lambda t: t.substr(F.lit(2), F.length(t) - 2))
+    return F.when(simple, native).otherwise(_parse_token_cells(F.when(~simple, c)))
 
 
 def comments_to_text(c) -> Column:

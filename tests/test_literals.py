@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from newslens.functions.literals import comments_to_text, parse_comment_cell, parse_comments, parse_token_list
+from newslens.functions.literals import comments_to_text, parse_comment_cell, parse_comments, parse_token_list, parse_tokens
 from newslens.schemas import COMMENT_LIST
 
 
@@ -99,3 +99,12 @@ def test_native_and_python_paths_agree(spark, sf001, odd):
         for r in df.select("i", parse_comments("c").alias("p")).collect()
     }
     assert {i: got[i] for i in got} == {i: parse_comment_cell(c) for i, c in enumerate(cells)}
+
+
+def test_token_lists_native_and_python_agree(spark):
+    # Made-up token cells, including cut-off and non-string lists.
+    cells = ["['국회', '예산']", "['국회']", "[]", "['국회', '예", "[\"it's\", 'b']", "['a\\\\b']", "['a', 1]",
+             "['a' , 'b']", "['']", None, "", "['x',]", "['a\nb']"]
+    df = spark.createDataFrame(list(enumerate(cells)), "i int, c string")
+    got = {r.i: r.t for r in df.select("i", parse_tokens("c").alias("t")).collect()}
+    assert got == {i: parse_token_list(c) for i, c in enumerate(cells)}
