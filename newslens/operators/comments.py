@@ -202,6 +202,10 @@ def _safe(text: str) -> str:
         return text.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
 
 
+_JSON_VALUE_START = r'[\]"{\-0-9tfn]'
+_JSON_ARRAY_START = rf"\A[ \t\n\r]*\[[ \t\n\r]*(?:{_JSON_VALUE_START}|\[[ \t\n\r]*(?:{_JSON_VALUE_START}|\[))"
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _json_elements(cells: pd.Series) -> pd.Series:
     return pd.Series([json_array_elements(None if c is None else str(c)) for c in cells])
@@ -213,6 +217,11 @@ def explode_json_comments(rows: DataFrame) -> DataFrame:
     Columns: article_id, crawled_at, title, element_pos, element.
     """
     ship_library()
+    # After an opening bracket, JSON allows only a value start or the closing
+    # bracket; Python-quoted cells such as [['a', 1]] fail this at once and
+    # never reach the decoder.
+    could_be_json = F.col("comments").rlike(_JSON_ARRAY_START)
+    cells = F.when(could_be_json, F.col("comments"))
     return rows.select(
-        "article_id", "crawled_at", "title", F.posexplode(_json_elements("comments")).alias("element_pos", "element")
+        "article_id", "crawled_at", "title", F.posexplode(_json_elements(cells)).alias("element_pos", "element")
     ).withColumn("element_pos", F.col("element_pos").cast("int"))

@@ -142,3 +142,17 @@ def test_analyzer_tokens_equal_the_native_split(articles, stopwords):
     native = {r.article_id: r.title_tokens for r in tokens.tokenize_titles(articles, stopwords).collect()}
     analyzed = {r.article_id: r.title_tokens for r in tokens.tokenize_titles(articles, stopwords, tokens.whitespace_analyzer).collect()}
     assert analyzed == native
+
+
+def test_explode_json_matches_python_on_every_cell(spark, sf001, odd):
+    from newslens.operators.comments import explode_json_comments, json_array_elements
+    from newslens.sources.tables import read_table
+
+    for base in (sf001, odd):
+        rows = read_table(spark, base, "article_rows")
+        got = [(r.article_id, r.crawled_at, r.element_pos, r.element) for r in explode_json_comments(rows).collect()]
+        want = []
+        for r in rows.collect():
+            for i, e in enumerate(json_array_elements(r.comments) or []):
+                want.append((r.article_id, r.crawled_at, i, e))
+        assert sorted(got, key=repr) == sorted(want, key=repr)
