@@ -56,14 +56,14 @@ def word_lift(df: DataFrame, min_hot: int = 5, min_comments: int = HOT_MIN_COMME
     counts = tokens.groupBy("word").agg(
         F.count(F.when(F.col("hot"), 1)).alias("n_hot"), F.count(F.lit(1)).alias("n_all")
     )
-    # Totals are scalar subqueries: computed once, then used as constants.
-    hot_total = counts.agg(F.sum("n_hot")).scalar()
-    all_total = counts.agg(F.sum("n_all")).scalar()
+    # Both totals come from one scalar subquery over the same counts, whose
+    # shuffle Spark reuses; they are then used as constants.
+    totals = counts.agg(F.struct(F.sum("n_hot").alias("h"), F.sum("n_all").alias("a"))).scalar()
     return counts.where(F.col("n_hot") >= min_hot).select(
         "word",
         "n_hot",
         "n_all",
-        ((F.col("n_hot") / hot_total) / (F.col("n_all") / all_total)).alias("lift"),
+        ((F.col("n_hot") / totals["h"]) / (F.col("n_all") / totals["a"])).alias("lift"),
     )
 
 
