@@ -39,7 +39,9 @@ def frequent_title_keywords(spark: SparkSession, base: str, above: int = 10) ->
 def articles_with_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Article rows whose title tokens hold a frequent keyword, each at most once."""
     rows = _tokenized(spark, base)
-    kept = tokens.rows_with_keywords(rows, frequent_title_keywords(spark, base))
+    # Keywords come from the same tokenised rows, so one plan feeds both sides.
+    frequent = tokens.frequent_keywords(tokens.top_keywords(tokens.token_counts(rows.select("title_tokens"))))
+    kept = tokens.rows_with_keywords(rows, frequent)
     return kept.select("article_id", "title", "date_text", "total_comments", "comments", "crawled_at", "title_tokens")
 
 
