@@ -78,7 +78,10 @@ def _title_tokens(spark: SparkSession, base: str) -> DataFrame:
 def headline_keyword_textrank(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
     """Title keywords ranked by weighted PageRank over headline adjacency; top ``k``."""
     scores = graph.pagerank(graph.adjacency_edges(_title_tokens(spark, base)))
-    best = top_k(scores, k, [F.col("score").desc(), F.col("node").asc()])
+    # Equal scores of symmetric nodes can differ in the last bits with the
+    # summation order; ranking on 12 decimals (far below the convergence
+    # error) lets such ties fall to the keyword.
+    best = top_k(scores, k, [F.round("score", 12).desc(), F.col("node").asc()])
     return best.select(F.col("rank").cast("int"), F.col("node").alias("keyword"), "score")
 
 
