@@ -43,3 +43,20 @@ def test_labels_joined_without_broadcast(spark, sf001, scratch, monkeypatch):
     got = labelling.label_comment_sentiment(spark, sf001, factory, out=f"{scratch}/b").collect()
     assert bag(got) == bag(want)
     assert len(want) == comments.comments_by_keyword(spark, sf001).count()
+
+
+def test_substring_fallback_on_made_up_texts(spark, monkeypatch):
+    from newslens.compare import bag as bag_of
+
+    texts = spark.createDataFrame(
+        [(1, "예산 예산안 국회"), (2, "AI 예산"), (3, "ai"), (4, None), (5, "국회국회"), (6, "")], "id int, title string"
+    )
+    kw = spark.createDataFrame(
+        [(1, "예산"), (2, "예산안"), (3, "국회"), (4, "ai"), (5, ""), (6, None), (7, "회국")], "rank int, keyword string"
+    )
+    want = [(i, t, r, k) for i, t in [(1, "예산 예산안 국회"), (2, "AI 예산"), (3, "ai"), (5, "국회국회"), (6, "")]
+            for r, k in [(1, "예산"), (2, "예산안"), (3, "국회"), (4, "ai"), (7, "회국")] if k in t]
+    broadcast = keywords.contains_join(texts, "title", kw).select("id", "title", "rank", "keyword").collect()
+    monkeypatch.setattr(keywords, "MAX_BROADCAST_KEYWORDS", 0)
+    fallback = keywords.contains_join(texts, "title", kw).select("id", "title", "rank", "keyword").collect()
+    assert bag_of(broadcast) == bag_of(want) == bag_of(fallback)
