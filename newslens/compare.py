@@ -24,7 +24,8 @@ def normalise(value, digits: int = 9):
     if isinstance(value, (dt.datetime, dt.date)):
         return value.isoformat()
     if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
+        # Structs compare by their fields in declared order, like Spark rows.
+        return tuple(normalise(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v, digits) for v in value)
     if hasattr(value, "asDict"):

@@ -145,3 +145,12 @@ def office_comment_activity(spark: SparkSession, base: str) -> DataFrame:
 def top_commented_articles(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` articles with the largest badge in their latest crawl."""
     return articles.top_commented(latest_article_crawl(spark, base), k)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+
+INGEST_ARTICLE_DOCS_SQL = """
+SELECT article_id, title, date_text, total_comments, crawled_at,
+       list_filter(comments, lambda x: x.comment IS NOT NULL AND x.likes IS NOT NULL) AS comments,
+       comments IS NOT NULL AS parse_ok
+FROM article_docs"""

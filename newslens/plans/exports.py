@@ -172,3 +172,10 @@ def serialize_comment_cells(spark: SparkSession, base: str) -> DataFrame:
     """Nested comment lists rendered as one pair-list text cell per article row."""
     docs = read_table(spark, base, "article_docs").where(F.col("comments").isNotNull())
     return docs.select("article_id", "crawled_at", comments_to_text("comments").alias("comments_text"))
+
+
+# Reference SQL (DuckDB dialect): both round trips give back their input.
+
+ARTICLE_CSV_ROUND_TRIP_SQL = "SELECT article_id, title, date_text, total_comments, comments, crawled_at FROM article_rows"
+
+EXPORT_ARTICLES_JSON_SQL = "SELECT article_id, title, date_text, total_comments, comments, crawled_at FROM article_docs"

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from newslens.compare import differences
-from newslens.plans import headlines, keywords, sentiment, titles
+from newslens.plans import comments, exports, headlines, keywords, sentiment, titles
 from newslens.plans.models import sentiment_model_holdout, train_sentiment_naive_bayes
 
 CASES = [
@@ -32,6 +32,9 @@ CASES = [
     (sentiment.keyword_like_shares, sentiment.KEYWORD_LIKE_SHARES_SQL),
     (train_sentiment_naive_bayes, sentiment.TRAIN_SENTIMENT_NAIVE_BAYES_SQL),
     (sentiment_model_holdout, sentiment.SENTIMENT_MODEL_HOLDOUT_SQL),
+    (comments.ingest_article_docs, comments.INGEST_ARTICLE_DOCS_SQL),
+    (exports.article_csv_round_trip, exports.ARTICLE_CSV_ROUND_TRIP_SQL),
+    (exports.export_articles_json, exports.EXPORT_ARTICLES_JSON_SQL),
 ]
 
 TABLES = ["article_rows", "article_docs", "listing_pages", "thread_pages", "labelled_comments", "keyword_lists", "stopwords"]
