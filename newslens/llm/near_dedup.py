@@ -219,8 +219,8 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document left of every group of near duplicates, in all its columns.
 
-    Rows with a null id stay unless a document with an id has the same text.
+    Rows with a null id always stay, and rows that repeat a kept id stay with it.
     """
     marked = near_duplicates(docs, words, percent, id_column, text_column)
-    dropped = marked.where("not kept").select(F.col(id_column).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = marked.where(F.col(id_column).isNotNull() & ~F.col("kept")).select(F.col(id_column).alias("_dropped")).distinct()
+    return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")
