@@ -80,7 +80,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
     spark = docs.sparkSession
     ship_library(spark)
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    n_groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = max(partitions, size // GROUP_BYTES + 1)
+    n_buckets = max(partitions, n_groups // 4)  # of hashes; each group sends a row to each
     block = (window + 1) // 2
     original = docs.drop("n_words", "n_removed")
     grouped = original.select(
@@ -98,7 +100,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
             ends = np.append(edges[1:], len(h)) - 1
             state = aligned + (aligned & (doc[order][edges] != doc[order][ends])).astype(np.uint8)
         h = h[order][edges]
-        bucket = (h >> np.uint64(32)) % np.uint64(n_groups)
+        bucket = (h >> np.uint64(32)) % np.uint64(n_buckets)
         out = []
         for kind in range(3):
             at, (low,) = _packed(bucket[state == kind], [h[state == kind].astype(np.uint32)])
@@ -128,7 +130,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
         low, row = _unpacked(hits, "hits", np.uint32)
         known = np.sort(np.asarray(hits.column("bucket")).astype(np.uint64)[row] << np.uint64(32) | low)
         start, _, h = g.windows(block)
-        bucket = (h >> np.uint64(32)) % np.uint64(n_groups)
+        bucket = (h >> np.uint64(32)) % np.uint64(n_buckets)
         count = np.zeros(len(g.hashes) + 1, np.int64)
         count[start[found_in(bucket << np.uint64(32) | h & np.uint64(0xFFFFFFFF), known)] + 1] = 1
         count = np.cumsum(count)
@@ -140,7 +142,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
         order = np.argsort(h, kind="stable")
         edges = runs_of_equal(h[order])[:-1]
         h, ids = h[order][edges], np.minimum.reduceat(ids[order], edges)
-        at, (windows, owners) = _packed((h >> np.uint64(32)) % np.uint64(n_groups), [h, ids])
+        at, (windows, owners) = _packed((h >> np.uint64(32)) % np.uint64(n_buckets), [h, ids])
         return pa.table({"bucket": pa.array(at, pa.int32()), "part": pa.array([table.column("part")[0].as_py()] * len(at), pa.int32()), "windows": pa.array(windows, pa.binary()), "owners": pa.array(owners, pa.binary())})
 
     def find_owners(table: pa.Table) -> pa.Table:
