@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.expressions import NOT_SPACE, ascii_lower, let, space_words
+from newslens.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
 #: Words in a window whose repetition counts, fewest words of a text, and the
@@ -93,7 +94,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     line = lambda x: F.struct(F.xxhash64(normal_line(x)).alias("line"), F.size(space_words(x)).alias("words"))
     by_line = lambda a: F.transform(F.array_distinct(F.transform(a, lambda e: e["line"])), lambda h: F.struct(h.alias("line"), F.aggregate(F.filter(a, lambda e: e["line"] == h), F.lit(0), lambda n, e: n + e["words"]).alias("words")))
     grouped = let(F.transform(_real_lines(F.col("text")), line), lambda a: F.when(F.size(F.array_distinct(F.transform(a, lambda e: e["line"]))) == F.size(a), a).otherwise(by_line(a)))
-    lines = base.select("id", "print", "host", F.explode(grouped).alias("e")).select("id", "print", "host", "e.*")
+    lines = cut_lineage(base.select("id", "print", "host", F.explode(grouped).alias("e")).select("id", "print", "host", "e.*"))
     hosts = base.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCS), F.count(F.lit(1)) * MAX_LINE_SHARE).alias("limit"))
     common = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > MAX_LINE_DOCS)
     common = common.join(hosts, "host").where("docs > limit").select("host", "line")
