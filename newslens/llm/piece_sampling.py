@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from newslens.llm.tokens import mixed, slices
 from newslens.session import ship_library
 
+#: Text whose lattices a task holds at a time.
+SLICE_BYTES = 3 << 20
 _WORD = re.compile(" *[^ ]+| +")
 _STEP, _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95), np.uint64(42)
 
@@ -144,6 +146,7 @@ class Lattices:
             lasts.append(starts[-1] + length - 1)
             live, h = live[goes_on], h[goes_on]
         start, last, ids, weights = map(np.concatenate, (starts, lasts, ids, weights))
+        del starts, lasts, live, h, word_end
         order = np.argsort(last, kind="stable")
         start, self.ids, weights = start[order], ids[order], weights[order]
         is_first = np.zeros(len(codes), bool)
@@ -237,7 +240,7 @@ def encode_texts(docs: DataFrame, model: bytes, seed: int = 0, temperature: floa
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _kept(Pieces, shared.value, temperature)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text")
             ids, sizes = sample_pieces([t or "" for t in texts.to_pylist()], np.asarray(batch.column("key")), pieces)
             offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
