@@ -21,6 +21,8 @@ from newslens.session import cut_lineage
 
 #: Parts into which a source's order is cut while the last document within budget is sought.
 CUTS = 4096
+#: Sources whose plan is sent to every task; with more, documents are shuffled to it by source.
+MAX_BROADCAST_SOURCES = 100_000
 #: Exponents tried in one pass over the source totals, and passes.
 TRIED, PASSES = 64, 3
 
@@ -119,6 +121,9 @@ def mix_sources(
 
     copies = F.when(words == 0, 1).otherwise(F.coalesce(F.col("_full") + (place <= F.col("_end")).cast("int"), F.lit(1))).cast("int")
     plan = plan.select("_source", F.col("passes").alias("_passes"), F.col("full").alias("_full"), F.col("end").alias("_end"))
+    plan = cut_lineage(plan)
+    if plan.count() <= MAX_BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     read = docs.select(*names).join(plan, docs[source_column].eqNullSafe(plan["_source"]), "left")
     read = read.withColumn("mix_copy", F.explode(F.sequence(F.lit(0), copies))).where("mix_copy > 0")
     along = (F.col("mix_copy") - 1 + place) / F.greatest(F.coalesce("_passes", F.lit(1.0)), F.col("mix_copy") - 1 + place + 1e-9)
