@@ -44,7 +44,8 @@ _MAX_KEPT = 300_000
 class Lexicon(dict):
     """Maps a token to the number of the term it matches: 0 none, ``2 i + 1`` term ``i``, ``2 i + 2`` term ``i`` misspelled.
 
-    A term that ends with ``$`` is a whole word, any other a beginning.  The
+    A term that ends with ``$`` is a whole word, one with ``~`` a whole word
+    that may hold an error, any other a beginning.  The
     automaton's states are made when a word first reaches them.
     """
 
@@ -56,14 +57,14 @@ class Lexicon(dict):
         self.fuzzy: set[int] = set()
         for number, term in enumerate(terms):
             node, path = 0, [0]
-            for letter in term.rstrip("$"):
+            for letter in term.rstrip("$~"):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                 node = self.children[node][letter]
                 path.append(node)
-            (self.word if term.endswith("$") else self.stem)[node] = number
-            if term.endswith("$") and len(term) > FUZZY_LETTERS:
+            (self.word if term[-1] in "$~" else self.stem)[node] = number
+            if term[-1] == "~":
                 self.fuzzy.update(path)
         self.moves: list[dict[str, int]] = []
         self.states: dict[frozenset, int] = {}
@@ -123,16 +124,15 @@ def _quoted(words: list[bytes], at: int) -> bool:
     return opened or not _REPORTS.isdisjoint(_LETTERS.findall(before))
 
 
-N_FEATURES = 6
+N_FEATURES = 5
 
 
 def features(text: bytes | None, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
-    """What the model knows of a text: sums of the hits' weights in all, per word and in the worst passage."""
+    """What the model knows of a text: sums of the hits' weights in all, per word and in the worst passage; 0 without hits."""
     words = text.split() if text else []
     codes = np.fromiter(map(lexicon.__getitem__, words), np.int32, len(words))
     hits = np.flatnonzero(codes)
     out = np.zeros(N_FEATURES)
-    out[0] = math.log1p(len(words))
     if len(hits):
         code = codes[hits] - 1
         wrong = code % 2 == 1
@@ -140,7 +140,7 @@ def features(text: bytes | None, lexicon: Lexicon, weights: np.ndarray) -> np.nd
         weight = weights[code // 2] * context
         total = np.concatenate(([0.0], np.cumsum(np.where(wrong, weight / 2, weight))))
         passage = total[np.searchsorted(hits, hits + PASSAGE)] - total[:-1]
-        out[1:] = math.log1p(total[-1]), 100 * total[-1] / (len(words) + 50), math.log1p(passage.max()), len(np.unique(code // 2)), math.log1p(weight[wrong].sum())
+        out[:] = math.log1p(total[-1]), 100 * total[-1] / (len(words) + 50), math.log1p(passage.max()), len(np.unique(code // 2)), math.log1p(weight[wrong].sum())
     return out
 
 
@@ -203,12 +203,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         odds = F.ln((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.ln((F.col("clean") + 0.5) / (clean + 1.0))
         counts = texts.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         best = counts.where(F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).where("odds > 1.5")
-        # The terms that tell most first; of a word and its beginnings one stays, the whole word if it tells as much.
-        for r in best.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.desc(F.length("term")), "term").limit(20 * MAX_TERMS).collect():
+        # The terms that tell most first; of a word and its beginnings one stays.
+        rows = best.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.length("term"), "term").limit(20 * MAX_TERMS).collect()
+        for r in rows:
             word = r["term"].rstrip("$")
             if len(terms) < MAX_TERMS and not any(word.startswith(t.rstrip("$")) or t.startswith(word) for t in terms):
                 terms.append(r["term"])
                 weights.append(r["odds"])
+        chosen = set(terms)
+        # A word that is as common as its chosen beginning is known whole, and then also with an error.
+        common = {r["term"]: (r["toxic"], r["clean"]) for r in rows}
+        for r in rows:
+            word = r["term"][:-1]
+            if r["term"][-1] == "$" and len(word) >= FUZZY_LETTERS and any(common[t] == common[r["term"]] for t in (word[:n] for n in STEM_LETTERS) if t in chosen):
+                terms.append(word + "~")
+                weights.append(r["odds"])
+
+        def misspelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon = Lexicon(terms)
+            for batch in slices(batches, "text"):
+                hits: list[tuple[int, int]] = []
+                for label, text in zip(batch.column("toxic").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+                    hits += {(c // 2 - 1, label) for c in map(lexicon.__getitem__, (text or b"").split()) if c and c % 2 == 0}
+                yield pa.record_batch([pa.array([h[i] for h in hits], pa.int32()) for i in (0, 1)], ["term", "toxic"])
+
+        # Errors don't count for a word whose neighbours are ordinary words.
+        ordinary = texts.mapInArrow(misspelled, "term int, toxic int").groupBy("term").agg(F.avg("toxic").alias("share")).where("share < 0.5").collect()
+        for r in ordinary:
+            terms[r["term"]] = terms[r["term"]][:-1] + "$"
     weights = np.array(weights)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
