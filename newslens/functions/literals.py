@@ -29,19 +29,34 @@ _INT64_MAX = 2**63 - 1
 
 
 def _read_literal(text: str):
-    """The value of one complete Python or JSON literal, or raise ValueError."""
+    """The value of one complete JSON or Python literal, or raise ValueError.
+
+    JSON comes first: a text that is both means what JSON says, where ``\\/`` is
+    a slash and an emoji may be written as two escapes.
+    """
     if not text or not text.strip():
         raise ValueError("empty cell")
+    try:
+        return json.loads(text, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        pass
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
         try:
             return ast.literal_eval(text.strip())
-        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
-            pass
-    try:
-        return json.loads(text)
-    except (ValueError, RecursionError) as exc:
-        raise ValueError("not a literal") from exc
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError) as exc:
+            raise ValueError("not a literal") from exc
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is no JSON value")
+
+
+def _whole_characters(text: str) -> str:
+    """Join surrogate pairs; a lone surrogate, which no text column can hold, becomes U+FFFD."""
+    if text.isascii() or not any("\ud800" <= c <= "\udfff" for c in text):
+        return text
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _as_likes(value):
@@ -59,12 +74,12 @@ def _comment_of(element):
     if isinstance(element, list) and len(element) == 2 and isinstance(element[0], str):
         likes = _as_likes(element[1])
         if likes is not None:
-            return {"comment": element[0], "likes": likes}
+            return {"comment": _whole_characters(element[0]), "likes": likes}
     elif isinstance(element, dict) and set(element) == {"comment", "likes"}:
         text, likes = element["comment"], element["likes"]
         if isinstance(text, str) and isinstance(likes, int) and not isinstance(likes, bool):
             if _INT64_MIN <= likes <= _INT64_MAX:
-                return {"comment": text, "likes": likes}
+                return {"comment": _whole_characters(text), "likes": likes}
     return None
 
 
@@ -163,7 +178,7 @@ def parse_token_list(text):
     except ValueError:
         return None
     if isinstance(value, list) and all(isinstance(t, str) for t in value):
-        return value
+        return [_whole_characters(t) for t in value]
     return None
 
 

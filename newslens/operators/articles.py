@@ -25,7 +25,8 @@ def latest_crawl(articles: DataFrame) -> DataFrame:
     Among rows of the latest ``crawled_at``: parse_ok first, then more
     comments, then the smaller title, date_text and total_comments (nulls
     last).  One aggregation picks the row: ``min`` over a struct whose leading
-    fields encode that order, so Spark combines partially per task and a hot
+    fields encode that order; the crawls are counted apart, on two narrow
+    columns.  Spark combines both partially per task, so a hot
     article never gathers its rows in one place.
     """
     age = F.expr("timestampdiff(MICROSECOND, crawled_at, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
@@ -41,10 +42,9 @@ def latest_crawl(articles: DataFrame) -> DataFrame:
         F.col("total_comments").alias("k_c"),
         F.struct("title", "date_text", "total_comments", "crawled_at", "comments", "parse_ok").alias("row"),
     )
-    best = articles.groupBy("article_id").agg(
-        F.min(key).alias("_best"), F.count_distinct("crawled_at").alias("n_crawls")
-    )
-    return best.select(
+    best = articles.groupBy("article_id").agg(F.min(key).alias("_best"))
+    crawls = articles.select(F.col("article_id").alias("_id"), "crawled_at").distinct().groupBy("_id").agg(F.count("crawled_at").alias("n_crawls"))
+    return best.join(crawls, F.col("article_id").eqNullSafe(F.col("_id"))).select(
         "article_id",
         "_best.row.title",
         "_best.row.date_text",

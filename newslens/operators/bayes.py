@@ -66,7 +66,7 @@ def predict(params: DataFrame, rows: DataFrame, text: str = "comment_text") -> D
     wide = params.where(F.col("word").isNotNull()).groupBy("word").pivot("label", labels).agg(F.first("log_prob"))
     lp = [f"_lp{i}" for i in range(len(labels))]
     wide = wide.select("word", *[F.col(f"`{x}`").alias(c) for x, c in zip(labels, lp)])
-    vocab_size = wide.limit(MAX_BROADCAST_VOCABULARY + 1).count()
+    vocab_size = wide.count()
     model = F.broadcast(wide) if vocab_size <= MAX_BROADCAST_VOCABULARY else wide
 
     ids = cut_lineage(rows.withColumn("_rid", F.monotonically_increasing_id()))

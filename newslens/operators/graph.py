@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslens.operators.components import link_components
 from newslens.session import cut_lineage
 
 
@@ -32,41 +33,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     """Weighted PageRank ``(node, score)`` over undirected weighted edges.
 
     ``s(v) = (1 - d)/N + d * sum_u s(u) w(u,v) / W(u)``, scores summing to 1.
-    Every node of an undirected edge list has an incoming edge, so one join
-    and one aggregation per iteration produce every node's new score.  Stops
-    when the L1 change between two iterations is below ``tol``; the error of
-    each score is then below ``tol * d / (1 - d)``.
+    The edges are undirected, so the iteration has real eigenvalues and
+    Chebyshev acceleration applies: each round also uses the scores of the
+    round before the last, which takes less than half the rounds.  A link from
+    every node to itself carries these along, so a round is one join and one
+    aggregation.  Stops when the L1 change of a round is below ``tol``, and
+    raises an error if ``max_iter`` rounds don't reach it.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("w_total"))
-    links = cut_lineage(
-        directed.join(out_weight, "src").select(
-            F.col("src").alias("node"), "dst", (F.col("w") / F.col("w_total")).alias("share")
-        )
-    )
-    n = links.select("node").distinct().count()
+    shares = directed.join(out_weight, "src").select(F.col("src").alias("node"), "dst", (F.col("w") / F.col("w_total")).alias("share"))
+    itself = out_weight.select(F.col("src").alias("node"), F.col("src").alias("dst"), F.lit(None).cast("double").alias("share"))
+    links = cut_lineage(shares.unionByName(itself))
+    n = links.where("share is null").count()
     if n == 0:
         return links.select("node", F.lit(0.0).alias("score")).limit(0)
-    ranks = cut_lineage(links.select("node").distinct().withColumn("score", F.lit(1.0 / n)))
+    ranks = cut_lineage(links.where("share is null").select("node", F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("last")))
     teleport = (1 - damping) / n
+    weight = 1.0
     for i in range(1, max_iter + 1):
-        new = (
-            ranks.join(links, "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.lit(teleport) + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+        if i > 1:
+            weight = 1 / (1 - damping**2 * (0.5 if i == 2 else weight / 4))
+        own = F.col("share").isNull()
+        sums = ranks.join(links, "node").groupBy(F.col("dst").alias("node")).agg(
+            F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)).alias("given"),
+            F.max(F.when(own, F.col("score"))).alias("score"),
+            F.max(F.when(own, F.col("last"))).alias("last"),
         )
+        step = F.lit(weight) * (damping * F.col("given") + teleport - F.col("last")) + F.col("last")
+        ranks = sums.select("node", step.alias("score"), F.col("score").alias("last"))
         if i % check_every == 0 or i == max_iter:
-            # One job both materialises the scores and measures the change.
-            step = cut_lineage(new.join(ranks.withColumnRenamed("score", "old"), "node"))
-            delta = step.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-            ranks = step.drop("old")
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+            ranks = cut_lineage(ranks)
+            if ranks.agg(F.sum(F.abs(F.col("score") - F.col("last")))).first()[0] < tol:
+                return ranks.select("node", "score")
+    raise RuntimeError(f"scores still change by more than {tol} after {max_iter} rounds")
 
 
 def cooccurrence_edges(rows: DataFrame, nodes: DataFrame, tokens: str = "title_tokens", min_rows: int = 3) -> DataFrame:
@@ -95,27 +97,7 @@ def cooccurrence_edges(rows: DataFrame, nodes: DataFrame, tokens: str = "title_t
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows).select("a", "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """``(node, component)``: each node's smallest node id in its component.
-
-    Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select(F.col("keyword").alias("node"), F.col("keyword").alias("component")))
-    for _ in range(max_iter):
-        offers = labels.join(both, labels["node"] == both["a"]).select(F.col("b").alias("node"), "component")
-        new = (
-            labels.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)``: each node's smallest node id in its component, itself if it has no edge."""
+    joined = link_components(edges)
+    return nodes.select(F.col("keyword").alias("node")).join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

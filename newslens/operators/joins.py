@@ -20,6 +20,6 @@ def semi_join_keys(rows: DataFrame, keys: DataFrame, on: str, max_broadcast: int
     from pyspark.sql import functions as F
 
     keys = cut_lineage(keys.select(on).distinct())
-    if keys.limit(max_broadcast + 1).count() <= max_broadcast:
+    if keys.count() <= max_broadcast:
         return rows.join(F.broadcast(keys), on, "left_semi")
     return rows.join(keys, on, "left_semi")

@@ -50,7 +50,7 @@ def contains_join(
     to be small (a top-k list), which skips the size check.
     """
     kw = keywords.where(F.col(keyword_col).isNotNull() & (F.length(keyword_col) > 0))
-    if bounded or kw.limit(MAX_BROADCAST_KEYWORDS + 1).count() <= MAX_BROADCAST_KEYWORDS:
+    if bounded or kw.count() <= MAX_BROADCAST_KEYWORDS:
         return texts.join(F.broadcast(kw), F.col(text_col).contains(F.col(keyword_col)))
     return _contains_by_substrings(texts, text_col, kw, keyword_col)
 

@@ -20,8 +20,6 @@ def fit_topics(
     tokens: str = "title_tokens",
     k: int = 8,
     max_iter: int = 30,
-    min_df: float = 2.0,
-    vocab_size: int = 1 << 16,
     seed: int = 11,
     terms_per_topic: int = 10,
 ):
@@ -29,9 +27,9 @@ def fit_topics(
 
     ``topics``: (topic, rank, keyword, weight) for the top terms of each topic.
     ``mixtures``: the input rows plus ``topic_mixture`` (array of k weights)
-    and ``top_topic``.
+    and ``top_topic``.  Every word of the titles counts.
     """
-    cv = CountVectorizer(inputCol=tokens, outputCol="_tf", minDF=min_df, vocabSize=vocab_size).fit(rows)
+    cv = CountVectorizer(inputCol=tokens, outputCol="_tf", minDF=1.0, vocabSize=2**31 - 1).fit(rows)
     tf = cv.transform(rows)
     model = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="_tf", optimizer="online").fit(tf)
     vocab = cv.vocabulary
@@ -49,9 +47,8 @@ def fit_topics(
         "_tf", "topicDistribution"
     )
     mixtures = mixtures.withColumn("top_topic", F.array_position("topic_mixture", F.array_max("topic_mixture")) - 1)
-    # Term indices are resolved against the fitted vocabulary, which is itself
-    # bounded by ``vocab_size``; it is shipped as a small lookup table.
-    spark = rows.sparkSession
-    terms = spark.createDataFrame(list(enumerate(vocab)), "term_index int, keyword string")
+    # Only the top terms of each topic need their words.
+    used = {i for row in described.select("termIndices").collect() for i in row[0]}
+    terms = rows.sparkSession.createDataFrame([(i, vocab[i]) for i in sorted(used)], "term_index int, keyword string")
     topics = topics.join(F.broadcast(terms), "term_index").select("topic", "rank", "keyword", "weight")
     return topics, mixtures

@@ -126,7 +126,7 @@ def export_keyword_count_lines(spark: SparkSession, base: str, out: str | None =
 def read_line_records(spark: SparkSession, path: str, min_fields: int = 4) -> DataFrame:
     """Article summary lines, one record per physical line.
 
-    Skips the header line, lines with fewer than ``min_fields`` CSV fields
+    Skips the header, which is the first line of the whole input, lines with fewer than ``min_fields`` CSV fields
     and lines whose last field is not an integer.  Columns: line_no, index,
     title, total_comments.
     """

@@ -33,10 +33,9 @@ from newslens.sources.tables import read_table
 
 ModelFactory = Callable[[], Callable[..., str]]
 
-# Inputs labelled per persisted chunk, and the most chunks per run: a stopped
-# run loses at most one chunk of model calls.
+# Inputs labelled per persisted chunk: a stopped run loses at most one chunk of
+# model calls.
 CHUNK_ROWS = 50_000
-MAX_CHUNKS = 64
 # Largest label set joined back to the rows by broadcasting it.
 MAX_BROADCAST_LABELS = 2_000_000
 
@@ -61,13 +60,15 @@ def label_distinct(
     call: Callable[[DataFrame], DataFrame],
     out: str,
     chunks: int | None = None,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Label each distinct ``keys`` value of ``rows`` once and join labels back.
 
     ``call`` turns a DataFrame of distinct keys into keys plus ``label``.
     Labels already stored under ``{out}/labels`` are reused, never
     recomputed; new labels are appended chunk by chunk (by default one chunk
-    per ``CHUNK_ROWS`` pending inputs, at most ``MAX_CHUNKS``).
+    per ``CHUNK_ROWS`` pending inputs).  Each chunk is dealt to ``concurrency``
+    tasks, by default one per core, which call the model side by side.
     """
     spark = rows.sparkSession
     labels_path = f"{out}/labels"
@@ -80,17 +81,17 @@ def label_distinct(
     if pending == 0:
         chunks = 0
     elif chunks is None:
-        chunks = min(MAX_CHUNKS, max(1, -(-pending // CHUNK_ROWS)))
+        chunks = -(-pending // CHUNK_ROWS)
     chunk = F.pmod(F.xxhash64(*keys), F.lit(max(chunks, 1)))
     for i in range(chunks):
-        part = todo.where(chunk == i)
+        part = todo.where(chunk == i).repartition(concurrency or spark.sparkContext.defaultParallelism)
         call(part).select(*keys, "label").write.mode("append").parquet(labels_path)
     labels = spark.read.parquet(labels_path)
     # One label per distinct input: broadcast when the set is small enough,
     # so the labelled rows (where one hot pair may repeat very often) are
     # never shuffled; otherwise a shuffle join, whose skewed keys adaptive
     # execution splits.
-    if labels.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS:
+    if labels.count() <= MAX_BROADCAST_LABELS:
         labels = F.broadcast(labels)
     joined = rows.join(labels, _null_safe_on(rows, labels, keys), "left")
     return joined.select(*[rows[c] for c in rows.columns], labels["label"])

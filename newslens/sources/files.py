@@ -137,11 +137,11 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines of the text files under ``path`` with 1-based line numbers.
 
-    Lines split on ``\\n`` only.  Files are read in parallel splits; each
-    line's number is its position within its split plus the number of lines
-    in the earlier splits of the same file, which a small per-split table
-    (one row per split, broadcast back) provides.  Columns: file, line_no,
-    line.
+    Lines split on ``\\n`` only.  Several files count as one text, in order of
+    their names, however a writer cut it.  Files are read in parallel splits;
+    each line's number is its position within its split plus the number of
+    lines in all earlier splits, which a table with one row per split
+    provides.  Columns: file, line_no, line.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -159,7 +159,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file", "_block", "_part").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file", "_block", "_part", "_first", F.sum("_n").over(before).alias("_before"))
     numbered = lines.join(F.broadcast(offsets), ["file", "_block", "_part"])
     return numbered.select(
