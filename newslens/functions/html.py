@@ -113,7 +113,8 @@ class _ListingScanner(HTMLParser):
             return
         if tag == "div":
             self.depth += 1
-            if self.date_class in classes and self.capture is None and self.card["date_text"] is None:
+            if self.date_class in classes and self.card["date_text"] is None:
+                self._end_capture()  # of a link that was never closed
                 self.capture, self.capture_depth, self.buffer = "date_text", self.depth, []
         elif tag == "a":
             if self.capture in ("title", "badge"):
@@ -144,9 +145,13 @@ class _ListingScanner(HTMLParser):
 
 
 class _ThreadScanner(HTMLParser):
-    """Collects the text of every closed comment span and its like counter."""
+    """Collects the text of every closed comment span and its like counter.
 
-    TAGS = frozenset({"span", "em"})
+    A span inside a comment belongs to its text.  Likes count only inside the
+    div that follows the element around the comment.
+    """
+
+    TAGS = frozenset({"span", "em", "div"})
 
     def capturing(self) -> bool:
         return self.in_text or self.in_likes
@@ -159,6 +164,10 @@ class _ThreadScanner(HTMLParser):
         self.in_text = False
         self.in_likes = False
         self.buffer: list[str] = []
+        self.spans = 0  # open spans inside the current comment, its own included
+        self.divs = 0  # open divs
+        self.level = 0  # of those, the ones around the current comment
+        self.tools = False  # inside the div that may hold the likes
         self.pending = None  # last closed comment still waiting for its likes
 
     def handle_starttag(self, tag, attrs):
@@ -166,11 +175,24 @@ class _ThreadScanner(HTMLParser):
         if tag == "span" and self.text_class in classes:
             self.pending = None
             self.in_text, self.in_likes, self.buffer = True, False, []
-        elif tag == "em" and self.likes_class in classes and self.pending is not None:
+            self.spans, self.level, self.tools = 1, self.divs, False
+        elif tag == "span":
+            self.spans += 1
+        elif tag == "div":
+            self.tools = self.tools or self.divs == self.level - 1
+            self.divs += 1
+        elif tag == "em" and self.likes_class in classes and self.pending is not None and self.tools:
             self.in_likes, self.buffer = True, []
 
     def handle_endtag(self, tag):
-        if tag == "span" and self.in_text:
+        if tag == "div":
+            self.divs -= 1
+            if self.divs < self.level - 1 or self.tools and self.divs < self.level:
+                self.pending, self.in_likes = None, False
+        elif tag == "span" and self.in_text:
+            self.spans -= 1
+            if self.spans:
+                return
             self.pending = {"text": "".join(self.buffer), "likes_text": None}
             self.comments.append(self.pending)
             self.in_text, self.buffer = False, []

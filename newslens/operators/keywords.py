@@ -36,6 +36,17 @@ def read_keyword_lists(lines: DataFrame) -> DataFrame:
     return ranked.select("list_id", F.col("rank").cast("int"), "keyword")
 
 
+def counted_keywords(lines: DataFrame, above: int = 10) -> DataFrame:
+    """``keyword`` of the lines ``keyword<TAB>count`` with a count above ``above``; other lines are skipped.
+
+    Apostrophes are deleted and the keyword is otherwise unchanged.
+    """
+    pattern = r"(?s)\A([^\t]+)\t0*([0-9]+)\z"
+    count = F.regexp_extract("line", pattern, 2)
+    frequent = (F.length(count) > 18) | (count.try_cast("bigint") > above)
+    return lines.where(F.col("line").rlike(pattern) & frequent).select(F.translate(F.regexp_extract("line", pattern, 1), "'", "").alias("keyword"))
+
+
 def contains_join(
     texts: DataFrame,
     text_col: str,

@@ -27,6 +27,8 @@ from newslens.session import cut_lineage, ship_library
 
 # Largest stopword list removed with an in-memory set on every task.
 MAX_STOPWORDS_IN_MEMORY = 200_000
+# Largest keyword set that is compared with every token array.
+MAX_BROADCAST_KEYWORDS = 1_000
 
 
 def remove_stopwords(df: DataFrame, tokens: str, out: str, stopwords: DataFrame) -> DataFrame:
@@ -111,6 +113,19 @@ def rows_with_keywords(rows: DataFrame, keywords: DataFrame, tokens: str = "titl
     return rows.join(kw, F.array_contains(F.col(tokens), F.col("_kw")), "left_semi")
 
 
+def rows_with_any_keyword(rows: DataFrame, keywords: DataFrame, tokens: str = "title_tokens") -> DataFrame:
+    """As :func:`rows_with_keywords`, for a keyword list of any size.
+
+    A list above ``MAX_BROADCAST_KEYWORDS`` is matched token by token, which
+    finds the token arrays with a keyword; their rows are kept.
+    """
+    keywords = cut_lineage(keywords.select("keyword").distinct())
+    if keywords.count() <= MAX_BROADCAST_KEYWORDS:
+        return rows_with_keywords(rows, keywords, tokens)
+    each = rows.select(tokens, F.explode(F.array_distinct(tokens)).alias("keyword"))
+    return rows.join(each.join(keywords, "keyword", "left_semi").select(tokens).distinct(), tokens, "left_semi")
+
+
 def nouns_with_analyzer(text: Column, analyzer_factory: Callable[[], Callable[[str], list]]) -> Column:
     """``array<string>`` of nouns of ``text`` from a user-supplied analyzer.
 

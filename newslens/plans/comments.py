@@ -9,6 +9,7 @@ from newslens.functions.literals import parse_comments
 from newslens.operators import articles, comments, keywords
 from newslens.operators.ranking import top_k_per_group
 from newslens.plans.headlines import top_hot_headline_words
+from newslens.plans.keywords import chosen_list, read_keyword_files
 from newslens.session import cut_lineage, new_output_dir
 from newslens.sources.files import write_csv
 from newslens.sources.tables import read_table
@@ -88,11 +89,24 @@ def comments_by_keyword(spark: SparkSession, base: str) -> DataFrame:
     Titles are matched per article row before the comments are exploded, so
     the keyword join costs article rows, not comment rows.
     """
-    rows = read_table(spark, base, "article_rows").select("article_id", "title", "total_comments", "crawled_at", "comments")
-    typed = comments.clean_titles(rows).withColumn("comments", parse_comments("comments")["comments"])
     kw = top_hot_headline_words(spark, base).select("rank", F.col("word").alias("keyword"))
-    tagged = keywords.contains_join(typed, "title", kw, bounded=True)
-    exploded = comments.explode_comments(tagged, keep=("rank", "keyword", "article_id", "title", "crawled_at"))
+    return _tagged_comments(spark, base, kw, bounded=True)
+
+
+def comments_by_keyword_file(spark: SparkSession, base: str, list_id: int | None = None) -> DataFrame:
+    """Each comment tagged with every keyword of a supplied keyword file that its title contains.
+
+    ``list_id`` chooses the file, by default the one with the smallest id.
+    """
+    return _tagged_comments(spark, base, chosen_list(read_keyword_files(spark, base), list_id).select("rank", "keyword"))
+
+
+def _tagged_comments(spark: SparkSession, base: str, kw: DataFrame, bounded: bool = False) -> DataFrame:
+    """Comments of the titles that hold a keyword; only their cells are parsed."""
+    rows = read_table(spark, base, "article_rows").select("article_id", "title", "total_comments", "crawled_at", "comments")
+    tagged = keywords.contains_join(comments.clean_titles(rows), "title", kw, bounded=bounded)
+    typed = tagged.withColumn("comments", parse_comments("comments")["comments"])
+    exploded = comments.explode_comments(typed, keep=("rank", "keyword", "article_id", "title", "crawled_at"))
     return exploded.select("rank", "keyword", "article_id", "title", "crawled_at", "comment_pos", "comment_text", "likes")
 
 

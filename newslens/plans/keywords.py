@@ -15,6 +15,11 @@ def read_keyword_files(spark: SparkSession, base: str) -> DataFrame:
     return keywords.read_keyword_lists(read_table(spark, base, "keyword_lists"))
 
 
+def chosen_list(lines: DataFrame, list_id: int | None = None) -> DataFrame:
+    """The rows of one keyword file, by default the one with the smallest id."""
+    return lines.where(F.col("list_id") == (lines.agg(F.min("list_id")).scalar() if list_id is None else list_id))
+
+
 def keyword_list_hits(spark: SparkSession, base: str) -> DataFrame:
     """Per listed keyword: article rows and distinct articles whose headline holds it."""
     return keywords.keyword_hits(read_table(spark, base, "article_rows"), read_keyword_files(spark, base))
@@ -25,12 +30,7 @@ def keyword_trend_daily(spark: SparkSession, base: str, list_id: int | None = No
 
     ``list_id`` chooses the keyword file; by default the first file.
     """
-    lists = read_keyword_files(spark, base)
-    if list_id is None:
-        chosen = lists.agg(F.min("list_id")).scalar()
-        lists = lists.where(F.col("list_id") == chosen)
-    else:
-        lists = lists.where(F.col("list_id") == list_id)
+    lists = chosen_list(read_keyword_files(spark, base), list_id)
     cards = pages.extract_listing_cards(read_table(spark, base, "listing_pages"))
     return keywords.keyword_trend_daily(cards, lists)
 

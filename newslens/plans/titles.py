@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from newslens.functions.literals import parse_comments
 from newslens.operators import tokens
 from newslens.operators.comments import explode_comments, flatten_comments
+from newslens.operators.keywords import counted_keywords
+from newslens.plans.keywords import chosen_list
 from newslens.sources.tables import read_table
 
 
@@ -47,7 +49,20 @@ def articles_with_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 def tokenize_keyword_comments(spark: SparkSession, base: str) -> DataFrame:
     """Keyword tokens of every comment on articles whose title holds a frequent keyword."""
-    articles = articles_with_keywords(spark, base)
+    return _comment_tokens(spark, base, articles_with_keywords(spark, base))
+
+
+def comment_tokens_by_count_file(spark: SparkSession, base: str, list_id: int | None = None, above: int = 10) -> DataFrame:
+    """Keyword tokens of every comment on articles whose title holds a frequent keyword of a supplied count file.
+
+    ``list_id`` chooses the file, by default the one with the smallest id.  Its
+    keywords are those with a count above ``above``.
+    """
+    lines = chosen_list(read_table(spark, base, "keyword_lists"), list_id)
+    return _comment_tokens(spark, base, tokens.rows_with_any_keyword(_tokenized(spark, base), counted_keywords(lines, above)))
+
+
+def _comment_tokens(spark: SparkSession, base: str, articles: DataFrame) -> DataFrame:
     typed = articles.withColumn("comments", parse_comments("comments")["comments"])
     rows = explode_comments(typed, keep=("article_id", "crawled_at", "title_tokens"))
     tokenized = tokens.tokenize(rows, "comment_text", "comment_tokens", read_table(spark, base, "stopwords"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from newslens.config import MODERATION_NOTICE
+from newslens.functions.html import scan_listing, scan_thread
 from newslens.operators.threads import latest_thread_comments, moderated_share
 from newslens.plans.pages import build_articles
 from newslens.sources.pages import extract_listing_cards, extract_thread_comments
@@ -84,3 +85,19 @@ def test_articles_from_pages(spark):
     assert [(r.article_index, r.url, r.title, r.total_comments, len(r.comments)) for r in rows] == [
         (1, "https://news.portal.test/article/002/0000000002", "새 제목", 90, 3)
     ]
+
+
+def test_broken_thread_markup():
+    # Made-up fragments: an unclosed comment, a nested span, and a counter outside the comment's own tools.
+    span = lambda text: f'<div class="wrap"><span class="u_cbox_contents">{text}'
+    likes = lambda n: f'<em class="u_cbox_cnt_recomm">{n}</em>'
+    read = lambda page: [(c["text"], c["likes_text"]) for c in scan_thread(page)]
+    assert read(f'{span("lost")}</div><span class="nick">Kim</span>{span("kept")}</span></div><div>{likes(3)}</div>') == [("kept", "3")]
+    assert read(f'{span("a <span>b</span> c")}</span></div><div>{likes(1)}</div>') == [("a b c", "1")]
+    assert read(f'<div>{span("x")}</span></div><div>no counter</div></div><div>{likes(99)}</div>') == [("x", None)]
+
+
+def test_date_beside_an_unclosed_link():
+    page = '<div class="sa_text"><a class="sa_text_title _NLOG_IMPRESSION" href="/a">Title<div class="sa_text_datetime">3시간전</div></div>'
+    (found,) = scan_listing(page)
+    assert (found["title"], found["date_text"]) == ("Title", "3시간전")
