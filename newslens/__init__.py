@@ -9,7 +9,7 @@ under each top keyword lean, and which words characterise each sentiment.
 Layout:
 
 * ``functions`` - ``Column -> Column`` building blocks (text, literals, HTML).
-* ``sources``   - readers for tables, pages, CSV, text and workbook files.
+* ``sources``   - readers for tables, pages, CSV and text files.
 * ``operators`` - ``DataFrame -> DataFrame`` operators.
 * ``plans``     - table-level jobs taking ``(spark, base_dir)``.
 * ``streaming`` - Structured Streaming jobs over page fetches and exports.

@@ -44,11 +44,6 @@ def parse_article_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_failures(rows: DataFrame) -> DataFrame:
-    """Flat-export rows whose cell does not parse, with the raw cell."""
-    return rows.where(~parse_comments("comments")["parse_ok"])
-
-
 def ingest_article_docs(docs: DataFrame) -> DataFrame:
     """Typed article table of the nested export, one row per input row."""
     kept = F.filter("comments", lambda e: e["comment"].isNotNull() & e["likes"].isNotNull())

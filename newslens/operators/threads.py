@@ -91,15 +91,3 @@ def nest_comments(pages: DataFrame, notice: str = config.MODERATION_NOTICE) -> D
         F.size("comments").cast("int").alias("n_comments"),
         "comments",
     )
-
-
-def thread_summary(pages: DataFrame, notice: str = config.MODERATION_NOTICE) -> DataFrame:
-    """Per URL, the newest fetch with its comment count and likes total."""
-    latest = latest_thread_comments(pages, notice)
-    return latest.select(
-        "url",
-        "page_id",
-        "fetched_at",
-        F.size("comments").cast("int").alias("comment_count"),
-        likes_total(F.col("comments")).alias("likes_total"),
-    )

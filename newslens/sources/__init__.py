@@ -1 +1 @@
-"""Readers: Parquet tables, stored HTML pages, CSV, text and workbook files."""
+"""Readers: Parquet tables, stored HTML pages, CSV and text files."""
