@@ -26,7 +26,7 @@ from newslens.llm.tokens import mixed, slices
 from newslens.session import ship_library
 
 #: Text whose lattices a task holds at a time.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 _WORD = re.compile(" *[^ ]+| +")
 _STEP, _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95), np.uint64(42)
 
