@@ -66,6 +66,35 @@ def union_exports(flat: DataFrame, nested: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_exports(exports: DataFrame) -> DataFrame:
+    """Per article: rows, matching titles and comment texts of the two stacked exports.
+
+    Titles and comment texts are compared exactly.  Values are counted per
+    article and value first, so the rows of a hot article never meet in one
+    task, and repeated rows change only the row counts.
+    """
+    value = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+    texts = F.transform(F.coalesce("comments", F.array()), lambda c: value("comment", c["comment"]))
+    values = F.concat(F.array(value("row", F.lit(None).cast("string")), value("title", F.col("title"))), F.array_distinct(texts))
+    found = (
+        exports.select("article_id", "source", F.explode(values).alias("v"))
+        .groupBy("article_id", "v.kind", "v.text")
+        .agg(F.count_if(F.col("source") == "flat").alias("flat"), F.count_if(F.col("source") == "nested").alias("nested"))
+    )
+    rows, text = F.col("kind") == "row", (F.col("kind") == "comment") & F.col("text").isNotNull()
+    in_flat, in_nested = F.col("flat") > 0, F.col("nested") > 0
+    counts = found.groupBy("article_id").agg(
+        F.sum(F.when(rows, F.col("flat"))).alias("n_flat"),
+        F.sum(F.when(rows, F.col("nested"))).alias("n_nested"),
+        F.bool_or((F.col("kind") == "title") & F.col("text").isNotNull() & in_flat & in_nested).alias("same"),
+        F.count_if(text & in_flat & in_nested).alias("texts_both"),
+        F.count_if(text & in_flat & ~in_nested).alias("texts_flat_only"),
+        F.count_if(text & ~in_flat & in_nested).alias("texts_nested_only"),
+    )
+    title_match = F.when((F.col("n_flat") > 0) & (F.col("n_nested") > 0), F.col("same")).alias("title_match")
+    return counts.select("article_id", "n_flat", "n_nested", title_match, "texts_both", "texts_flat_only", "texts_nested_only")
+
+
 def clean_titles(articles: DataFrame) -> DataFrame:
     """Normalise title whitespace and drop titles holding a double quote.
 

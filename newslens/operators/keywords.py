@@ -138,3 +138,31 @@ def keyword_trend_daily(cards: DataFrame, keywords: DataFrame) -> DataFrame:
     return matched.groupBy("day", "rank", "keyword").agg(
         F.count_distinct("url").alias("n_articles"), F.count(F.lit(1)).alias("n_sightings")
     )
+
+
+def reaction_report(articles: DataFrame, top_words: DataFrame) -> DataFrame:
+    """Per top word: articles whose title holds it, their comments and likes, and the most-liked comment.
+
+    Each article is summed up on its own before it meets the keywords, so no
+    comment list is copied.  Ties of the most-liked comment go to the smaller
+    url, then the earlier comment.  A word without articles keeps its row.
+    """
+    likes = F.aggregate("comments", F.lit(0).cast("bigint"), lambda total, c: total + F.coalesce(c["likes"], F.lit(0)))
+    ranked = F.transform(
+        "comments",
+        lambda c, i: F.struct((-F.coalesce(c["likes"], F.lit(0))).alias("fewer"), F.col("url"), i.alias("pos"), c["comment"].alias("comment")),
+    )
+    summed = articles.select("title", F.size("comments").alias("n"), likes.alias("likes"), F.array_min(ranked).alias("best"))
+    kw = top_words.select("rank", F.col("word").alias("keyword"))
+    counts = contains_join(summed, "title", kw, bounded=True).groupBy("rank").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.sum("n").alias("n_comments"), F.sum("likes").alias("likes_total"), F.min("best").alias("best")
+    )
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return kw.join(counts, "rank", "left").select(
+        "rank",
+        "keyword",
+        *map(number, ("n_articles", "n_comments", "likes_total")),
+        F.col("best.comment").alias("top_comment"),
+        (-F.col("best.fewer")).cast("bigint").alias("top_likes"),
+        F.col("best.url").alias("top_url"),
+    )

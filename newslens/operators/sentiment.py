@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from newslens.config import LABEL_ERROR, LABEL_INVALID, LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, VALID_LABELS
 from newslens.functions.text import strip_space, word_tokens
+from newslens.operators.articles import office_of
 from newslens.operators.ranking import top_k_per_group
 from newslens.session import ship_library
 
@@ -119,6 +120,22 @@ def keyword_like_shares(labelled: DataFrame) -> DataFrame:
     )
 
 
+def office_shares(labelled: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per press office: labels of the comments on its articles, and the negative share.
+
+    A (title, comment) pair counts once, with its latest valid label, for every
+    office that has an article of exactly that title.  Pairs are counted per
+    title before the join, so a title with very many comments costs one row.
+    """
+    rows = with_clean_labels(labelled).where("valid and title is not null and comment_text is not null")
+    latest = rows.groupBy("title", "comment_text").agg(F.max(F.struct("labelled_at", "label_id", "label_clean")).alias("_l"))
+    names = {"n_negative": LABEL_NEGATIVE, "n_positive": LABEL_POSITIVE, "n_neutral": LABEL_NEUTRAL}
+    by_title = latest.groupBy("title").agg(*[F.count_if(F.col("_l.label_clean") == v).alias(n) for n, v in names.items()])
+    offices = articles.where("title is not null").select("title", office_of("article_id").alias("office")).distinct()
+    counts = by_title.join(offices, "title").groupBy("office").agg(*[F.sum(n).alias(n) for n in names])
+    return counts.withColumn("negative_share", F.col("n_negative") / (F.col("n_negative") + F.col("n_positive") + F.col("n_neutral")))
+
+
 def iso_week_monday(ts: Column) -> Column:
     """The Monday of the ISO week of a timestamp, as a date."""
     d = F.to_date(ts)

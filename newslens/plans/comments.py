@@ -55,6 +55,11 @@ def union_article_exports(spark: SparkSession, base: str) -> DataFrame:
     return comments.union_exports(_typed_flat(spark, base), nested)
 
 
+def reconcile_article_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Per article: what the flat and the nested export share and what only one of them has."""
+    return comments.reconcile_exports(union_article_exports(spark, base))
+
+
 def flatten_comments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean comment rows of the flat export; writes the comment table."""
     out = out or new_output_dir(spark, "flatten_comments")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens import config
-from newslens.operators import threads
+from newslens.operators import threads, words
+from newslens.operators.keywords import reaction_report
 from newslens.operators.ranking import gapless_index
-from newslens.session import new_output_dir
+from newslens.session import cut_lineage, new_output_dir
 from newslens.sources import pages
+from newslens.sources.files import write_csv
 from newslens.sources.tables import read_table
 
 
@@ -38,6 +40,18 @@ def thread_growth_daily(spark: SparkSession, base: str) -> DataFrame:
     return threads.thread_growth_daily(read_table(spark, base, "thread_pages"))
 
 
+def latest_cards(listing: DataFrame, min_comments: int = config.COLLECT_MIN_COMMENTS) -> DataFrame:
+    """``(url, _c)``: per URL the card of its latest listing page, of the cards with ``min_comments`` comments."""
+    cards = pages.extract_listing_cards(listing).where(F.col("comment_count") >= min_comments)
+    return cards.groupBy("url").agg(
+        F.max(
+            F.struct(
+                "fetched_at", "page_id", (-F.col("card_pos")).alias("neg_pos"), "card_pos", "title", "date_text", "comment_count"
+            )
+        ).alias("_c")
+    )
+
+
 def build_articles(listing: DataFrame, thread_pages: DataFrame, min_comments: int = config.COLLECT_MIN_COMMENTS) -> DataFrame:
     """Article table from stored pages.
 
@@ -48,14 +62,7 @@ def build_articles(listing: DataFrame, thread_pages: DataFrame, min_comments: in
     that partitioning.  ``article_index`` numbers the rows without gaps in the
     chosen cards' listing order.
     """
-    cards = pages.extract_listing_cards(listing).where(F.col("comment_count") >= min_comments)
-    chosen = cards.groupBy("url").agg(
-        F.max(
-            F.struct(
-                "fetched_at", "page_id", (-F.col("card_pos")).alias("neg_pos"), "card_pos", "title", "date_text", "comment_count"
-            )
-        ).alias("_c")
-    )
+    chosen = latest_cards(listing, min_comments)
     latest = threads.latest_thread_comments(thread_pages).select("url", F.col("comments").alias("thread_comments"))
     joined = chosen.join(latest, "url").select(
         "url",
@@ -77,3 +84,40 @@ def articles_from_pages(spark: SparkSession, base: str, out: str | None = None)
     built = build_articles(read_table(spark, base, "listing_pages"), read_table(spark, base, "thread_pages"))
     built.write.mode("overwrite").parquet(f"{out}/articles")
     return spark.read.parquet(f"{out}/articles")
+
+
+def thread_refetch_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Listed articles whose comments are to be fetched again, and why.
+
+    ``missing``: never fetched; ``failed``: no fetch succeeded; ``stale``: the
+    last success is older than the latest listing.
+    """
+    listed = latest_cards(read_table(spark, base, "listing_pages")).select(
+        "url", F.col("_c.title").alias("title"), F.col("_c.comment_count").alias("comment_count"), F.col("_c.fetched_at").alias("listed_at")
+    )
+    succeeded = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetches = (
+        read_table(spark, base, "thread_pages", spread_out=False)
+        .select("url", "fetched_at", succeeded.alias("ok"))
+        .groupBy("url")
+        .agg(F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("last_success_at"), F.count_if(~F.col("ok")).alias("n_failed"))
+    )
+    reason = (
+        F.when(F.col("n_failed").isNull(), "missing")
+        .when(F.col("last_success_at").isNull(), "failed")
+        .when(F.col("last_success_at") < F.col("listed_at"), "stale")
+    )
+    queue = listed.join(fetches, "url", "left").withColumn("reason", reason).where("reason is not null")
+    return queue.withColumn("n_failed", F.coalesce("n_failed", F.lit(0)).cast("bigint")).select(
+        "url", "title", "comment_count", "listed_at", "last_success_at", "n_failed", "reason"
+    )
+
+
+def reader_reaction_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """From stored pages to the readers' reaction to the top headline words; writes it as CSV with a header."""
+    out = out or new_output_dir(spark, "reader_reaction_report")
+    articles = articles_from_pages(spark, base, out)
+    top = cut_lineage(words.top_words(words.word_counts(articles)))
+    report = cut_lineage(reaction_report(articles, top))
+    write_csv(report, f"{out}/reader_reaction_report", header=True)
+    return report

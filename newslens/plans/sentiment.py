@@ -37,6 +37,11 @@ def keyword_like_shares(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.keyword_like_shares(_labelled(spark, base))
 
 
+def office_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Per press office: how many comments on its articles are negative, positive or neutral."""
+    return sentiment.office_shares(_labelled(spark, base), read_table(spark, base, "article_rows"))
+
+
 def sentiment_label_corpus(spark: SparkSession, base: str) -> DataFrame:
     """One text per sentiment label joining all its comments."""
     return sentiment.label_corpus(validate_sentiment_labels(spark, base))
@@ -181,3 +186,13 @@ FROM (SELECT keyword_rank, keyword, sum(coalesce(likes, 0)) AS lv,
              sum(CASE WHEN label_clean = '1' THEN coalesce(likes, 0) ELSE 0 END) AS pos,
              sum(CASE WHEN label_clean = '2' THEN coalesce(likes, 0) ELSE 0 END) AS neu
       FROM {_VALID} GROUP BY 1, 2)"""
+
+OFFICE_SENTIMENT_SQL = f"""
+SELECT office, count(*) FILTER (label_clean = '0') AS n_negative, count(*) FILTER (label_clean = '1') AS n_positive,
+       count(*) FILTER (label_clean = '2') AS n_neutral, count(*) FILTER (label_clean = '0') / count(*) AS negative_share
+FROM (SELECT v.title, v.comment_text, arg_max(v.label_clean, (l.labelled_at, l.label_id)) AS label_clean
+      FROM ({VALIDATE_SENTIMENT_LABELS_SQL}) v JOIN labelled_comments l USING (label_id)
+      WHERE v.valid AND v.title IS NOT NULL AND v.comment_text IS NOT NULL GROUP BY ALL)
+JOIN (SELECT DISTINCT title, article_id // 10000000000 AS office FROM article_rows) USING (title)
+GROUP BY office
+"""

@@ -30,6 +30,7 @@ CASES = [
     (sentiment.label_disagreements, sentiment.LABEL_DISAGREEMENTS_SQL),
     (sentiment.model_label_shares, sentiment.MODEL_LABEL_SHARES_SQL),
     (sentiment.keyword_like_shares, sentiment.KEYWORD_LIKE_SHARES_SQL),
+    (sentiment.office_sentiment, sentiment.OFFICE_SENTIMENT_SQL),
     (train_sentiment_naive_bayes, sentiment.TRAIN_SENTIMENT_NAIVE_BAYES_SQL),
     (sentiment_model_holdout, sentiment.SENTIMENT_MODEL_HOLDOUT_SQL),
     (comments.ingest_article_docs, comments.INGEST_ARTICLE_DOCS_SQL),
