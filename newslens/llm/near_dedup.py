@@ -3,9 +3,10 @@
 Each tree of the forest orders the documents by its own MinHash values, so
 documents that agree on a prefix of a tree's signature stand together in a
 region.  Regions start at depth ``DEPTH``; one that is too large for a task is
-read deeper, into bins of documents that agree on further values, and a few of
-its members join every bin so that the bins stay comparable.  Documents of a
-region are compared on their whole shingle sets, and each region reports its
+read deeper, into bins of documents that agree on further values.  Where too
+many agree on these as well, as in a large group of copies, they are dealt by
+id, so a bin stays bounded.  A few members of the region join all its bins and
+hold the group together.  Documents of a region are compared on their whole shingle sets, and each region reports its
 confirmed links as a star, never as all pairs.
 """
 
@@ -147,16 +148,23 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
     places = classes.select("id", "print", "n", F.posexplode("keys").alias("tree", "region"), "deeper").select(
         "id", "print", "n", "region", F.get("deeper", F.col("tree")).alias("deeper")
     )
-    sizes = places.groupBy("region").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
+    # Deeper values that many members of a region share can't split it; their members are dealt by id.
+    common = F.when((F.col("members") > BIN_DOCS) | (F.col("shingles") > BIN_SHINGLES), F.col("deeper"))
+    sizes = (
+        places.groupBy("region", "deeper")
+        .agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles"))
+        .groupBy("region")
+        .agg(F.sum("members").alias("members"), F.sum("shingles").alias("shingles"), F.collect_list(common).alias("common"))
+        .where("members > 1")
+    )
     bins = F.ceil(F.greatest(F.col("members") / BIN_DOCS, F.col("shingles") / BIN_SHINGLES)).cast("int")
-    shared = F.pmod(F.xxhash64("id", "region"), F.col("members")) < SHARED_DOCS
+    by_id = F.xxhash64("id", "region")
+    shared = F.pmod(by_id, F.col("members")) < SHARED_DOCS
+    dealt = F.when(F.array_contains("common", F.col("deeper")), F.xxhash64(by_id)).otherwise(F.col("deeper"))
     places = places.join(sizes, "region").withColumn("bins", bins).select(
         "id",
         "print",
-        F.struct(
-            "region",
-            F.when((F.col("bins") > 1) & shared, -F.col("bins")).otherwise(F.pmod("deeper", F.col("bins"))).cast("int").alias("bin"),
-        ).alias("place"),
+        F.struct("region", F.when((F.col("bins") > 1) & shared, -F.col("bins")).otherwise(F.pmod(dealt, F.col("bins"))).cast("int").alias("bin")).alias("place"),
     )
     places = places.groupBy("id", "print").agg(F.collect_list("place").alias("places"))
 
