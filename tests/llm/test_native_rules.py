@@ -64,6 +64,39 @@ def test_phrases_and_rules_find_licences(documents):
     assert len(licenses.rules()) > 200
 
 
+def test_each_form_of_a_licence_is_found_alone(documents):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    forms = [
+        ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+        ("CC BY-NC-SA 4.0", "cc-by-nc-sa"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "cc-by-nc-sa"),
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0,mit"),
+        ("SPDX-License-Identifier: Zlib OR ISC", "isc,zlib"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl"),
+        ("Apache-2.0", "apache-2.0"),
+        ("BSD-3-Clause", "bsd-3-clause"),
+        ("MPL-2.0", "mpl-2.0"),
+        ("FreeBSD License", "bsd-2-clause"),
+        ("License: ISC", "isc"),
+        ("released under MIT", "mit"),
+        (bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR", "bsd-2-clause"),
+        (bsd + "3. Neither the name of the author may be used to endorse or promote products derived from this software", "bsd-3-clause"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", "isc"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("published by MIT, see Apache and the zlib page, version 2.0", ""),
+        ("er kam mit dem Bus, mit 0 Cent", ""),
+    ]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents([(i, text) for i, (text, _) in enumerate(forms)])).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(forms)] == forms
+    # Every short form and sentence without alternatives is found as it stands.
+    plain = [(label, form) for label, form in licenses.SHORT_FORMS] + [(label, s) for label, _, s in licenses.SENTENCES if not set(s) & set("(?{")]
+    plain += [(label, f"license {word}") for label, word in licenses.WORDS]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents([(i, text) for i, (_, text) in enumerate(plain)])).collect()}
+    assert [(got[i], text) for i, (_, text) in enumerate(plain)] == plain
+
+
 def test_mixing_meets_weights_and_limits(documents, words):
     rows = [(i, " ".join(words(i, 20)), "big") for i in range(900)] + [(1000 + i, " ".join(words(i, 20)), "small") for i in range(100)]
     rows += [(5000, "", "big"), (5001, None, None)]
