@@ -8,6 +8,10 @@ many agree on these as well, as in a large group of copies, they are dealt by
 id, so a bin stays bounded.  A few members of the region join all its bins and
 hold the group together.  Documents of a region are compared on their whole shingle sets, and each region reports its
 confirmed links as a star, never as all pairs.
+
+Bins can part two documents that only each other link.  So the members of large
+regions that are still in different groups are joined once more, on the rarest
+shingles of each set: two sets that are similar enough must share one of them.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ TREES, DEPTH = 12, 3
 DEEPER = 2
 #: Members and shingles compared in one task; members of a large region that join all its bins.
 BIN_DOCS, BIN_SHINGLES, SHARED_DOCS = 1500, 2_000_000, 64
+#: Documents whose shingles are counted to tell rare ones from common ones, and bits of a shingle that are counted.
+COUNTED_DOCS, COUNTED_BITS = 4000, 20
 
 _random = np.random.default_rng(20240229)
 _N = TREES * (DEPTH + DEEPER)
@@ -158,15 +164,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
         .where("members > 1")
     )
     bins = F.ceil(F.greatest(F.col("members") / BIN_DOCS, F.col("shingles") / BIN_SHINGLES)).cast("int")
+    sizes = cut_lineage(sizes.withColumn("bins", bins))
     by_id = F.xxhash64("id", "region")
     shared = F.pmod(by_id, F.col("members")) < SHARED_DOCS
     dealt = F.when(F.array_contains("common", F.col("deeper")), F.xxhash64(by_id)).otherwise(F.col("deeper"))
-    places = places.join(sizes, "region").withColumn("bins", bins).select(
+    places = places.join(sizes, "region").select(
         "id",
         "print",
+        "bins",
         F.struct("region", F.when((F.col("bins") > 1) & shared, -F.col("bins")).otherwise(F.pmod(dealt, F.col("bins"))).cast("int").alias("bin")).alias("place"),
     )
-    places = places.groupBy("id", "print").agg(F.collect_list("place").alias("places"))
+    places = places.groupBy("id", "print").agg(F.collect_list("place").alias("places"), F.max("bins").alias("bins"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -209,7 +217,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
         .sortWithinPartitions("region", "bin", "id")
         .mapInArrow(link, "a long, b long")
     )
-    joined = link_components(links).withColumnRenamed("node", "id")
+    joined = link_components(links)
+    if not sizes.where("bins > 1").isEmpty():
+        parted = places.where("bins > 1").select("id", "print").join(joined.withColumnRenamed("node", "id"), "id", "left")
+        rest = _links_between(texts, cut_lineage(parted.withColumn("component", F.coalesce("component", "id"))), words, percent)
+        joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
+    joined = joined.withColumnRenamed("node", "id")
     classes = classes.select("print", "id").join(joined, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
     return sketches.join(classes, "print", "left").select(
         F.col("id").alias(id_column),
@@ -219,6 +232,83 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
     )
 
 
+def _links_between(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links ``(a, b)`` between ``members`` ``(id, print, component)`` of different components.
+
+    The shingles of every set are put in one order, the rarest first.  Two sets
+    can only overlap by ``percent`` if they share one of the first that each
+    would have to lose to fall below it.  Any order gives all links; counts of
+    a bounded sample keep common shingles out of these beginnings.
+    """
+    source = texts.where("text is not null").join(members, "id").select("id", "text", "print", "component")
+
+    def read(texts: list[str], prints: list[bytes]) -> Iterator[np.ndarray | None]:
+        """Shingle sets; none for another text under the same id."""
+        for text, digest in zip(texts, prints):
+            shingles = shingle_set(text.encode(), words)
+            yield shingles if xxhash.xxh3_128_digest(shingles.tobytes()) == digest else None
+
+    def slots(shingles: np.ndarray) -> np.ndarray:
+        return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in slices(batches, "text"):
+            for shingles in read(batch.column("text").to_pylist(), batch.column("print").to_pylist()):
+                if shingles is not None:
+                    np.add.at(seen, slots(shingles), 1)
+        at = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(at), pa.array(seen[at])], ["slot", "n"])
+
+    every = -(-members.count() // COUNTED_DOCS) or 1
+    counted = source.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text", "print").mapInArrow(count, "slot long, n long")
+    counted = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(1 << COUNTED_BITS, np.int32)
+    seen[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(seen)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            rows = [np.empty((0, 5), np.int64)]
+            for i, component, shingles in zip(batch.column("id").to_pylist(), batch.column("component").to_pylist(), read(batch.column("text").to_pylist(), batch.column("print").to_pylist())):
+                if shingles is not None:
+                    n = len(shingles)
+                    first = np.lexsort((shingles, shared.value[slots(shingles)]))[: n - -(-percent * n // 100) + 1]
+                    k = len(first)
+                    rows.append(np.column_stack([np.full(k, i), np.full(k, component), np.full(k, n), shingles[first].view(np.int64), np.arange(1, k + 1)]))
+            yield pa.record_batch([pa.array(c) for c in np.concatenate(rows).T.copy()], ["id", "component", "n", "shingle", "place"])
+
+    rare = cut_lineage(source.mapInArrow(rarest, "id long, component long, n long, shingle long, place long"))
+    between = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    rare = rare.join(between, "shingle")
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n", "place"))) for side in "ab")
+    similar = (F.col("a_component") < F.col("b_component")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    # What two sets share is at most what their beginnings share and all that follows the last such place.
+    most = F.col("common") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    pairs = (
+        a.join(b, "shingle")
+        .where(similar)
+        .groupBy("a_id", "b_id", "a_n", "b_n")
+        .agg(F.countDistinct("shingle").alias("common"), F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place"))
+        .where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n")))
+        .select("a_id", "b_id")
+    )
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "a_text"):
+            c = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+            found = []
+            for i, j, x, y in zip(c["a_id"], c["b_id"], read(c["a_text"], c["a_print"]), read(c["b_text"], c["b_print"])):
+                if x is not None and y is not None:
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    if 100 * common >= percent * (len(x) + len(y) - common):
+                        found.append((i, j))
+            yield _links(found)
+
+    a, b = (source.select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "print"))) for side in "ab")
+    return pairs.join(a, "a_id").join(b, "b_id").mapInArrow(confirm, "a long, b long")
+
+
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*pairs) if pairs else ((), ())
     return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])

@@ -103,6 +103,20 @@ def test_large_region_is_split_without_losing_its_component(documents, words, mo
     assert {r.component_id for r in near_duplicates(documents(rows)).collect()} == {0}
 
 
+def test_pairs_in_a_large_region_of_common_boilerplate_are_all_found(documents, words, monkeypatch):
+    boilerplate, rows = words("b", 300), []
+    for i in range(60):
+        own = words(i, 100)
+        rows.append((2 * i, " ".join(boilerplate + own)))
+        own[4:90:10] = [f"changed{i}x{k}" for k in range(9)]
+        rows.append((2 * i + 1, " ".join(boilerplate + own)))
+    monkeypatch.setattr(near_dedup, "BIN_DOCS", 4)
+    monkeypatch.setattr(near_dedup, "SHARED_DOCS", 1)
+    want = brute_force_components(rows, 4, 80)
+    assert len({c for _, _, c, _ in want}) == 60
+    assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == want
+
+
 def test_one_document_of_each_group_stays(documents, words):
     rows = corpus(words)
     kept = {i for i, _, _, k in brute_force_components(rows, 5, 80) if k}
