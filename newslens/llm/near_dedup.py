@@ -1,9 +1,8 @@
-"""Near-duplicate documents by an LSH forest of MinHash signatures.
+"""Near-duplicate documents by bands of MinHash signatures.
 
-Each tree of the forest orders the documents by its own MinHash values, so
-documents that agree on a prefix of a tree's signature stand together in a
-region.  Regions start at depth ``DEPTH``; one that is too large for a task is
-read deeper, into bins of documents that agree on further values.  Where too
+A signature is cut into ``TREES`` bands, and documents that agree on the first
+``DEPTH`` values of a band stand together in a region.  One that is too large
+for a task is read deeper, into bins of documents that agree on further values.  Where too
 many agree on these as well, as in a large group of copies, they are dealt by
 id, so a bin stays bounded.  A few members of the region join all its bins and
 hold the group together.  Documents of a region are compared on their whole shingle sets, and each region reports its
@@ -28,8 +27,8 @@ from newslens.llm.tokens import mixed, runs_of_equal, sequence_hashes, slices, w
 from newslens.operators.components import link_components
 from newslens.session import cut_lineage, ship_library
 
-#: Trees, and MinHash values that a region's members share.  Two documents of
-#: similarity 0.8 miss each other in every tree once in 5,000 pairs.
+#: Bands, and MinHash values that a region's members share.  Two documents of
+#: similarity 0.8 miss each other in every band once in 5,000 pairs.
 TREES, DEPTH = 12, 3
 #: MinHash values that deal the members of a large region to bins.
 DEEPER = 2
