@@ -210,12 +210,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             if len(terms) < MAX_TERMS and not any(word.startswith(t.rstrip("$")) or t.startswith(word) for t in terms):
                 terms.append(r["term"])
                 weights.append(r["odds"])
-        chosen = set(terms)
-        # A word that is as common as its chosen beginning is known whole, and then also with an error.
-        common = {r["term"]: (r["toxic"], r["clean"]) for r in rows}
+        # Whole words that the chosen terms stand for are also known with an error, however common their beginnings are.
+        bare = [t.rstrip("$") for t in terms]
         for r in rows:
             word = r["term"][:-1]
-            if r["term"][-1] == "$" and len(word) >= FUZZY_LETTERS and any(common[t] == common[r["term"]] for t in (word[:n] for n in STEM_LETTERS) if t in chosen):
+            if r["term"][-1] == "$" and len(word) >= FUZZY_LETTERS and any(word.startswith(t) or t.startswith(word) for t in bare):
                 terms.append(word + "~")
                 weights.append(r["odds"])
 
