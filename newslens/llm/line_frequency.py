@@ -73,49 +73,52 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(ascii_lower(line), "[0-9]+", "0"), "[\\x09-\\x0D ]+", " "))
 
 
-def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """One row per document with its counts, ``base_failed``, ``n_common_words`` and ``kept``.
-
-    ``base_failed`` marks texts that are short or repeat themselves.  Lines
-    that stand in more documents of a host than the limits allow are removed,
-    and a document of which too little is left is rejected: ``kept`` is false
-    for it as for every ``base_failed`` text.  ``n_common_words`` counts the
-    words in removed lines.  Null texts count as empty, documents without a
-    host form a host of their own, and rows that repeat an id and text count
-    as separate documents of the host but are judged alike.
+def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", to: str = "text") -> DataFrame:
+    """``docs``, in all columns, with each text rebuilt without the lines that its host repeats, in column ``to``.
+
+    A line goes if it stands in more documents of the host than the limits
+    allow.  All other lines, blank ones too, stay as they are.  Documents
+    without a host form a host of their own, rows that repeat an id and text
+    count as separate documents of the host, and a null text stays null.
     """
-    base = docs.select(
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("print"),
-        F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
-        F.col(text_column).alias("text"),
-    )
-    counts = base.select("id", "print", "host", *text_rules(F.col("text"))).select("id", "print", "host", "counted.*", "word_chars", "n_symbols", "n_dup_lines")
-    line = lambda x: F.struct(F.xxhash64(normal_line(x)).alias("line"), F.size(space_words(x)).alias("words"))
-    by_line = lambda a: F.transform(F.array_distinct(F.transform(a, lambda e: e["line"])), lambda h: F.struct(h.alias("line"), F.aggregate(F.filter(a, lambda e: e["line"] == h), F.lit(0), lambda n, e: n + e["words"]).alias("words")))
-    grouped = let(F.transform(_real_lines(F.col("text")), line), lambda a: F.when(F.size(F.array_distinct(F.transform(a, lambda e: e["line"]))) == F.size(a), a).otherwise(by_line(a)))
-    lines = cut_lineage(base.select("id", "print", "host", F.explode(grouped).alias("e")).select("id", "print", "host", "e.*"))
+    hashed = lambda line: F.xxhash64(normal_line(line))
+    marked = docs.withColumns({"_print": F.xxhash64(text_column), "_host": F.coalesce(F.col(host_column).cast("string"), F.lit(""))})
+    base = marked.select(F.col(id_column).alias("id"), F.col("_print").alias("print"), F.col("_host").alias("host"), F.col(text_column).alias("text"))
+    lines = cut_lineage(base.select("id", "print", "host", F.explode(F.array_distinct(F.transform(_real_lines(F.col("text")), hashed))).alias("line")))
     hosts = base.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCS), F.count(F.lit(1)) * MAX_LINE_SHARE).alias("limit"))
     common = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > MAX_LINE_DOCS)
     common = common.join(hosts, "host").where("docs > limit").select("host", "line")
-    removed = (
-        lines.join(common, ["host", "line"])
-        .groupBy("id", "print", "host", "line")
-        .agg(F.max("words").alias("words"))
-        .groupBy(F.col("id").alias("_id"), F.col("print").alias("_print"), F.col("host").alias("_host"))
-        .agg(F.sum("words").alias("n_common_words"))
-    )
-    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")) & (F.col("host") == F.col("_host"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    gone = F.coalesce("n_common_words", F.lit(0))
-    return counts.join(removed, same, "left").select(
+    gone = lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("_gone_id"), F.col("print").alias("_gone_print"), F.col("host").alias("_gone_host")).agg(F.collect_set("line").alias("_gone"))
+    same = F.col(id_column).eqNullSafe(F.col("_gone_id")) & (F.col("_print") == F.col("_gone_print")) & (F.col("_host") == F.col("_gone_host"))
+    left = F.filter(F.split(text_column, "\n"), lambda line: ~(line.rlike(NOT_SPACE) & F.array_contains("_gone", hashed(line))))
+    text = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
+    return marked.join(gone, same, "left").withColumn(to, text).drop("_print", "_host", "_gone_id", "_gone_print", "_gone_host", "_gone")
+
+
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
+    """One row per document with its counts, ``base_failed``, ``kept``, ``n_common_words`` and ``cleaned_text``.
+
+    ``base_failed`` marks texts that are short or repeat themselves.
+    ``cleaned_text`` is the text that :func:`remove_common_lines` leaves and
+    ``n_common_words`` counts the words that it took away.  A document of which
+    too little is left is rejected: ``kept`` is false for it as for every
+    ``base_failed`` text.  Null texts count as empty, and rows that repeat an
+    id and text are judged alike.
+    """
+    base = docs.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
+    counted = remove_common_lines(base.select("*", *text_rules(F.col("text"))), "id", "text", "host", "cleaned_text")
+    n_words = F.col("counted.n_words")
+    n_left = F.when(F.col("cleaned_text").eqNullSafe(F.col("text")), n_words).otherwise(F.size(space_words(F.col("cleaned_text"))))
+    failed = (n_words < MIN_WORDS) | (100 * F.col("counted.n_repeat_words") > MAX_REPEATED * n_words)
+    return counted.withColumn("n_left", n_left).select(
         F.col("id").alias(id_column),
-        "n_words",
+        "counted.n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
-        "n_repeat_words",
+        "counted.n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (F.col("n_words") - gone >= MIN_LEFT * F.col("n_words"))).alias("kept"),
-        gone.alias("n_common_words"),
+        (~failed & (F.col("n_left") >= MIN_LEFT * n_words)).alias("kept"),
+        (n_words - F.col("n_left")).alias("n_common_words"),
+        "cleaned_text",
     )

@@ -45,6 +45,18 @@ def test_documents_made_of_common_lines_are_rejected(documents, words):
     assert all(kept[100 + i, 25] for i in range(5)) and kept[200, 0]
 
 
+def test_common_lines_are_removed_from_texts(documents, words):
+    own = {i: " ".join(words("abcdef"[i % 6] + "ghijk"[i // 6], 30)) for i in range(30)}
+    rows = [(i, f"Read  more at {i}\n{own[i]}\n\n  end {'' if i else 'x'}\nREAD more at 7", "a") for i in own] + [(50, "read more at 1", "b"), (51, None, "a")]
+    docs = documents(rows).withColumn("part", F.lit(1))
+    found = line_frequency.remove_common_lines(docs)
+    assert no_python(found) and found.columns == docs.columns
+    want = {i: f"{own[i]}\n" + ("" if i else "\n  end x") for i in own} | {50: "read more at 1", 51: None}
+    assert {r.doc_id: r.text for r in found.collect()} == want
+    scored = {r.doc_id: (r.cleaned_text, r.n_common_words) for r in line_frequency.score_documents(docs).collect()}
+    assert scored == {i: (t, 0 if i >= 50 else 9 if i else 8) for i, t in want.items()}
+
+
 def test_phrases_and_rules_find_licences(documents):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0. MIT license mit License"),
