@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import chat_format, licenses, line_frequency, mixing, near_dedup, page_text, piece_sampling, substring_dedup, toxicity, vector_search
+from newslens.llm import chat_format, licenses, line_frequency, mixing, near_dedup, page_text, piece_sampling, substring_dedup, toxicity, vector_search, word_runs
 from newslens.llm.expressions import SPACE
 from newslens.sources.tables import table_path
 
@@ -94,3 +94,20 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 def extract_page_text(spark: SparkSession, base: str) -> DataFrame:
     """Main text of each web page."""
     return page_text.extract_text(_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def digest_word_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: how many, the longest one, and digests of all and of the text without them."""
+    found = word_runs.collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
