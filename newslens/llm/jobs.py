@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import chat_format, licenses, line_frequency, mixing, near_dedup, page_text, piece_sampling, substring_dedup, toxicity, vector_groups, vector_search, word_runs
+from newslens.llm import chat_format, lexical_search, licenses, line_frequency, mixing, near_dedup, page_text, piece_sampling, substring_dedup, toxicity, vector_groups, vector_search, word_runs
 from newslens.llm.expressions import SPACE
 from newslens.sources.tables import table_path
 
@@ -81,6 +81,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vector_search.top_products(_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def rank_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
 def group_similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Group of near-duplicate vectors of each vector."""
     return vector_groups.group_vectors(_table(spark, base, "embeddings"))
