@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import word_tokens
 from newslens.operators.articles import office_of
+from newslens.operators.sentiment import iso_week_monday
+from newslens.operators.temporal import clock_hour
 
 
 def distinct_comments_per_article(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -61,3 +63,19 @@ def heavy_hitter_words(articles: DataFrame, share: float = 0.005, slack: float =
     )
     total = counts.agg(F.sum("n_est")).scalar()
     return counts.where(F.col("n_est") >= (share - slack) * total)
+
+
+def summarise_hours(fetches: DataFrame, log2_size: int = 14) -> DataFrame:
+    """``(hour, n_fetches, urls)``: fetches per clock hour, and a mergeable sketch of their distinct urls.
+
+    A sketch of ``2 ** log2_size`` registers is off by 0.8 percent on average.
+    """
+    return fetches.groupBy(clock_hour("fetched_at").alias("hour")).agg(F.count(F.lit(1)).alias("n_fetches"), F.hll_sketch_agg("url", log2_size).alias("urls"))
+
+
+def roll_up_hours(hours: DataFrame) -> DataFrame:
+    """Fetches and distinct urls per hour, day and ISO week, all from hourly summaries."""
+    periods = {"hour": F.col("hour"), "day": F.to_date("hour").cast("timestamp_ntz"), "week": iso_week_monday(F.col("hour")).cast("timestamp_ntz")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in periods.items()]))
+    merged = hours.select(each.alias("p"), "n_fetches", "urls").groupBy("p").agg(F.sum("n_fetches").alias("n_fetches"), F.hll_union_agg("urls").alias("urls"))
+    return merged.select("p.period", "p.period_start", "n_fetches", F.hll_sketch_estimate("urls").alias("n_articles"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.config import HOT_MIN_COMMENTS, OFFICE_DIVISOR
@@ -56,6 +56,26 @@ def latest_crawl(articles: DataFrame) -> DataFrame:
     )
 
 
+def history(articles: DataFrame) -> DataFrame:
+    """Every version of each article's title, badge count and number of comments, with the time it was valid.
+
+    Crawls of the same time are reduced to one first: the greatest badge count,
+    then the most comments, then the smallest title, nulls last.  So an
+    article has one row for each time it was crawled when its versions are
+    told apart, however often its rows repeat.
+    """
+    size = F.when(F.col("comments").isNotNull(), F.size("comments"))
+    best = F.min(F.struct(F.col("total_comments").isNull(), -F.col("total_comments"), F.col("n").isNull(), -F.col("n"), F.col("title").isNull(), "title", F.struct("title", "total_comments", F.col("n").alias("n_comments")).alias("state")))
+    crawls = articles.withColumn("n", size).groupBy("article_id", "crawled_at").agg(best.alias("b")).select("article_id", "crawled_at", "b.state")
+    by_time = Window.partitionBy("article_id").orderBy("crawled_at")
+    changed = F.row_number().over(by_time) == 1
+    changed = changed | ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
+    marked = crawls.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(by_time).cast("int"))
+    versions = marked.groupBy("article_id", "version").agg(F.first("state").alias("state"), F.min("crawled_at").alias("valid_from"), F.count(F.lit(1)).alias("n_crawls"))
+    next_from = F.lead("valid_from").over(Window.partitionBy("article_id").orderBy("version"))
+    return versions.select("article_id", "version", "state.*", "valid_from", next_from.alias("valid_to"), "n_crawls")
+
+
 def comment_coverage(latest: DataFrame, min_comments: int = HOT_MIN_COMMENTS) -> DataFrame:
     """Badge count against comments collected, per article."""
     collected = n_comments(F.col("comments"))

@@ -152,6 +152,26 @@ def keyword_weekly(labelled: DataFrame) -> DataFrame:
     return counts.withColumn("negative_share", F.col("n_negative") / F.col("n_valid"))
 
 
+def subtotals(labelled: DataFrame, articles: DataFrame) -> DataFrame:
+    """Valid and negative labels by press office, week and keyword, with all subtotals; null means all.
+
+    A comment counts for every office that has an article of exactly its title,
+    and once where offices are merged.  Labels are counted per title, week and
+    keyword first, so one aggregation over few rows gives every level.
+    """
+    rows = with_clean_labels(labelled).where("valid and title is not null")
+    counts = rows.groupBy("title", iso_week_monday(F.col("labelled_at")).alias("week"), "keyword").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label_clean") == LABEL_NEGATIVE).alias("negative")
+    )
+    offices = articles.where("title is not null").select("title", office_of("article_id").alias("office"))
+    first = offices.groupBy("title").agg(F.min("office").alias("first"))
+    # The smallest office stands for the title where offices are merged.
+    each = counts.join(offices.distinct(), "title").join(first, "title").withColumn("once", (F.col("office") == F.col("first")).cast("long"))
+    level = lambda c: F.when(F.grouping("office") == 1, F.sum(F.col(c) * F.col("once"))).otherwise(F.sum(c))
+    sums = each.cube("office", "week", "keyword").agg(level("n").alias("n_valid"), level("negative").alias("n_negative")).where("n_valid > 0")
+    return sums.withColumn("negative_share", F.col("n_negative") / F.col("n_valid"))
+
+
 def label_corpus(validated: DataFrame, extra_keys=()) -> DataFrame:
     """One text per label (and ``extra_keys``) joining its comments by label_id order.
 

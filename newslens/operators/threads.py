@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from newslens import config
 from newslens.operators.joins import semi_join_keys
-from newslens.sources.pages import fetched_threads, thread_page_comments
+from newslens.operators.temporal import asof_join, interval_join
+from newslens.session import cut_lineage
+from newslens.sources.pages import collected_comments, fetched_threads, thread_page_comments
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -91,3 +93,40 @@ def nest_comments(pages: DataFrame, notice: str = config.MODERATION_NOTICE) -> D
         F.size("comments").cast("int").alias("n_comments"),
         "comments",
     )
+
+
+def fetch_coverage(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per thread fetch: the comment count that the last listing before it showed, and the share that it collected."""
+    fetches = pages.select("page_id", "url", "fetched_at", collected_comments().alias("n_comments"))
+    shown = cards.where("comment_count is not null").select("url", "fetched_at", "page_id", (-F.col("card_pos")).alias("place"), "comment_count")
+    found = asof_join(fetches, shown, "url", "fetched_at", "card", ties=("page_id", "place"))
+    count = F.col("card.comment_count")
+    return found.select(
+        "page_id", "url", "fetched_at", F.col("card.fetched_at").alias("listed_at"), count.alias("comment_count"), "n_comments", F.when(count != 0, F.col("n_comments") / count).alias("coverage")
+    )
+
+
+def hot_since(cards: DataFrame, min_comments: int = config.HOT_MIN_COMMENTS) -> DataFrame:
+    """``(url, alert_at)``: when a listing first showed each article with ``min_comments`` comments."""
+    return cards.where(F.col("comment_count") >= min_comments).groupBy("url").agg(F.min("fetched_at").alias("alert_at"))
+
+
+def first_hours(pages: DataFrame, alerts: DataFrame, hours: int = 6) -> DataFrame:
+    """Per hot article: fetches, comments and new comments from its alert to ``hours`` later.
+
+    Fetches are matched with the alerts on their keys alone.  Only the pages of
+    those hours and earlier ones are read, to tell which texts are new.
+    """
+    ok = fetched_threads(pages)
+    keys = ok.select("page_id", "url", "fetched_at")
+    inside = interval_join(keys, alerts, "url", "fetched_at", "alert_at", 3600 * hours).select("page_id", "url", F.lit(True).alias("inside"))
+    before = keys.join(alerts, "url").where("fetched_at < alert_at").select("page_id", "url", F.lit(False).alias("inside"))
+    needed = cut_lineage(inside.unionByName(before))
+    comments = thread_page_comments(semi_join_keys(ok, needed, "page_id")).select("page_id", F.explode("comments").alias("c"))
+    texts = comments.join(needed, "page_id").groupBy("url", "c.comment").agg(
+        F.bool_or("inside").alias("inside"), F.bool_or(~F.col("inside")).alias("before"), F.max(F.when(F.col("inside"), F.col("c.likes"))).alias("likes")
+    )
+    reaction = texts.where("inside").groupBy("url").agg(F.count(F.lit(1)).alias("n_comments"), F.count_if(~F.col("before")).alias("n_new"), F.max("likes").alias("likes_max"))
+    fetched = needed.where("inside").groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return alerts.join(fetched, "url", "left").join(reaction, "url", "left").select("url", "alert_at", *map(number, ("n_fetches", "n_comments", "n_new")), "likes_max")

@@ -9,7 +9,7 @@ one row per task in the exchange, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.config import HOT_MIN_COMMENTS
@@ -72,3 +72,21 @@ def repaired_titles(df: DataFrame) -> DataFrame:
     titles = df.select("title").where(F.col("title").isNotNull()).distinct()
     repaired = repair_mojibake(F.col("title"))
     return titles.select("title", repaired.alias("repaired"), (repaired != F.col("title")).alias("changed"))
+
+
+def word_bursts(cards: DataFrame, days: int = 28, min_articles: int = 3, factor: int = 3) -> DataFrame:
+    """``(day, word, n_articles, past_mean)``: days on which a word is in far more listed articles than before.
+
+    An article counts once a day for each of its words.  ``past_mean`` averages
+    the ``days`` days before, those without the word as 0; it takes ``factor``
+    times as many to make a burst.  The first ``days`` days give none.  The frame
+    runs over daily counts, of which a word has one row for each day.
+    """
+    seen = cards.select(F.to_date("fetched_at").alias("day"), "url", F.explode(F.array_distinct(word_tokens("title"))).alias("word"))
+    daily = seen.groupBy("day", "word").agg(F.count_distinct("url").alias("n_articles"))
+    first = cards.agg(F.min(F.to_date("fetched_at"))).scalar()
+    number = F.unix_date("day")
+    before = Window.partitionBy("word").orderBy(number).rangeBetween(-days, -1)
+    past = F.coalesce(F.sum("n_articles").over(before), F.lit(0))
+    rows = daily.withColumn("past", past).where((F.datediff("day", first) >= days) & (F.col("n_articles") >= min_articles) & (days * F.col("n_articles") >= factor * F.col("past")))
+    return rows.select("day", "word", "n_articles", (F.col("past") / days).alias("past_mean"))

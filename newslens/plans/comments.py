@@ -55,6 +55,11 @@ def union_article_exports(spark: SparkSession, base: str) -> DataFrame:
     return comments.union_exports(_typed_flat(spark, base), nested)
 
 
+def article_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each article over all crawls of both exports."""
+    return articles.history(union_article_exports(spark, base))
+
+
 def reconcile_article_exports(spark: SparkSession, base: str) -> DataFrame:
     """Per article: what the flat and the nested export share and what only one of them has."""
     return comments.reconcile_exports(union_article_exports(spark, base))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens import config
-from newslens.operators import threads, words
+from newslens.operators import approx, threads, words
 from newslens.operators.keywords import reaction_report
 from newslens.operators.ranking import gapless_index
 from newslens.session import cut_lineage, new_output_dir
@@ -113,6 +113,33 @@ def thread_refetch_queue(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def thread_fetch_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """For each thread fetch, the comment count listed at that time and how much of it the fetch collected."""
+    return threads.fetch_coverage(read_table(spark, base, "thread_pages"), extract_listing_cards(spark, base))
+
+
+def hot_article_first_hours(spark: SparkSession, base: str, hours: int = 6) -> DataFrame:
+    """How readers react in the first hours after an article becomes hot."""
+    alerts = cut_lineage(threads.hot_since(extract_listing_cards(spark, base)))
+    return threads.first_hours(read_table(spark, base, "thread_pages"), alerts, hours)
+
+
+def headline_word_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a headline word is in far more listed articles than over the four weeks before."""
+    return words.word_bursts(extract_listing_cards(spark, base))
+
+
+def approx_fetched_articles_by_period(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Approximate distinct articles fetched per hour, day and week.
+
+    Writes the hourly summaries to ``{out}/hourly``; days and weeks are merged
+    from these without reading a page again.
+    """
+    out = out or new_output_dir(spark, "approx_fetched_articles_by_period")
+    approx.summarise_hours(read_table(spark, base, "thread_pages", spread_out=False)).write.mode("overwrite").parquet(f"{out}/hourly")
+    return approx.roll_up_hours(spark.read.parquet(f"{out}/hourly"))
+
+
 def reader_reaction_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """From stored pages to the readers' reaction to the top headline words; writes it as CSV with a header."""
     out = out or new_output_dir(spark, "reader_reaction_report")

@@ -42,6 +42,11 @@ def office_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.office_shares(_labelled(spark, base), read_table(spark, base, "article_rows"))
 
 
+def sentiment_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Negative share by press office, week and keyword, with every subtotal and the grand total."""
+    return sentiment.subtotals(_labelled(spark, base), read_table(spark, base, "article_rows"))
+
+
 def sentiment_label_corpus(spark: SparkSession, base: str) -> DataFrame:
     """One text per sentiment label joining all its comments."""
     return sentiment.label_corpus(validate_sentiment_labels(spark, base))
@@ -196,3 +201,11 @@ FROM (SELECT v.title, v.comment_text, arg_max(v.label_clean, (l.labelled_at, l.l
 JOIN (SELECT DISTINCT title, article_id // 10000000000 AS office FROM article_rows) USING (title)
 GROUP BY office
 """
+
+SENTIMENT_SUBTOTALS_SQL = f"""
+SELECT office, week, keyword, count(DISTINCT label_id) AS n_valid, count(DISTINCT label_id) FILTER (label_clean = '0') AS n_negative,
+       count(DISTINCT label_id) FILTER (label_clean = '0') / count(DISTINCT label_id) AS negative_share
+FROM (SELECT v.label_id, v.label_clean, v.title, v.keyword, CAST(date_trunc('week', l.labelled_at) AS DATE) AS week
+      FROM {_VALID} v JOIN labelled_comments l USING (label_id))
+JOIN (SELECT DISTINCT title, article_id // 10000000000 AS office FROM article_rows) USING (title)
+GROUP BY CUBE (office, week, keyword) HAVING count(*) > 0"""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.literals import parse_comments
-from newslens.operators import tokens
+from newslens.operators import nouns, tokens
 from newslens.operators.comments import explode_comments, flatten_comments
 from newslens.operators.keywords import counted_keywords
 from newslens.plans.keywords import chosen_list
+from newslens.session import cut_lineage
 from newslens.sources.tables import read_table
 
 
@@ -28,6 +29,19 @@ def title_keyword_counts(spark: SparkSession, base: str) -> DataFrame:
     return tokens.token_counts(_tokenized(spark, base).select("title_tokens"))
 
 
+def learned_title_nouns(spark: SparkSession, base: str) -> DataFrame:
+    """Headline nouns and how often they occur with any particle, learnt from the headlines."""
+    words = cut_lineage(nouns.title_words(read_table(spark, base, "article_rows")))
+    return nouns.count_nouns(nouns.learn_nouns(words), read_table(spark, base, "stopwords"))
+
+
+def title_nouns(spark: SparkSession, base: str) -> DataFrame:
+    """Each article row with the learnt nouns of its title in place of its words."""
+    words = cut_lineage(nouns.title_words(read_table(spark, base, "article_rows")))
+    rows = nouns.replace_by_nouns(_tokenized(spark, base), "title_tokens", nouns.learn_nouns(words), read_table(spark, base, "stopwords"))
+    return rows.select("article_id", "crawled_at", "title", F.col("title_tokens").alias("title_nouns"))
+
+
 def top_title_keywords(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
     """The ``k`` most frequent title tokens."""
     return tokens.top_keywords(title_keyword_counts(spark, base), k)
@@ -100,3 +114,17 @@ FROM ({TOP_TITLE_KEYWORDS_SQL}) WHERE n > 10"""
 ARTICLES_WITH_KEYWORDS_SQL = f"""
 SELECT article_id, title, date_text, total_comments, comments, crawled_at, title_tokens FROM {_TOKENS}
 WHERE list_has_any(title_tokens, (SELECT coalesce(list(keyword), []) FROM ({FREQUENT_TITLE_KEYWORDS_SQL})))"""
+
+
+LEARNED_TITLE_NOUNS_SQL = r"""
+WITH w AS (SELECT word, count(*) AS n
+           FROM (SELECT unnest(string_split(regexp_replace(lower(title), '[^a-z|가-힣]', ' ', 'g'), ' ')) AS word FROM article_rows)
+           WHERE word <> '' GROUP BY word),
+b AS (SELECT *, substr(word, 1, k) AS p, substr(word, k + 1, 1) AS following FROM (SELECT *, unnest(range(1, length(word) + 1)) AS k FROM w)),
+s AS (SELECT p, sum(n) AS f, CASE WHEN count(*) = 1 THEN 0 ELSE ln(sum(n)) - sum(n * ln(n)) / sum(n) END AS entropy
+      FROM (SELECT p, following, sum(n) AS n FROM b GROUP BY ALL) GROUP BY p),
+c AS (SELECT s.*, (s.f / a.f) ^ (1 / (length(s.p) - 1)) AS cohesion FROM s JOIN s a ON a.p = substr(s.p, 1, 1) WHERE length(s.p) > 1),
+x AS (SELECT word, n, k, p, cohesion, entropy, max(cohesion * entropy) OVER (PARTITION BY word) AS best FROM b JOIN c USING (p)),
+chosen AS (SELECT * FROM x WHERE cohesion * entropy >= best - 1e-9 QUALIFY row_number() OVER (PARTITION BY word ORDER BY k DESC) = 1)
+SELECT p AS noun, CAST(sum(n) AS BIGINT) AS n, count(*) AS n_forms, any_value(cohesion) AS cohesion, any_value(entropy) AS entropy
+FROM chosen WHERE p NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL) GROUP BY p"""

@@ -70,6 +70,12 @@ def fetched_threads(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
+def collected_comments(notice: str = config.MODERATION_NOTICE) -> Column:
+    """Number of unmoderated comments on a fetched page; null for a failed fetch."""
+    fetched = (F.col("status") == 200) & F.col("html").isNotNull()
+    return F.when(fetched, F.size(F.filter(thread_comments(F.when(fetched, F.col("html"))), lambda x: ~x["text"].contains(notice))))
+
+
 def thread_page_comments(pages: DataFrame, notice: str = config.MODERATION_NOTICE) -> DataFrame:
     """One row per successful thread fetch with its comments.
 

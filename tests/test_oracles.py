@@ -18,6 +18,7 @@ CASES = [
     (titles.title_keyword_counts, titles.TITLE_KEYWORD_COUNTS_SQL),
     (titles.top_title_keywords, titles.TOP_TITLE_KEYWORDS_SQL),
     (titles.frequent_title_keywords, titles.FREQUENT_TITLE_KEYWORDS_SQL),
+    (titles.learned_title_nouns, titles.LEARNED_TITLE_NOUNS_SQL),
     (titles.articles_with_keywords, titles.ARTICLES_WITH_KEYWORDS_SQL),
     (keywords.read_keyword_files, keywords.READ_KEYWORD_FILES_SQL),
     (keywords.keyword_list_hits, keywords.KEYWORD_LIST_HITS_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (sentiment.model_label_shares, sentiment.MODEL_LABEL_SHARES_SQL),
     (sentiment.keyword_like_shares, sentiment.KEYWORD_LIKE_SHARES_SQL),
     (sentiment.office_sentiment, sentiment.OFFICE_SENTIMENT_SQL),
+    (sentiment.sentiment_subtotals, sentiment.SENTIMENT_SUBTOTALS_SQL),
     (train_sentiment_naive_bayes, sentiment.TRAIN_SENTIMENT_NAIVE_BAYES_SQL),
     (sentiment_model_holdout, sentiment.SENTIMENT_MODEL_HOLDOUT_SQL),
     (comments.ingest_article_docs, comments.INGEST_ARTICLE_DOCS_SQL),
