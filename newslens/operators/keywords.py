@@ -1,25 +1,31 @@
 """Keyword lists and joins of text with keywords.
 
 A keyword "matches" a text when it occurs in it as a case-sensitive
-substring.  Keyword lists are small by nature, so the join broadcasts the
-list and streams the text side without a shuffle
-(``BroadcastNestedLoopJoin``).  The list is counted first; a list above the
-broadcast bound is joined through an exact substring equi-join instead:
-every text contributes its substrings of the lengths that keywords have, and
-those meet the keywords in an ordinary hash join.
+substring.  A handful of keywords is compared with every text where it stands.
+A longer list becomes an Aho-Corasick automaton, which finds all its keywords
+in one pass over a text, however many there are.  A list too large to send to
+every task is joined through an exact substring equi-join instead: every text
+contributes its substrings of the lengths that keywords have, and those meet
+the keywords in an ordinary hash join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import ahocorasick
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.text import keyword_from_line
 from newslens.operators.ranking import gapless_index
-from newslens.session import cut_lineage
+from newslens.session import cut_lineage, ship_library
 
-# Largest keyword list joined by broadcasting it to every task.
-MAX_BROADCAST_KEYWORDS = 50_000
+# Most keywords that are compared with every text one by one.
+MAX_COMPARED_KEYWORDS = 50
+# Most bytes of distinct keywords sent to every task as an automaton, some hundred thousand keywords.
+MAX_AUTOMATON_BYTES = 4 << 20
 
 
 def read_keyword_lists(lines: DataFrame) -> DataFrame:
@@ -58,12 +64,36 @@ def contains_join(
 
     Empty and null keywords match nothing; a text matching one keyword twice
     gives one pair.  ``bounded=True`` says the keyword side is already known
-    to be small (a top-k list), which skips the size check.
+    to be a handful (a top-k list), which skips the size check.
     """
     kw = keywords.where(F.col(keyword_col).isNotNull() & (F.length(keyword_col) > 0))
-    if bounded or kw.count() <= MAX_BROADCAST_KEYWORDS:
+    if bounded:
+        return texts.join(F.broadcast(kw), F.col(text_col).contains(F.col(keyword_col)))
+    kw = cut_lineage(kw)
+    if kw.count() <= MAX_COMPARED_KEYWORDS:
         return texts.join(F.broadcast(kw), F.col(text_col).contains(F.col(keyword_col)))
-    return _contains_by_substrings(texts, text_col, kw, keyword_col)
+    names = kw.select(keyword_col).distinct()
+    if names.agg(F.sum(F.octet_length(keyword_col))).first()[0] > MAX_AUTOMATON_BYTES:
+        return _contains_by_substrings(texts, text_col, kw, keyword_col)
+    found = texts.withColumn("_found", F.explode(keywords_in(F.col(text_col), [r[0] for r in names.collect()])))
+    return found.join(kw, found["_found"] == kw[keyword_col]).drop("_found")
+
+
+def keywords_in(text: Column, keywords: list[str]) -> Column:
+    """Each of the ``keywords`` that ``text`` contains, once; none for null."""
+    ship_library()
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(keywords)
+
+    @F.pandas_udf("array<string>")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for keyword in shared.value:
+            automaton.add_word(keyword, keyword)
+        automaton.make_automaton()
+        for texts in batches:
+            yield pd.Series([list({k for _, k in automaton.iter(t)}) if t and len(automaton) else [] for t in texts])
+
+    return find(text)
 
 
 def _contains_by_substrings(texts: DataFrame, text_col: str, kw: DataFrame, keyword_col: str) -> DataFrame:
@@ -140,6 +170,23 @@ def keyword_trend_daily(cards: DataFrame, keywords: DataFrame) -> DataFrame:
     )
 
 
+def keyword_echo(articles: DataFrame, comments: DataFrame) -> DataFrame:
+    """``(keyword, n_articles, n_own, n_elsewhere)``: how many comments mention each headline keyword.
+
+    ``articles`` has the ``title_tokens`` of every article row and ``comments``
+    the cleaned ``text`` of every comment.  Mentions are summed per keyword and
+    article before they meet the articles that have the keyword.
+    """
+    having = cut_lineage(articles.select("article_id", F.explode("title_tokens").alias("keyword")).distinct())
+    counts = having.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_articles"))
+    mentions = contains_join(comments, "text", having.select("keyword").distinct()).groupBy("keyword", "article_id").agg(F.count(F.lit(1)).alias("n"))
+    own = F.col("own").isNotNull()
+    sums = mentions.join(having.withColumn("own", F.lit(True)), ["keyword", "article_id"], "left").groupBy("keyword").agg(
+        F.sum(F.when(own, F.col("n"))).alias("n_own"), F.sum(F.when(~own, F.col("n"))).alias("n_elsewhere")
+    )
+    return counts.join(sums, "keyword", "left").fillna(0, ["n_own", "n_elsewhere"]).select("keyword", "n_articles", "n_own", "n_elsewhere")
+
+
 def reaction_report(articles: DataFrame, top_words: DataFrame) -> DataFrame:
     """Per top word: articles whose title holds it, their comments and likes, and the most-liked comment.
 

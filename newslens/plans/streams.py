@@ -70,6 +70,13 @@ def stream_thread_sessions(spark: SparkSession, base: str, out: str | None = Non
     return jobs.thread_sessions(read_stream(spark, base, "thread_pages", max_files=max_files), out)
 
 
+def stream_stalled_hot_threads(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Hot articles whose comments were not fetched successfully for 24 hours, and when fetching resumed."""
+    out = out or new_output_dir(spark, "stream_stalled_hot_threads")
+    listings, fetches = (read_stream(spark, base, t, max_files=max_files) for t in ("listing_pages", "thread_pages"))
+    return jobs.stalled_hot_threads(listings, fetches, out)
+
+
 def stream_sentiment_labelling(
     spark: SparkSession,
     base: str,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.literals import parse_comments
+from newslens.functions.text import clean_text
 from newslens.operators import nouns, tokens
 from newslens.operators.comments import explode_comments, flatten_comments
-from newslens.operators.keywords import counted_keywords
+from newslens.operators.keywords import counted_keywords, keyword_echo
 from newslens.plans.keywords import chosen_list
 from newslens.session import cut_lineage
 from newslens.sources.tables import read_table
@@ -83,6 +84,12 @@ def _comment_tokens(spark: SparkSession, base: str, articles: DataFrame) -> Data
     return tokenized.select("article_id", "crawled_at", "title_tokens", "comment_pos", "comment_tokens", "likes")
 
 
+def headline_keyword_echo(spark: SparkSession, base: str) -> DataFrame:
+    """How many comments take up each headline keyword, under its own articles and elsewhere."""
+    comments = flatten_comments(read_table(spark, base, "article_rows")).select("article_id", "comment_text").distinct()
+    return keyword_echo(_tokenized(spark, base), comments.select("article_id", clean_text("comment_text").alias("text")))
+
+
 def extract_comment_nouns(spark: SparkSession, base: str, analyzer_factory=tokens.whitespace_analyzer) -> DataFrame:
     """Nouns of every collected comment from a user-supplied analyzer."""
     comments = flatten_comments(read_table(spark, base, "article_rows"))

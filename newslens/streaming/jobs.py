@@ -8,27 +8,31 @@ last run stopped.
 
 Two patterns are used:
 
-* Windowed counts use Structured Streaming's stateful aggregation with a
+* Sliding windows use Structured Streaming's stateful aggregation with a
   watermark as long as the allowed lateness, in update mode; each update
   replaces its window's row in the result table.  State older than the
   watermark is dropped, so state stays bounded.
-* Per-key summaries (latest fetch, first sighting) have no time bound, so
-  instead of keeping unbounded operator state they are merged into the
-  result table with an associative combine (``tables.SnapshotTable``).
+* Per-key summaries (latest fetch, first sighting, counts) have no time bound,
+  so instead of keeping unbounded operator state they are merged into the
+  buckets of a result table that they touch, with an associative combine
+  (``tables.SnapshotTable``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens import config, schemas
-from newslens.functions.html import thread_comments
 from newslens.functions.text import word_tokens
 from newslens.operators.sessions import sessions
+from newslens.operators.temporal import asof_join, clock_hour
 from newslens.operators.threads import latest_fetches, likes_total
-from newslens.sources.pages import extract_listing_cards, thread_page_comments
+from newslens.sources.pages import collected_comments, extract_listing_cards, fetched_threads, thread_page_comments
+from newslens.session import cut_lineage
 from newslens.streaming.tables import SnapshotTable, aggregate, keep_max, run_available
 
 LATEST_THREAD = T.StructType(
@@ -108,48 +112,33 @@ def _replace_by_batch(keys: list[str], values: list[str]):
     return keep_max(keys, ["_batch"], values)
 
 
-def fetch_counts_hourly(fetches: DataFrame, out: str, lateness: str = "4 days") -> DataFrame:
+def fetch_counts_hourly(fetches: DataFrame, out: str) -> DataFrame:
     """Hourly fetches, failures, collected comments and distinct URLs.
 
-    A watermarked tumbling-window aggregation; each update replaces the
-    window's row in the result table.
+    The table has a row for each hour and url, so an hour's urls never meet in
+    one place and a late fetch of any age only adds to its own row.
     """
     spark = fetches.sparkSession
     table = SnapshotTable(spark, f"{out}/table")
-    ok = (F.col("status") == 200) & F.col("html").isNotNull()
-    kept = F.filter(thread_comments("html"), lambda x: ~x["text"].contains(config.MODERATION_NOTICE))
-    rows = fetches.withColumn("event_time", event_time("fetched_at")).withWatermark("event_time", lateness).select(
-        "url", "event_time", ok.alias("ok"), F.when(ok, F.size(kept)).otherwise(0).alias("n")
-    )
-    counts = rows.groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.count(F.when(~F.col("ok"), 1)).alias("n_failed"),
-        F.sum("n").alias("n_comments"),
-        F.collect_set("url").alias("urls"),
-    )
-    values = ["window_end", "n_fetches", "n_failed", "n_comments", "n_urls"]
+    keys, values = ["window_start", "url"], ["n_fetches", "n_failed", "n_comments"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            wall_clock("window.start").alias("window_start"),
-            wall_clock("window.end").alias("window_end"),
-            "n_fetches",
-            "n_failed",
-            F.col("n_comments").cast("bigint").alias("n_comments"),
-            F.size("urls").cast("bigint").alias("n_urls"),
-            F.lit(batch_id).alias("_batch"),
+        if batch_id in table.committed():
+            return
+        rows = batch.select(clock_hour("fetched_at").alias("window_start"), "url", collected_comments().alias("n"))
+        counts = rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_fetches"), F.count_if(F.col("n").isNull()).alias("n_failed"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_comments")
         )
-        table.merge(rows, batch_id, ["window_start"], _replace_by_batch(["window_start"], values))
+        table.merge(counts, batch_id, keys, aggregate(keys, [F.sum(v).alias(v) for v in values]))
 
-    run_available(counts, f"{out}/checkpoint", handle, output_mode="update")
+    run_available(fetches, f"{out}/checkpoint", handle)
     result = table.read()
     if result is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, n_fetches bigint, n_failed bigint, n_comments bigint, n_urls bigint"
         )
-    return result.select(
-        F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"), "n_fetches", "n_failed", "n_comments", "n_urls"
-    )
+    hours = result.groupBy("window_start").agg(*[F.sum(v).alias(v) for v in values], F.count(F.lit(1)).alias("n_urls"))
+    return hours.select("window_start", F.expr("timestampadd(HOUR, 1, window_start)").alias("window_end"), *values, "n_urls")
 
 
 def listing_word_trend(listings: DataFrame, out: str, k: int = 10, lateness: str = "3 days") -> DataFrame:
@@ -322,3 +311,56 @@ def thread_sessions(fetches: DataFrame, out: str, gap_seconds: int = 7200) -> Da
     logged = spark.read.parquet(log).where(F.col("batch") <= done[-1])
     found = sessions(logged.select("url", "fetched_at", "n"), "url", "fetched_at", gap_seconds, "n")
     return found.select("url", "session_start", "session_end", "n_fetches", F.col("_max").cast("int").alias("max_comments"))
+
+
+def _latest_time(pages: DataFrame, out: str) -> dt.datetime | None:
+    """The latest ``fetched_at`` that the stream has brought so far."""
+    table = SnapshotTable(pages.sparkSession, f"{out}/table", 1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("fetched_at").alias("latest")).where("latest is not null").select(F.lit(1).alias("id"), "latest")
+        table.merge(latest, batch_id, ["id"], aggregate(["id"], [F.max("latest").alias("latest")]))
+
+    run_available(pages.select("fetched_at"), f"{out}/checkpoint", handle)
+    found = table.read()
+    return found.first()["latest"] if found is not None else None
+
+
+def stalled_hot_threads(listings: DataFrame, fetches: DataFrame, out: str, hours: int = 24) -> DataFrame:
+    """Waits of more than ``hours`` for a successful fetch of a hot article's comments.
+
+    An article is hot from its alert on.  The alert and every success after it
+    start a wait, which the next success ends; a wait without one counts once
+    its time is up by the latest page of either stream.  Successes are kept by
+    url and time, so a late one corrects the waits around it.  Waits are also
+    logged under ``{out}/alerts`` when they are first seen, once each.
+    """
+    spark = fetches.sparkSession
+    hot = cut_lineage(hot_article_alerts(listings, f"{out}/hot").select("url", "alert_at"))
+    successes = SnapshotTable(spark, f"{out}/successes")
+    keys = ["url", "fetched_at"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        successes.merge(fetched_threads(batch).select(*keys).distinct(), batch_id, keys, lambda rows: rows.distinct())
+
+    run_available(fetches.select("url", "fetched_at", "status", "html"), f"{out}/checkpoint", handle)
+    times = [t for t in (_latest_time(listings, f"{out}/listed"), _latest_time(fetches, f"{out}/fetched")) if t]
+    schema = "url string, silent_since timestamp_ntz, due_at timestamp_ntz, resumed_at timestamp_ntz"
+    if not times:
+        return spark.createDataFrame([], schema)
+    stored = successes.read()
+    stored = spark.createDataFrame([], "url string, fetched_at timestamp_ntz") if stored is None else stored
+    ends = stored.join(hot, "url").where("fetched_at > alert_at").select("url", F.col("fetched_at").alias("resumed_at"))
+    starts = ends.select("url", F.col("resumed_at").alias("silent_since")).unionByName(hot.select("url", F.col("alert_at").alias("silent_since")))
+    # The wait that a success ends began just before it.
+    just_before = F.expr("timestampadd(MICROSECOND, -1, resumed_at)")
+    ended = asof_join(ends.withColumn("silent_since", just_before), starts, "url", "silent_since", "start").select("url", "start.silent_since", "resumed_at")
+    open_ = starts.groupBy("url").agg(F.max("silent_since").alias("silent_since")).withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
+    waits = ended.unionByName(open_).withColumn("due_at", F.expr(f"timestampadd(HOUR, {hours}, silent_since)"))
+    stalled = cut_lineage(waits.where(F.col("due_at") < F.coalesce("resumed_at", F.lit(max(times)))).select("url", "silent_since", "due_at", "resumed_at"))
+    log = SnapshotTable(spark, f"{out}/alerts", 1)
+    done = log.read()
+    fresh = stalled.select("url", "silent_since", "due_at")
+    fresh = fresh if done is None else fresh.join(done, ["url", "silent_since"], "left_anti")
+    log.merge(fresh, len(log.committed()), ["url", "silent_since"], lambda rows: rows)
+    return stalled

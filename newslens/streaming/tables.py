@@ -4,71 +4,105 @@ Each micro-batch is merged into the table by key with an associative,
 order-independent combine (newest fetch wins, earliest sighting wins, sums
 add up), so late rows and any arrival order give the same final table.
 
-Every merge writes a new snapshot ``{path}/v={batch_id}`` and then a commit
-marker ``{path}/_commits/{batch_id}``; readers use the newest committed
-snapshot.  A batch that Structured Streaming replays after a restart finds
-its marker and is skipped, so nothing is counted twice; a batch interrupted
-before its marker simply rewrites its own snapshot.  The source offsets live
-in the query's checkpoint folder, so nothing is skipped either.
-
-A table format with transactional MERGE (Delta Lake, Iceberg) would replace
-the whole-snapshot rewrite on a cluster that has one installed.
+Keys are dealt to buckets by their hash, and a merge rewrites only the buckets
+that the batch touches.  The commit marker ``{path}/_commits/{batch_id}`` names
+the batch that last wrote each bucket; readers follow the newest marker.  A
+batch that Structured Streaming replays after a restart finds its marker and is
+skipped, so nothing is counted twice; a batch interrupted before its marker
+simply rewrites its own files.  The source offsets live in the query's
+checkpoint folder, so nothing is skipped either.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.session import cut_lineage
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+# Buckets of a new table.  More make a merge cheaper where batches touch few keys.
+BUCKETS = 16
 
 
 class SnapshotTable:
     """A keyed table merged batch by batch, readable at its last committed batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+        # Bucket folders written here, and those that the last merge replaced.
+        self.written: set[str] = set()
+        self.replaced: set[str] = set()
+
+    def _fs(self, name: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def committed(self) -> list[int]:
-        fs, jvm = _fs(self.spark, self.path)
-        commits = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
-        if not fs.exists(commits):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits))
+        fs, commits = self._fs("_commits")
+        names = [s.getPath().getName() for s in fs.listStatus(commits)] if fs.exists(commits) else []
+        return sorted(int(n) for n in names if n.isdigit())
 
-    def read(self) -> DataFrame | None:
+    def _state(self) -> dict:
+        """Number of buckets, and the folder of each bucket that has rows."""
         done = self.committed()
         if not done:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={done[-1]:012d}")
+            return {"buckets": self.buckets, "folders": {}}
+        fs, marker = self._fs(f"_commits/{done[-1]}")
+        stream = fs.open(marker)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _rows(self, folders: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in sorted(folders)]) if folders else None
+
+    def read(self) -> DataFrame | None:
+        return self._rows(list(self._state()["folders"].values()))
 
     def merge(self, batch: DataFrame, batch_id: int, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Merge ``batch`` as micro-batch ``batch_id``; False when already merged.
 
-        ``combine`` receives the union of the current table and the batch
-        (same columns) and returns one row per key.
+        ``combine`` receives the union of the touched buckets and the batch
+        (same columns) and returns one row per key.  Buckets that a merge
+        replaces stay for readers until the next one; then those that this run
+        wrote itself are removed.
         """
-        done = self.committed()
-        if batch_id in done:
+        if batch_id in self.committed():
             return False
-        previous = [d for d in done if d < batch_id]
-        current = self.spark.read.parquet(f"{self.path}/v={previous[-1]:012d}") if previous else None
-        rows = batch if current is None else current.unionByName(batch)
-        combine(rows).write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
-        self.commit(batch_id)
+        state = self._state()
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(state["buckets"])).cast("int")
+        batch = cut_lineage(batch)
+        touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
+        current = self._rows([state["folders"][b] for b in touched if b in state["folders"]])
+        if touched:
+            rows = combine(batch if current is None else current.unionByName(batch)).withColumn("_bucket", bucket)
+            rows.repartition(len(touched), "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v={batch_id:012d}")
+        folders = {b: f"v={batch_id:012d}/_bucket={b}" for b in touched}
+        old = {state["folders"][b] for b in touched if b in state["folders"]} & self.written
+        self.commit(batch_id, state | {"folders": state["folders"] | folders})
+        self.written |= set(folders.values())
+        for folder in self.replaced:
+            fs, p = self._fs(folder)
+            fs.delete(p, True)
+        self.written -= self.replaced
+        self.replaced = old
         return True
 
-    def commit(self, batch_id: int) -> None:
+    def commit(self, batch_id: int, state: dict | None = None) -> None:
         """Record ``batch_id`` as committed (written last, after the batch's data)."""
-        fs, jvm = _fs(self.spark, self.path)
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits/{batch_id}"), True).close()
+        state = state or self._state()
+        fs, part = self._fs(f"_commits/.{batch_id}")
+        stream = fs.create(part, True)
+        stream.write(bytearray(json.dumps(state).encode()))
+        stream.close()
+        fs.rename(part, self._fs(f"_commits/{batch_id}")[1])
 
 
 def keep_max(keys: list[str], order: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:

@@ -12,6 +12,7 @@ from newslens.schemas import LISTING_PAGES, THREAD_PAGES
 from newslens.sources.pages import extract_listing_cards, thread_page_comments
 from newslens.sources.tables import read_table
 from newslens.streaming import jobs
+from newslens.streaming.tables import SnapshotTable, aggregate, keep_max
 
 
 def split_into_files(spark, df, folder, parts, seed=3):
@@ -158,8 +159,6 @@ def test_word_trend_matches_a_batch_count(spark, sf001, scratch):
 def test_snapshot_merge_skips_replayed_batches(spark, scratch):
     import datetime as dt
 
-    from newslens.streaming.tables import SnapshotTable, aggregate, keep_max
-
     t0 = dt.datetime(2026, 3, 1)
     table = SnapshotTable(spark, f"{scratch}/t")
     newer = spark.createDataFrame([("u", t0 + dt.timedelta(days=1), 2, "new")], "url string, fetched_at timestamp_ntz, page_id long, v string")
@@ -237,3 +236,38 @@ def test_sessions_split_a_hot_key_across_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = [(u, s, e + dt.timedelta(hours=2), c, m) for u, s, c, m, e in python_sessions(rows)]
     assert bag(got) == bag(want)
+
+
+def test_batch_of_one_key_rewrites_one_bucket(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t", 8)
+    rows = lambda keys: spark.createDataFrame([(k, 1) for k in keys], "k int, n long")
+    total = aggregate(["k"], [F.sum("n").alias("n")])
+    for batch_id, keys in enumerate([range(100), [7], [7], [8]]):
+        table.merge(rows(keys), batch_id, ["k"], total)
+    written = {v: [b for b in os.listdir(f"{scratch}/t/{v}") if b.startswith("_bucket")] for v in os.listdir(f"{scratch}/t") if v.startswith("v=")}
+    assert len(written["v=000000000003"]) == 1 and len(written["v=000000000002"]) == 1
+    assert {r.k: r.n for r in table.read().collect()} == {k: {7: 3, 8: 2}.get(k, 1) for k in range(100)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stalled_threads_match_brute_force_after_a_restart(spark, data_root, scratch, folder):
+    import datetime as dt
+
+    listings, fetches = (read_table(spark, f"{data_root}/{folder}", t, spread_out=False) for t in ("listing_pages", "thread_pages"))
+    for part in range(2):
+        for name, df in (("l", listings), ("f", fetches)):
+            df.where(F.col("page_id") % 2 == part).write.mode("append").parquet(f"{scratch}/{name}")
+        got = jobs.stalled_hot_threads(stream(spark, f"{scratch}/l", LISTING_PAGES), stream(spark, f"{scratch}/f", THREAD_PAGES), f"{scratch}/out").collect()
+    hot = extract_listing_cards(listings).where("comment_count >= 300").groupBy("url").agg(F.min("fetched_at")).collect()
+    pages = fetches.select("url", "fetched_at", (F.col("status") == 200) & F.col("html").isNotNull()).collect()
+    latest = max(t for df in (listings, fetches) for (t,) in df.select("fetched_at").collect())
+    want = []
+    for url, since in hot:
+        times = [since, *sorted({t for u, t, ok in pages if u == url and ok and t > since}), None]
+        for start, end in zip(times, times[1:]):
+            due = start + dt.timedelta(hours=24)
+            if due < (end or latest):
+                want.append((url, start, due, end))
+    assert bag(got) == bag(want)
+    log = [(r.url, r.silent_since) for r in SnapshotTable(spark, f"{scratch}/out/alerts").read().collect()]
+    assert len(log) == len(set(log)) and set(log) >= {(url, start) for url, start, _, _ in want}
