@@ -148,10 +148,10 @@ class _ThreadScanner(HTMLParser):
     """Collects the text of every closed comment span and its like counter.
 
     A span inside a comment belongs to its text.  Likes count only inside the
-    div that follows the element around the comment.
+    div that follows the comment's parent element, whatever kind that is.
     """
 
-    TAGS = frozenset({"span", "em", "div"})
+    TAGS = None
 
     def capturing(self) -> bool:
         return self.in_text or self.in_likes
@@ -161,51 +161,55 @@ class _ThreadScanner(HTMLParser):
         self.text_class = text_class
         self.likes_class = likes_class
         self.comments: list[dict] = []
+        self.open: list[str] = []
         self.in_text = False
         self.in_likes = False
         self.buffer: list[str] = []
-        self.spans = 0  # open spans inside the current comment, its own included
-        self.divs = 0  # open divs
-        self.level = 0  # of those, the ones around the current comment
-        self.tools = False  # inside the div that may hold the likes
+        self.level = 0  # elements around the current comment
+        self.tools = -1  # elements around the div that may hold its likes; -1 outside of it
         self.pending = None  # last closed comment still waiting for its likes
 
     def handle_starttag(self, tag, attrs):
-        classes = _classes(attrs)
-        if tag == "span" and self.text_class in classes:
+        if tag == "span" and not self.in_text and self.text_class in _classes(attrs):
             self.pending = None
             self.in_text, self.in_likes, self.buffer = True, False, []
-            self.spans, self.level, self.tools = 1, self.divs, False
-        elif tag == "span":
-            self.spans += 1
-        elif tag == "div":
-            self.tools = self.tools or self.divs == self.level - 1
-            self.divs += 1
-        elif tag == "em" and self.likes_class in classes and self.pending is not None and self.tools:
-            self.in_likes, self.buffer = True, []
+            self.level, self.tools = len(self.open), -1
+        elif self.pending is not None:
+            if tag == "div" and self.tools < 0 and len(self.open) == self.level - 1:
+                self.tools = len(self.open)
+            elif tag == "em" and self.tools >= 0 and self.likes_class in _classes(attrs):
+                self.in_likes, self.buffer = True, []
+        if tag not in _VOID:
+            self.open.append(tag)
 
     def handle_endtag(self, tag):
-        if tag == "div":
-            self.divs -= 1
-            if self.divs < self.level - 1 or self.tools and self.divs < self.level:
-                self.pending, self.in_likes = None, False
-        elif tag == "span" and self.in_text:
-            self.spans -= 1
-            if self.spans:
-                return
-            self.pending = {"text": "".join(self.buffer), "likes_text": None}
-            self.comments.append(self.pending)
-            self.in_text, self.buffer = False, []
-        elif tag == "em" and self.in_likes:
-            self.pending["likes_text"] = "".join(self.buffer)
-            self.pending = None
-            self.in_likes, self.buffer = False, []
+        if tag not in self.open:
+            return
+        while self.open.pop() != tag:
+            pass
+        depth = len(self.open)
+        if self.in_text:
+            if depth <= self.level:
+                if depth == self.level and tag == "span":
+                    self.pending = {"text": "".join(self.buffer), "likes_text": None}
+                    self.comments.append(self.pending)
+                self.in_text, self.buffer = False, []
+        elif self.pending is not None:
+            if tag == "em" and self.in_likes:
+                self.pending["likes_text"] = "".join(self.buffer)
+                self.pending = None
+            elif depth <= self.tools or depth < self.level - 1:
+                self.pending = None
+            if self.pending is None:
+                self.in_likes, self.buffer = False, []
 
     def handle_data(self, data):
         if self.in_text or self.in_likes:
             self.buffer.append(data)
 
 
+# Elements without an end tag.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # One start tag, end tag or comment.  Attribute values may be quoted with
 # either quote and hold '>' inside quotes.
 _TAG = re.compile(
@@ -241,7 +245,7 @@ def _drive(handler, html: str) -> None:
         if name is None:
             continue
         name = name.lower()
-        if name not in tags:
+        if tags is not None and name not in tags:
             continue
         if m.group(1):
             handler.handle_endtag(name)

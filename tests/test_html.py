@@ -95,6 +95,10 @@ def test_broken_thread_markup():
     assert read(f'{span("lost")}</div><span class="nick">Kim</span>{span("kept")}</span></div><div>{likes(3)}</div>') == [("kept", "3")]
     assert read(f'{span("a <span>b</span> c")}</span></div><div>{likes(1)}</div>') == [("a b c", "1")]
     assert read(f'<div>{span("x")}</span></div><div>no counter</div></div><div>{likes(99)}</div>') == [("x", None)]
+    assert read(f'<div>{span("z")}</span></div></div><div><div>{likes(9)}</div></div>') == [("z", None)]
+    for parent in ("p", "li", "section"):
+        page = f'<{parent}><span class="u_cbox_contents">y<br></span></{parent}><p>{likes(5)}</p><div>{likes(7)}</div><div>{likes(8)}</div>'
+        assert read(f"<div>{page}</div>") == [("y", "7")] == read(page)
 
 
 def test_date_beside_an_unclosed_link():
