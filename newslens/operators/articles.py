@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.config import HOT_MIN_COMMENTS, OFFICE_DIVISOR
+from newslens.config import HOT_MIN_COMMENTS, LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, OFFICE_DIVISOR
 from newslens.operators.ranking import top_k
 
 
@@ -115,3 +115,22 @@ def top_commented(latest: DataFrame, k: int = 20) -> DataFrame:
         "total_comments",
         n_comments(F.col("comments")).cast("int").alias("collected"),
     )
+
+
+def divided(latest: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per article: its comments by label, how evenly they divide, and the most-liked one of each side.
+
+    ``labelled`` has ``article_id``, ``comment_pos``, ``comment_text``,
+    ``likes`` and ``label`` of every comment.  Ties of likes go to the earlier
+    comment.  Articles without comments keep their row.
+    """
+    names = {"n_negative": LABEL_NEGATIVE, "n_positive": LABEL_POSITIVE, "n_neutral": LABEL_NEUTRAL}
+    order = F.struct(F.coalesce("likes", F.lit(0)), -F.col("comment_pos"), "comment_text")
+    top = lambda label: F.max(F.when(F.col("label") == label, order))["comment_text"]
+    counts = labelled.groupBy("article_id").agg(
+        *[F.count_if(F.col("label") == v).alias(n) for n, v in names.items()], top(LABEL_NEGATIVE).alias("top_negative"), top(LABEL_POSITIVE).alias("top_positive")
+    )
+    rows = latest.select("article_id", "title").join(counts, "article_id", "left").fillna(0, list(names))
+    more = F.greatest("n_negative", "n_positive")
+    balance = F.when(more > 0, F.least("n_negative", "n_positive") / more)
+    return rows.select("article_id", "title", *names, balance.alias("balance"), "top_negative", "top_positive")

@@ -5,8 +5,8 @@ parameter table is dense (every label x every vocabulary word, Laplace
 smoothing), built by exploding the label list, which holds at most the three
 valid labels, against the vocabulary.
 
-Prediction explodes each comment's words, counts them per (row, word),
-joins them to the parameters and sums per row.  The parameter table is
+Prediction explodes each comment's words, joins them to the parameters and
+sums per row.  The parameter table is
 broadcast when the vocabulary is below a checked bound; above it the join is
 a shuffle join whose hot words adaptive execution splits.
 """
@@ -70,10 +70,7 @@ def predict(params: DataFrame, rows: DataFrame, text: str = "comment_text") -> D
     model = F.broadcast(wide) if vocab_size <= MAX_BROADCAST_VOCABULARY else wide
 
     ids = cut_lineage(rows.withColumn("_rid", F.monotonically_increasing_id()))
-    per_word = ids.select("_rid", F.explode(word_tokens(text)).alias("word")).groupBy("_rid", "word").agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    sums = per_word.join(model, "word").groupBy("_rid").agg(*[F.sum(F.col("_k") * F.col(c)).alias(c) for c in lp])
+    sums = ids.select("_rid", F.explode(word_tokens(text)).alias("word")).join(model, "word").groupBy("_rid").agg(*[F.sum(c).alias(c) for c in lp])
     scored = ids.join(sums, "_rid", "left")
     scores = [
         priors.where(F.col("label") == x).agg(F.first("log_prob")).scalar() + F.coalesce(F.col(c), F.lit(0.0))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.operators.components import link_components
+from newslens.operators.joins import broadcast_if_small
 from newslens.session import cut_lineage
 
 
@@ -77,7 +78,7 @@ def cooccurrence_edges(rows: DataFrame, nodes: DataFrame, tokens: str = "title_t
     Each row contributes each unordered pair of its distinct node tokens once;
     pairs are bounded by the length of one title.
     """
-    node_list = F.broadcast(nodes.select(F.col("keyword").alias("_node")))
+    node_list = broadcast_if_small(cut_lineage(nodes.select(F.col("keyword").alias("_node"))))
     present = (
         rows.select(F.monotonically_increasing_id().alias("_row"), tokens)
         .select("_row", F.explode(F.array_distinct(tokens)).alias("_node"))

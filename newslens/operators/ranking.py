@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslens.operators.joins import broadcast_if_small
+from newslens.session import cut_lineage
+
 
 def top_k(df: DataFrame, k: int, order, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order``, numbered 1..k in ``rank_col``."""
@@ -39,8 +42,6 @@ def gapless_index(df: DataFrame, order, name: str, partition_by=()) -> DataFrame
     which is broadcast back.  The sorted rows are checkpointed first so that
     both passes see the same partitioning.
     """
-    from newslens.session import cut_lineage
-
     keys = [F.col(k) if isinstance(k, str) else k for k in partition_by]
     sorted_rows = df.orderBy(*keys, *order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
@@ -50,8 +51,10 @@ def gapless_index(df: DataFrame, order, name: str, partition_by=()) -> DataFrame
     counts = sorted_rows.groupBy(*group_cols, "_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_part", "_first", F.sum("_n").over(earlier).alias("_before"))
+    # Without groups there is one row for each partition.
+    offsets = broadcast_if_small(cut_lineage(offsets)) if group_cols else F.broadcast(offsets)
     return (
-        sorted_rows.join(F.broadcast(offsets), [*group_cols, "_part"])
+        sorted_rows.join(offsets, [*group_cols, "_part"])
         .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
         .drop("_part", "_mid", "_first", "_before")
     )

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from newslens.config import EMOTION_NEUTRAL, LABEL_NEUTRAL, VALID_LABELS
 from newslens.operators import comments as comment_ops
 from newslens.operators import sentiment
+from newslens.operators.joins import broadcast_if_small
 from newslens.plans.comments import comments_by_keyword
 from newslens.session import cut_lineage, new_output_dir
 from newslens.sources.files import read_csv, write_csv
@@ -36,8 +37,6 @@ ModelFactory = Callable[[], Callable[..., str]]
 # Inputs labelled per persisted chunk: a stopped run loses at most one chunk of
 # model calls.
 CHUNK_ROWS = 50_000
-# Largest label set joined back to the rows by broadcasting it.
-MAX_BROADCAST_LABELS = 2_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -86,13 +85,10 @@ def label_distinct(
     for i in range(chunks):
         part = todo.where(chunk == i).repartition(concurrency or spark.sparkContext.defaultParallelism)
         call(part).select(*keys, "label").write.mode("append").parquet(labels_path)
-    labels = spark.read.parquet(labels_path)
     # One label per distinct input: broadcast when the set is small enough,
     # so the labelled rows (where one hot pair may repeat very often) are
-    # never shuffled; otherwise a shuffle join, whose skewed keys adaptive
-    # execution splits.
-    if labels.count() <= MAX_BROADCAST_LABELS:
-        labels = F.broadcast(labels)
+    # never shuffled.
+    labels = broadcast_if_small(spark.read.parquet(labels_path))
     joined = rows.join(labels, _null_safe_on(rows, labels, keys), "left")
     return joined.select(*[rows[c] for c in rows.columns], labels["label"])
 

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators import approx, bayes, graph, sentiment, tokens, topics
+from newslens.operators.articles import divided
 from newslens.operators.comments import flatten_comments
 from newslens.operators.ranking import top_k
-from newslens.session import new_output_dir
+from newslens.operators.words import hot_rows
+from newslens.plans.comments import latest_article_crawl
+from newslens.session import cut_lineage, new_output_dir
+from newslens.sources.files import write_csv
 from newslens.sources.tables import read_table
 
 
@@ -35,6 +39,19 @@ def predict_comment_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return bayes.predict(params, rows).select("article_id", "crawled_at", "comment_pos", "label", "score")
 
 
+def divided_articles_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Heavily commented articles that divide their readers, by the trained model; writes them as CSV with a header.
+
+    A report published again at the same place replaces the earlier one.
+    """
+    out = out or new_output_dir(spark, "divided_articles_report")
+    hot = cut_lineage(hot_rows(latest_article_crawl(spark, base)).select("article_id", "title", "comments"))
+    comments = hot.select("article_id", F.posexplode("comments").alias("comment_pos", "c")).select("article_id", "comment_pos", F.col("c.comment").alias("comment_text"), "c.likes")
+    report = cut_lineage(divided(hot, bayes.predict(train_sentiment_naive_bayes(spark, base), comments)))
+    write_csv(report, f"{out}/divided_articles", header=True)
+    return report
+
+
 def sentiment_model_holdout(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
     """Per-label recall of the model on the held-out fifth (label_id mod 5 = 0)."""
     rows = _training_rows(spark, base)

@@ -8,6 +8,9 @@ written as ``""`` and null as nothing, so both survive the trip.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,46 +77,37 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _refuse_existing(spark: SparkSession, path: str) -> None:
-    """Single-file outputs are never written over an existing path."""
-    fs, target, _ = _fs(spark, path)
-    if fs.exists(target) or fs.exists(_fs(spark, path + ".staging")[1]):
-        raise FileExistsError(f"{path} (or its staging folder) already exists; choose a new output path")
+def _publish_single(staged: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Write ``staged`` as one file and move it to ``path``, in place of an earlier one.
+
+    The file is written to a new folder beside ``path`` first, which is removed
+    afterwards; readers see the old file or the new one, never a part.
+    """
+    folder = f"{path}.{uuid.uuid4().hex}"
+    write(staged, folder)
+    fs, target, jvm = _fs(staged.sparkSession, path)
+    parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+    options = staged.sparkSession.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(target).toUri(), staged.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(parts[0]), fs.makeQualified(target), options)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
 
 
 def write_single_csv(df: DataFrame, path: str, order, header: bool = True) -> None:
-    """Write a report-sized ``df`` as exactly one CSV file at ``path``.
+    """Write a report-sized ``df`` as exactly one CSV file at ``path``, replacing an earlier report.
 
-    The rows go through one partition, sorted, into a staging folder next to
-    ``path``; its single part file is then renamed to ``path`` and the
-    staging folder, made by this call, is removed.  ``path`` must not exist
-    yet.  Only for bounded results such as top-k reports.
+    The rows go through one partition, sorted.  Only for bounded results such
+    as top-k reports.
     """
-    _refuse_existing(df.sparkSession, path)
-    staging = path + ".staging"
-    one = df.repartition(1).sortWithinPartitions(*order)
-    write_csv(one, staging, header)
-    fs, target, jvm = _fs(df.sparkSession, path)
-    parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    fs.rename(parts[0], target)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    _publish_single(df.repartition(1).sortWithinPartitions(*order), path, lambda rows, folder: write_csv(rows, folder, header))
 
 
 def write_single_text(df: DataFrame, path: str, order) -> None:
-    """Write a one-column string DataFrame as exactly one text file at ``path``."""
-    _refuse_existing(df.sparkSession, path)
-    staging = path + ".staging"
-    df.repartition(1).sortWithinPartitions(*order).drop(*[c for c in df.columns if c != "value"]).write.mode(
-        "overwrite"
-    ).text(staging)
-    fs, target, jvm = _fs(df.sparkSession, path)
-    parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    fs.rename(parts[0], target)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    """Write the ``value`` column of ``df`` as exactly one text file at ``path``, replacing an earlier one."""
+    _publish_single(df.repartition(1).sortWithinPartitions(*order).select("value"), path, lambda rows, folder: rows.write.text(folder))
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -146,6 +140,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
+    from newslens.operators.joins import broadcast_if_small
     from newslens.session import cut_lineage
 
     lines = spark.read.option("lineSep", "\n").text(path).select(
@@ -161,28 +156,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     before = Window.orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file", "_block", "_part", "_first", F.sum("_n").over(before).alias("_before"))
-    numbered = lines.join(F.broadcast(offsets), ["file", "_block", "_part"])
+    numbered = lines.join(broadcast_if_small(cut_lineage(offsets)), ["file", "_block", "_part"])
     return numbered.select(
         "file",
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
-
-
-def read_keyword_text(spark: SparkSession, path: str) -> DataFrame:
-    """``(rank, keyword)`` from bare keyword lines, one per line in rank order.
-
-    Whitespace and apostrophes at both ends are removed; blank lines are
-    skipped and ranks stay gapless.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from newslens.functions.text import strip_quotes, strip_space
-
-    lines = read_numbered_lines(spark, path)
-    kw = lines.select("file", "line_no", strip_space(strip_quotes(strip_space(F.col("line")))).alias("keyword"))
-    kw = kw.where(F.col("keyword") != "")
-    return kw.select(
-        F.row_number().over(Window.orderBy("file", "line_no")).cast("int").alias("rank"), "keyword"
-    )

@@ -41,7 +41,7 @@ def test_labels_joined_without_broadcast(spark, sf001, scratch, monkeypatch):
         return model
 
     want = labelling.label_comment_sentiment(spark, sf001, factory, out=f"{scratch}/a").collect()
-    monkeypatch.setattr(labelling, "MAX_BROADCAST_LABELS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     got = labelling.label_comment_sentiment(spark, sf001, factory, out=f"{scratch}/b").collect()
     assert bag(got) == bag(want)
     assert len(want) == comments.comments_by_keyword(spark, sf001).count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from newslens.compare import bag
 from newslens.plans import exports
 from newslens.plans.comments import comments_by_keyword
+from newslens.plans.headlines import top_hot_headline_words
 from newslens.sources.files import read_numbered_lines, write_single_text
 from newslens.sources.tables import read_table
 
@@ -38,6 +39,20 @@ def test_single_csv_file_in_rank_order(spark, sf001, scratch):
     assert [r["rank"] for r in back.collect()] == list(range(1, 101))
 
 
+def test_reports_replace_earlier_ones(spark, sf001, scratch):
+    for order in ("i", "-i"):
+        df = spark.createDataFrame([(i, str(i)) for i in range(50)], "i int, value string")
+        write_single_text(df, f"{scratch}/report.txt", [F.expr(order)])
+    assert [int(x) for x in open(f"{scratch}/report.txt")] == [*range(49, -1, -1)]
+    assert not [f for f in os.listdir(scratch) if f != "report.txt" and not f.endswith(".crc")]
+    for _ in range(2):
+        exports.export_top_comments_single_csv(spark, sf001, out=scratch)
+    counts = [tuple(r) for r in exports.export_keyword_count_lines(spark, sf001, out=scratch).orderBy("line_no").collect()]
+    top = top_hot_headline_words(spark, sf001).orderBy("rank").collect()
+    assert counts == [(r["rank"], f"{r.word}\t{r.n}") for r in top]
+    assert open(f"{scratch}/keywords.txt", encoding="utf-8").read().split("\n")[:-1] == [r.word for r in top]
+
+
 def test_keyword_files_equal_tagged_comments(spark, odd, scratch):
     back = exports.keyword_comment_files(spark, odd, out=scratch)
     want = comments_by_keyword(spark, odd).select("rank", "keyword", "title", "comment_text", "likes")

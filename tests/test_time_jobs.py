@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from newslens.compare import differences
@@ -85,8 +86,6 @@ def test_first_hours_of_hot_articles(spark, stored):
 
 
 def test_word_bursts(spark, stored):
-    import regex
-
     base, cards, _, _ = stored
     daily = defaultdict(set)
     for c in cards:
