@@ -283,7 +283,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         return F.struct(
             F.when(words == "  ", 0).otherwise(spaces(words) - 1).cast("long").alias("n_words"),
             F.when(phrase, F.regexp_count(words, F.lit(_PHRASE))).otherwise(0).cast("long").alias("n_base"),
-            F.when(phrase, spaces(F.substr(words, F.lit(1), F.regexp_instr(words, F.lit(_PHRASE)) - 1))).cast("long").alias("first_word"),
+            F.when(phrase, spaces(F.get(F.split(words, _PHRASE, 2), F.lit(0)))).cast("long").alias("first_word"),
             F.when(phrase, spaces(F.regexp_extract(words, "(?s)^(.*)" + _PHRASE, 1))).cast("long").alias("last_word"),
             F.when(phrase, base).otherwise(none).alias("base"),
             found.alias("found"),
