@@ -54,21 +54,31 @@ def text_parts(text: Column) -> Column:
 
 
 class _Visitor:
-    """Writes the parts of one turn and keeps its attachments."""
+    """Writes the parts of one turn and keeps its attachments.
+
+    Neighbouring texts are escaped as one, since a control string can begin in
+    one part and end in the next.
+    """
 
     def __init__(self, start: int):
         self.written: list[str] = []
+        self.texts: list[str] = []
         self.length = start
         self.attachments: list[dict] = []
 
     def visit(self, part: dict | None) -> None:
         kind = (part or {}).get("type") or "text"
         if kind in EXPANSION:
+            self.end_text()
             base, each = EXPANSION[kind]
             self.attachments.append({"place": self.length, "type": kind, "ref": part["ref"], "tokens": base + each * max(1, part["size"] or 1)})
             self._write(f"<|{kind}|>")
         else:
-            self._write(escape((part or {}).get("text") or ""))
+            self.texts.append((part or {}).get("text") or "")
+
+    def end_text(self) -> None:
+        self._write(escape("".join(self.texts)))
+        self.texts = []
 
     def _write(self, text: str) -> None:
         self.written.append(text)
@@ -111,6 +121,7 @@ def format_turns(turns: DataFrame, content: Column | None = None, conv_column: s
                 visitor = _Visitor(len(head))
                 for part in parts or []:
                     visitor.visit(part)
+                visitor.end_text()
                 learnt = (len(head), visitor.length) if role == "assistant" else (None, None)
                 out.append((conv, position, head + "".join(visitor.written) + END, *learnt, visitor.attachments))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in out], schema)
@@ -120,10 +131,15 @@ def format_turns(turns: DataFrame, content: Column | None = None, conv_column: s
     return rows.mapInArrow(write, f"conv_id long, position long, formatted string, loss_start long, loss_end long, attachments {_ATTACHMENTS}")
 
 
+def read_text(written: str) -> str:
+    """The text of a turn's content, without the placeholders of attachments."""
+    return "".join(map(unescape, _PLACEHOLDER.split(written)))
+
+
 def read_turn(formatted: str) -> tuple[str, str]:
     """Role and text of a formatted turn; placeholders of attachments are left out of the text."""
     role, text = _TURN.fullmatch(formatted).groups()
-    return _read_role(role), unescape(_PLACEHOLDER.sub("", text))
+    return _read_role(role), read_text(text)
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -152,7 +168,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                 state[1] += 1
                 state[2].update(f"{role}\n{said}\n".encode())
                 if start is not None:
-                    learnt = unescape(_PLACEHOLDER.sub("", text[start:end]))
+                    learnt = read_text(text[start:end])
                     state[3] += len(learnt)
                     state[4].update(learnt.encode())
                 state[5] += len(text)
