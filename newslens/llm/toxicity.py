@@ -27,8 +27,8 @@ from newslens.session import cut_lineage, ship_library
 
 #: Labelled rows that the model is fitted on at most, drawn by a hash of their id.
 MAX_ROWS = 10_000
-#: Lexicon size, fewest toxic texts with a term, and shortest and longest beginning of a word.
-MAX_TERMS, MIN_TEXTS, STEM_LETTERS = 200, 4, range(4, 11)
+#: Fewest toxic texts with a term, least log odds of it once ``SURE`` standard errors are taken off, and lengths of a word's beginning.
+MIN_TEXTS, MIN_ODDS, SURE, STEM_LETTERS = 4, 1.5, 1.0, range(4, 11)
 #: Shortest word that may be misspelled; how much a quoted hit weighs; words on each side that are its context.
 FUZZY_LETTERS, QUOTED_WEIGHT, CONTEXT = 5, 0.3, 6
 #: Words whose hits are summed as one passage.
@@ -202,19 +202,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     if clean and toxic:
         odds = F.ln((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.ln((F.col("clean") + 0.5) / (clean + 1.0))
         counts = texts.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        best = counts.where(F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).where("odds > 1.5")
-        # The terms that tell most first; of a word and its beginnings one stays.
-        rows = best.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.length("term"), "term").limit(20 * MAX_TERMS).collect()
+        error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+        best = counts.where(F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).where(F.col("odds") - SURE * error > MIN_ODDS)
+        # The terms that tell most first; of a word and its beginnings one stays.  The labelled texts bound this list.
+        rows = best.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.length("term"), "term").collect()
+        chosen_words, beginnings = set(), set()
+        akin = lambda word: word in beginnings or any(word[:n] in chosen_words for n in range(1, len(word) + 1))
         for r in rows:
             word = r["term"].rstrip("$")
-            if len(terms) < MAX_TERMS and not any(word.startswith(t.rstrip("$")) or t.startswith(word) for t in terms):
+            if not akin(word):
                 terms.append(r["term"])
                 weights.append(r["odds"])
+                chosen_words.add(word)
+                beginnings.update(word[:n] for n in range(1, len(word) + 1))
         # Whole words that the chosen terms stand for are also known with an error, however common their beginnings are.
-        bare = [t.rstrip("$") for t in terms]
         for r in rows:
             word = r["term"][:-1]
-            if r["term"][-1] == "$" and len(word) >= FUZZY_LETTERS and any(word.startswith(t) or t.startswith(word) for t in bare):
+            if r["term"][-1] == "$" and len(word) >= FUZZY_LETTERS and akin(word):
                 terms.append(word + "~")
                 weights.append(r["odds"])
 

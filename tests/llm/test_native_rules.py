@@ -1,5 +1,6 @@
 """Quality rules, source mixing and licence scan, which use built-in functions only."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.llm import licenses, line_frequency
+from newslens.llm.expressions import LOWER, UPPER
 from newslens.llm.mixing import fit_exponent, mix_sources
 
 
@@ -57,6 +59,25 @@ def test_common_lines_are_removed_from_texts(documents, words):
     assert scored == {i: (t, 0 if i >= 50 else 9 if i else 8) for i, t in want.items()}
 
 
+def test_one_document_in_many_rows_has_no_common_lines(documents, words):
+    text = "\n".join(" ".join(words(i, 12)) for i in range(3))
+    found = line_frequency.score_documents(documents([(1, text)] * 25 + [(2, text)]))
+    assert {(r.kept, r.n_common_words) for r in found.collect()} == {(True, 0)}
+
+
+def test_phrase_places_match_brute_force(documents):
+    rng = random.Random(8)
+    parts = ["MIT", "license", "apache", "License", "general", "public", "🙂", "é🙂x", "word", "7"]
+    texts = [None, "", "🙂 " * 12 + "x mit license"] + [rng.choice(" -\n").join(rng.choices(parts, k=rng.randrange(1, 60))) for _ in range(300)]
+    want = {}
+    for i, text in enumerate(texts):
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(str.maketrans(UPPER, LOWER)))
+        at = sorted((k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(w)) if w[k : k + len(phrase.split())] == phrase.split())
+        want[i] = (len(w), len(at), at[0][0] if at else None, at[-1][0] if at else None, ",".join(sorted({x for _, x in at})))
+    got = licenses.scan_licenses(documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got} == want
+
+
 def test_phrases_and_rules_find_licences(documents):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0. MIT license mit License"),
