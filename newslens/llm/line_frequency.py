@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.expressions import NOT_SPACE, ascii_lower, let, space_words
+from newslens.operators.joins import broadcast_if_small
 from newslens.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
@@ -84,11 +85,12 @@ def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     hashed = lambda line: F.xxhash64(normal_line(line))
     marked = docs.withColumns({"_print": F.xxhash64(text_column), "_host": F.coalesce(F.col(host_column).cast("string"), F.lit(""))})
     base = marked.select(F.col(id_column).alias("id"), F.col("_print").alias("print"), F.col("_host").alias("host"), F.col(text_column).alias("text"))
-    lines = cut_lineage(base.select("id", "print", "host", F.explode(F.array_distinct(F.transform(_real_lines(F.col("text")), hashed))).alias("line")))
+    lines = base.select("id", "print", "host", F.explode(F.array_distinct(F.transform(_real_lines(F.col("text")), hashed))).alias("line"))
     hosts = base.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCS), F.count_distinct("id") * MAX_LINE_SHARE).alias("limit"))
-    # Only lines of many rows are counted again by distinct documents.
+    # Only lines of many rows are stored, and counted again by distinct documents.
     often = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > MAX_LINE_DOCS).select("host", "line")
-    common = lines.join(often, ["host", "line"]).groupBy("host", "line").agg(F.count_distinct("id").alias("docs"))
+    lines = cut_lineage(lines.join(broadcast_if_small(cut_lineage(often)), ["host", "line"]))
+    common = lines.groupBy("host", "line").agg(F.count_distinct("id").alias("docs"))
     common = common.join(hosts, "host").where("docs > limit").select("host", "line")
     gone = lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("_gone_id"), F.col("print").alias("_gone_print"), F.col("host").alias("_gone_host")).agg(F.collect_set("line").alias("_gone"))
     same = F.col(id_column).eqNullSafe(F.col("_gone_id")) & (F.col("_print") == F.col("_gone_print")) & (F.col("_host") == F.col("_gone_host"))
