@@ -1,14 +1,16 @@
-"""Near-duplicate documents by bands of MinHash signatures.
-
-A signature is cut into ``TREES`` bands, and documents that agree on the first
-``DEPTH`` values of a band stand together in a region.  One that is too large
-for a task is read deeper, into bins of documents that agree on further values.  Where too
-many agree on these as well, as in a large group of copies, they are dealt by
-id, so a bin stays bounded.  A few members of the region join all its bins and
-hold the group together.  Documents of a region are compared on their whole shingle sets, and each region reports its
-confirmed links as a star, never as all pairs.
-
-Bins can part two documents that only each other link.  So the members of large
+"""Near-duplicate documents by a forest of MinHash signatures.
+
+Every document has a label in each of ``TREES`` trees: a row of MinHash values,
+so that sorting the labels brings similar documents together.  Neighbours in
+this order that share a prefix of ``SHALLOW`` values form a region.  One that is
+too large for a task is read a value deeper, and again, until its parts fit; so
+sparse regions find distant neighbours and dense ones only close neighbours.  Where too
+many documents share even the whole label, as in a large group of copies, they
+are dealt to bins by id, and a few of them join all bins and hold the group
+together.  Documents of a region are compared on their whole shingle sets, and
+each region reports its confirmed links as a star, never as all pairs.
+
+Going deeper can part two documents that only each other link.  So the members of large
 regions that are still in different groups are joined once more, on the rarest
 shingles of each set: two sets that are similar enough must share one of them.
 """
@@ -16,6 +18,7 @@ shingles of each set: two sets that are similar enough must share one of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +30,16 @@ from newslens.llm.tokens import mixed, runs_of_equal, sequence_hashes, slices, w
 from newslens.operators.components import link_components
 from newslens.session import cut_lineage, ship_library
 
-#: Bands, and MinHash values that a region's members share.  Two documents of
-#: similarity 0.8 miss each other in every band once in 5,000 pairs.
-TREES, DEPTH = 12, 3
-#: MinHash values that deal the members of a large region to bins.
-DEEPER = 2
-#: Members and shingles compared in one task; members of a large region that join all its bins.
+#: Trees, MinHash values in a label, and values that the members of a region share at least.
+#: Two documents of similarity 0.8 miss each other in every tree once in 200,000 pairs.
+TREES, DEPTH, SHALLOW = 12, 5, 2
+#: Members and shingles compared in one task; copies in a large group that join all its bins.
 BIN_DOCS, BIN_SHINGLES, SHARED_DOCS = 1500, 2_000_000, 64
 #: Documents whose shingles are counted to tell rare ones from common ones, and bits of a shingle that are counted.
 COUNTED_DOCS, COUNTED_BITS = 4000, 20
 
 _random = np.random.default_rng(20240229)
-_N = TREES * (DEPTH + DEEPER)
+_N = TREES * DEPTH
 _FACTORS = _random.integers(1 << 32, size=(_N, 1), dtype=np.uint32) | np.uint32(1)
 _ADDENDS = _random.integers(1 << 32, size=(_N, 1), dtype=np.uint32)
 _BATCH = 1 << 14
@@ -61,32 +62,57 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def labels(shingles: np.ndarray) -> list[bytes]:
+    """Label of the set in each tree: the tree's number, then its MinHash values, in bytes that sort as the numbers do."""
+    values = signature(shingles).reshape(TREES, DEPTH).astype(">u4")
+    return [bytes([tree]) + row.tobytes() for tree, row in enumerate(values)]
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``(id, n_shingles, print, keys, deeper)``: set size, digest of the set, and region keys by tree."""
+    """``(id, n_shingles, print, labels)``: set size, digest of the set, and its label in each tree."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, prints, keys, deeper = [], [], [], []
+            sizes, prints, found = [], [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 prints.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                least = signature(shingles).astype(np.uint64).reshape(TREES, DEPTH + DEEPER)
-                tree = np.arange(TREES, dtype=np.uint64)[:, None]
-                keys.append(sequence_hashes_of_rows(np.hstack([tree, least[:, :DEPTH]])))
-                deeper.append(sequence_hashes_of_rows(least[:, DEPTH:]))
-            lists = lambda rows: pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * TREES, np.concatenate(rows).view(np.int64))
-            yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists(keys), lists(deeper)], ["id", "n_shingles", "print", "keys", "deeper"])
+                found.append(labels(shingles) if len(shingles) else None)
+            yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(found, pa.list_(pa.binary()))], ["id", "n_shingles", "print", "labels"])
 
-    return docs.mapInArrow(sketch, "id long, n_shingles long, print binary, keys array<long>, deeper array<long>")
+    return docs.mapInArrow(sketch, "id long, n_shingles long, print binary, labels array<binary>")
 
 
-def sequence_hashes_of_rows(values: np.ndarray) -> np.ndarray:
-    """One hash for each row of a matrix."""
-    out = np.zeros(len(values), np.uint64)
-    for column in values.T:
-        out = mixed(out ^ column) + column
-    return out
+def forest_regions(places: DataFrame) -> DataFrame:
+    """Region of each place ``(id, print, n, label)`` that has neighbours: ``(id, print, region, bin, parted)``.
+
+    A region is a prefix of labels, as short as its size allows.  ``bin`` is
+    the part of a region that no prefix can divide, or minus their number for
+    a document in all of them.  ``parted`` marks documents that had to leave
+    neighbours with an equal or shorter common prefix; those that read deeper
+    have a further row without a region for it.
+    """
+    found = []
+    for depth in range(SHALLOW, DEPTH + 1):
+        places = places.withColumn("region", F.substring("label", 1, 1 + 4 * depth))
+        bins = F.ceil(F.greatest(F.col("members") / BIN_DOCS, F.col("shingles") / BIN_SHINGLES)).cast("int")
+        sizes = places.groupBy("region").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
+        sizes = cut_lineage(sizes.withColumn("bins", bins))
+        large = sizes.where("bins > 1")
+        deepest = depth == DEPTH or large.isEmpty()
+        by_id = F.xxhash64("id", "region")
+        dealt = F.when(F.pmod(by_id, F.col("members")) < SHARED_DOCS, -F.col("bins")).otherwise(F.pmod(F.xxhash64(by_id), F.col("bins")))
+        found.append(
+            places.join(sizes if deepest else sizes.where("bins = 1"), "region").select(
+                "id", "print", "region", F.when(F.col("bins") > 1, dealt).otherwise(0).cast("int").alias("bin"), (F.col("bins") > 1).alias("parted")
+            )
+        )
+        if deepest:
+            break
+        places = cut_lineage(places.join(large.select("region"), "region").drop("region"))
+        found.append(places.select("id", "print", F.lit(None).cast("binary").alias("region"), F.lit(0).alias("bin"), F.lit(True).alias("parted")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def region_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -148,32 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
     classes = (
         sketches.where("print is not null and id is not null")
         .groupBy("print")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("deeper").alias("deeper"))
-    )
-    places = classes.select("id", "print", "n", F.posexplode("keys").alias("tree", "region"), "deeper").select(
-        "id", "print", "n", "region", F.get("deeper", F.col("tree")).alias("deeper")
-    )
-    # Deeper values that many members of a region share can't split it; their members are dealt by id.
-    common = F.when((F.col("members") > BIN_DOCS) | (F.col("shingles") > BIN_SHINGLES), F.col("deeper"))
-    sizes = (
-        places.groupBy("region", "deeper")
-        .agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles"))
-        .groupBy("region")
-        .agg(F.sum("members").alias("members"), F.sum("shingles").alias("shingles"), F.collect_list(common).alias("common"))
-        .where("members > 1")
-    )
-    bins = F.ceil(F.greatest(F.col("members") / BIN_DOCS, F.col("shingles") / BIN_SHINGLES)).cast("int")
-    sizes = cut_lineage(sizes.withColumn("bins", bins))
-    by_id = F.xxhash64("id", "region")
-    shared = F.pmod(by_id, F.col("members")) < SHARED_DOCS
-    dealt = F.when(F.array_contains("common", F.col("deeper")), F.xxhash64(by_id)).otherwise(F.col("deeper"))
-    places = places.join(sizes, "region").select(
-        "id",
-        "print",
-        "bins",
-        F.struct("region", F.when((F.col("bins") > 1) & shared, -F.col("bins")).otherwise(F.pmod(dealt, F.col("bins"))).cast("int").alias("bin")).alias("place"),
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("labels").alias("labels"))
     )
-    places = places.groupBy("id", "print").agg(F.collect_list("place").alias("places"), F.max("bins").alias("bins"))
+    regions = forest_regions(classes.select("id", "print", "n", F.explode("labels").alias("label")))
+    place = F.when(F.col("region").isNotNull(), F.struct("region", "bin"))
+    places = cut_lineage(regions.groupBy("id", "print").agg(F.collect_list(place).alias("places"), F.max("parted").alias("parted")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -187,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
                     for k in range(-p["bin"]) if p["bin"] < 0 else (p["bin"],):
                         out.append((p["region"], k, i, packed))
             for a in range(0, len(out), 2000):
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out[a : a + 2000]), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], ["region", "bin", "id", "shingles"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out[a : a + 2000]), (pa.binary(), pa.int32(), pa.int64(), pa.binary()))], ["region", "bin", "id", "shingles"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, ids, members = None, [], []
@@ -211,14 +216,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
     links = (
         texts.join(places, "id")
         .select("id", "text", "print", "places")
-        .mapInArrow(sets, "region long, bin int, id long, shingles binary")
+        .mapInArrow(sets, "region binary, bin int, id long, shingles binary")
         .repartition(partitions, "region", "bin")
         .sortWithinPartitions("region", "bin", "id")
         .mapInArrow(link, "a long, b long")
     )
     joined = link_components(links)
-    if not sizes.where("bins > 1").isEmpty():
-        parted = places.where("bins > 1").select("id", "print").join(joined.withColumnRenamed("node", "id"), "id", "left")
+    parted = places.where("parted")
+    if not parted.isEmpty():
+        parted = parted.select("id", "print").join(joined.withColumnRenamed("node", "id"), "id", "left")
         rest = _links_between(texts, cut_lineage(parted.withColumn("component", F.coalesce("component", "id"))), words, percent)
         joined = link_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
     joined = joined.withColumnRenamed("node", "id")
@@ -278,14 +284,20 @@ def _links_between(texts: DataFrame, members: DataFrame, words: int, percent: in
             yield pa.record_batch([pa.array(c) for c in np.concatenate(rows).T.copy()], ["id", "component", "n", "shingle", "place"])
 
     rare = cut_lineage(source.mapInArrow(rarest, "id long, component long, n long, shingle long, place long"))
-    between = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    rare = rare.join(between, "shingle")
+    # Groups are paired first, so the members of one group never meet each other, however many share a shingle.
+    groups = rare.groupBy("shingle", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    between = groups.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    groups = groups.join(between, "shingle")
+    a, b = (groups.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("component", "least", "most"))) for side in "ab")
+    in_reach = (100 * F.col("a_most") >= percent * F.col("b_least")) & (100 * F.col("b_most") >= percent * F.col("a_least"))
+    met = a.join(b, "shingle").where((F.col("a_component") < F.col("b_component")) & in_reach).select("shingle", "a_component", "b_component")
     a, b = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n", "place"))) for side in "ab")
-    similar = (F.col("a_component") < F.col("b_component")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    similar = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
     # What two sets share is at most what their beginnings share and all that follows the last such place.
     most = F.col("common") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
     pairs = (
-        a.join(b, "shingle")
+        met.join(a, ["shingle", "a_component"])
+        .join(b, ["shingle", "b_component"])
         .where(similar)
         .groupBy("a_id", "b_id", "a_n", "b_n")
         .agg(F.countDistinct("shingle").alias("common"), F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place"))

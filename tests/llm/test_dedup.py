@@ -117,6 +117,29 @@ def test_pairs_in_a_large_region_of_common_boilerplate_are_all_found(documents,
     assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == want
 
 
+def test_pairs_at_the_limit_are_found(documents, words):
+    rows = []
+    for i in range(1500):
+        own = words(i, 83)
+        rows.append((2 * i, " ".join(own)))
+        own[20] = own[60] = "changed"  # 72 of 88 shingles stay common
+        rows.append((2 * i + 1, " ".join(own)))
+    found = near_duplicates(documents(rows).repartition(4))
+    assert found.where(F.col("component_id") != F.col("doc_id") - F.col("doc_id") % 2).count() == 0
+
+
+def test_regions_are_read_deeper_until_they_fit(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BIN_DOCS", 4)
+    values = lambda *v: bytes([0]) + b"".join(x.to_bytes(4, "big") for x in v)
+    rows = [(i, b"", 1, values(1, 1, i % 3, i % 3, i % 3)) for i in range(9)] + [(i, b"", 1, values(2, 2, i, i, i)) for i in (10, 11)]
+    rows += [(i, b"", 1, values(3, 3, 3, 3, 3)) for i in range(20, 30)] + [(40, b"", 1, values(4, 4, 4, 4, 4))]
+    places = spark.createDataFrame(rows, "id long, print binary, n long, label binary")
+    got = near_dedup.forest_regions(places).where("region is not null").collect()
+    sizes = {i: (len(region) - 1) // 4 for i, _, region, _, _ in got}
+    assert sizes == {i: 3 for i in range(9)} | {10: 2, 11: 2} | {i: 5 for i in range(20, 30)}
+    assert {r.id for r in near_dedup.forest_regions(places).where("parted").collect()} == {*range(9), *range(20, 30)}
+
+
 def test_one_document_of_each_group_stays(documents, words):
     rows = corpus(words)
     kept = {i for i, _, _, k in brute_force_components(rows, 5, 80) if k}
