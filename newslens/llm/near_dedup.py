@@ -10,8 +10,8 @@ are dealt to bins by id, and a few of them join all bins and hold the group
 together.  Documents of a region are compared on their whole shingle sets, and
 each region reports its confirmed links as a star, never as all pairs.
 
-Going deeper can part two documents that only each other link.  So the members of large
-regions that are still in different groups are joined once more, on the rarest
+Going far down can part two documents that only each other link.  So the members of
+regions that are still too large at ``SURE`` values and are still in different groups are joined once more, on the rarest
 shingles of each set: two sets that are similar enough must share one of them.
 """
 
@@ -33,6 +33,9 @@ from newslens.session import cut_lineage, ship_library
 #: Trees, MinHash values in a label, and values that the members of a region share at least.
 #: Two documents of similarity 0.8 miss each other in every tree once in 200,000 pairs.
 TREES, DEPTH, SHALLOW = 12, 5, 2
+#: Shared values up to which the trees are enough: pairs miss each other once in 5,000 there.
+#: Documents of regions that are too large at this depth are also joined exactly.
+SURE = 3
 #: Members and shingles compared in one task; copies in a large group that join all its bins.
 BIN_DOCS, BIN_SHINGLES, SHARED_DOCS = 1500, 2_000_000, 64
 #: Documents whose shingles are counted to tell rare ones from common ones, and bits of a shingle that are counted.
@@ -90,8 +93,8 @@ def forest_regions(places: DataFrame) -> DataFrame:
     A region is a prefix of labels, as short as its size allows.  ``bin`` is
     the part of a region that no prefix can divide, or minus their number for
     a document in all of them.  ``parted`` marks documents that had to leave
-    neighbours with an equal or shorter common prefix; those that read deeper
-    have a further row without a region for it.
+    neighbours with ``SURE`` or more common values; those that read deeper have
+    a further row without a region for it.
     """
     found = []
     for depth in range(SHALLOW, DEPTH + 1):
@@ -111,7 +114,8 @@ def forest_regions(places: DataFrame) -> DataFrame:
         if deepest:
             break
         places = cut_lineage(places.join(large.select("region"), "region").drop("region"))
-        found.append(places.select("id", "print", F.lit(None).cast("binary").alias("region"), F.lit(0).alias("bin"), F.lit(True).alias("parted")))
+        if depth >= SURE:
+            found.append(places.select("id", "print", F.lit(None).cast("binary").alias("region"), F.lit(0).alias("bin"), F.lit(True).alias("parted")))
     return reduce(DataFrame.unionByName, found)
 
 

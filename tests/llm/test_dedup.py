@@ -137,7 +137,7 @@ def test_regions_are_read_deeper_until_they_fit(spark, monkeypatch):
     got = near_dedup.forest_regions(places).where("region is not null").collect()
     sizes = {i: (len(region) - 1) // 4 for i, _, region, _, _ in got}
     assert sizes == {i: 3 for i in range(9)} | {10: 2, 11: 2} | {i: 5 for i in range(20, 30)}
-    assert {r.id for r in near_dedup.forest_regions(places).where("parted").collect()} == {*range(9), *range(20, 30)}
+    assert {r.id for r in near_dedup.forest_regions(places).where("parted").collect()} == {*range(20, 30)}
 
 
 def test_one_document_of_each_group_stays(documents, words):
