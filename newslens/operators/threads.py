@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens import config
+from newslens.functions.text import normalize_space
 from newslens.operators.joins import semi_join_keys
 from newslens.operators.temporal import asof_join, interval_join
 from newslens.session import cut_lineage
@@ -130,3 +131,30 @@ def first_hours(pages: DataFrame, alerts: DataFrame, hours: int = 6) -> DataFram
     fetched = needed.where("inside").groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
     number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
     return alerts.join(fetched, "url", "left").join(reaction, "url", "left").select("url", "alert_at", *map(number, ("n_fetches", "n_comments", "n_new")), "likes_max")
+
+
+def copied_comments(comments: DataFrame, min_articles: int = 3, min_chars: int = 10, hours: int = 24) -> DataFrame:
+    """Comment texts that appeared under ``min_articles`` or more articles within ``hours``.
+
+    ``comments`` has ``(url, fetched_at, comment_text)``.  A text appears under
+    an article once, when a page first shows it, so fetching a page again
+    changes nothing.  ``burst_articles`` is the largest number of articles that
+    it reached within ``hours`` and ``burst_start`` the earliest time from which
+    it did.  Appearances are counted by time first and then looked at in spans
+    of ``hours``, each with the span after it, so a text that is posted
+    everywhere is never read by one task.
+    """
+    texts = comments.select("url", "fetched_at", normalize_space("comment_text").alias("comment_text")).where(F.length("comment_text") >= min_chars)
+    first = texts.groupBy("comment_text", "url").agg(F.min("fetched_at").alias("at"))
+    moments = first.groupBy("comment_text", "at").agg(F.count(F.lit(1)).alias("n"))
+    span = F.expr(f"timestampdiff(HOUR, timestamp_ntz'2000-01-01', date_trunc('HOUR', at)) div {hours}")
+    spans = moments.withColumn("own", span).withColumn("span", F.explode(F.array(F.col("own"), F.col("own") - 1)))
+    reached = F.expr(f"sum(n) over (partition by comment_text, span order by at range between current row and interval {hours} hours following)")
+    starts = spans.withColumn("reached", reached).where("span = own")
+    best = F.max(F.struct("reached", (-F.expr("timestampdiff(MICROSECOND, timestamp_ntz'2000-01-01', at)")).alias("early"), "at"))
+    return (
+        starts.groupBy("comment_text")
+        .agg(F.sum("n").alias("n_articles"), best.alias("b"))
+        .where(F.col("b.reached") >= min_articles)
+        .select("comment_text", "n_articles", F.col("b.reached").alias("burst_articles"), F.col("b.at").alias("burst_start"))
+    )

@@ -124,6 +124,11 @@ def hot_article_first_hours(spark: SparkSession, base: str, hours: int = 6) -> D
     return threads.first_hours(read_table(spark, base, "thread_pages"), alerts, hours)
 
 
+def copied_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Comment texts posted under several articles within a day, a sign of organised commenting."""
+    return threads.copied_comments(extract_thread_comments(spark, base))
+
+
 def headline_word_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Days on which a headline word is in far more listed articles than over the four weeks before."""
     return words.word_bursts(extract_listing_cards(spark, base))

@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from newslens.compare import differences
+from newslens.operators import threads
 from newslens.operators.temporal import asof_join, interval_join
 from newslens.plans import comments, pages
 from newslens.sources.tables import read_table
@@ -133,3 +134,29 @@ def test_article_history(spark, stored):
         ends = [v[1] for v in versions[1:]] + [None]
         want += [(article, i, *state, at, end, n) for i, ((state, at, n), end) in enumerate(zip(versions, ends), 1)]
     assert differences(comments.article_history(spark, base).collect(), want) == ([], [])
+
+
+def brute_force_copies(rows):
+    first = defaultdict(dict)
+    for url, at, text in rows:
+        text = regex.sub(r"\s+", " ", text or "").strip(" ")
+        if len(text) >= 10:
+            first[text][url] = min(at, first[text].get(url, at))
+    found = set()
+    for text, seen in first.items():
+        n, start = min((-sum(a <= b <= a + 24 * HOUR for b in seen.values()), a) for a in seen.values())
+        if n <= -3:
+            found.add((text, len(seen), -n, start))
+    return found
+
+
+def test_copied_comments_match_brute_force(spark, sf001):
+    rng = random.Random(4)
+    texts = ["made up comment one", "made  up\u3000comment one ", "another made up text", "too short", None]
+    rows = [(f"u{rng.randrange(40)}", dt.datetime(1999, 12, 30) + rng.randrange(900) * HOUR / 4, rng.choice(texts)) for _ in range(120)]
+    rows += [(f"v{i}", dt.datetime(2026, 3, 2) + 12 * i * HOUR, "exactly a day apart") for i in range(3)]
+    made = spark.createDataFrame(rows, "url string, fetched_at timestamp_ntz, comment_text string")
+    got = {tuple(r) for r in threads.copied_comments(made).collect()}
+    assert got == brute_force_copies(rows) and len(got) == 3
+    stored = pages.extract_thread_comments(spark, sf001).select("url", "fetched_at", "comment_text").collect()
+    assert {tuple(r) for r in pages.copied_comments(spark, sf001).collect()} == brute_force_copies(stored)
