@@ -42,5 +42,5 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_comments_of_a_page_are_read_once(spark, sf001):
-    for job in (pages.nest_comments,):
+    for job in (pages.copied_comments, pages.nest_comments):
         assert plan(job(spark, sf001)).count("ArrowEvalPython") == 1
