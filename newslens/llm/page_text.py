@@ -2,9 +2,11 @@
 
 A page's elements are hashed bottom-up, so equal subtrees have equal hashes.
 Subtrees that stand on many different pages of a host are its template and are
-deleted.  Markup that names its purpose (menus, footers, adverts, scripts) goes
-without counting, and an ``article`` or ``main`` element, where there is one,
-bounds the text and keeps all of it.
+deleted, inside an ``article`` or ``main`` element too: sharing boxes and lists
+of links stand there as well.  Its paragraphs, headings and quotes are never
+template, as copied passages are text.  Markup that names its purpose (menus,
+footers, adverts, scripts) goes without counting, and an ``article`` or ``main``
+element, where there is one, bounds the text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -52,6 +55,8 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p section article".split())
 _IN_PARAGRAPH = _INLINE | {"p"}
 _MAIN = ("article", "main")
+#: Elements of running text.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _TREES = pa.list_(pa.struct([("tree", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
 
@@ -86,13 +91,16 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     """Blocks of text in page order, and the subtrees that hold them as ``(hash, first block, end)``.
 
     If the page has an ``article`` or ``main`` element with text, only blocks
-    in one count, and they come without subtrees: nothing in them is template,
-    as copied passages are text.  Of subtrees that hold the same blocks only
-    the innermost comes, since it stands wherever the others do.
+    in one come.  Subtrees beside it then hold none of the blocks, but show what
+    the site repeats.  Subtrees in it come unless they hold running text or half
+    of all the text: that is the article, however often it is copied.  Of
+    subtrees that hold the same blocks only the innermost comes, since it stands
+    wherever the others do.
     """
     page = page or ""
     texts: list[str] = []
     trees: list[tuple[int, int, int]] = []
+    prose = 0  # end of the last running text in an article
     within: list[bool] = []
     line: list[str] = []
     stack = [_Element("", False, 0, False, "")]
@@ -107,6 +115,7 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
             stack[-1].digest.update(text)
 
     def close() -> None:
+        nonlocal prose
         e = stack[-1]
         if e.tag not in _INLINE:
             flush()
@@ -114,7 +123,9 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
         open_tags[e.tag] -= 1
         value = e.digest.intdigest()
         stack[-1].digest.update(value.to_bytes(8, "little"))
-        if e.tag not in _INLINE and e.tag not in ("body", "html", *_MAIN) and len(texts) > e.first and (not trees or trees[-1][1:] != (e.first, len(texts))):
+        if e.inside and e.tag in _PROSE and len(texts) > e.first:
+            prose = len(texts)
+        if e.tag not in _INLINE and e.tag not in ("body", "html", *_MAIN) and len(texts) > e.first >= prose and (not trees or trees[-1][1:] != (e.first, len(texts))):
             trees.append((value - (1 << 63), e.first, len(texts)))
 
     def close_through(tags: frozenset | set, passing: frozenset | set) -> None:
@@ -167,9 +178,13 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     while len(stack) > 1:
         close()
     flush()
-    if any(within):
-        return [text for text, inside in zip(texts, within) if inside], []
-    return texts, trees
+    if not any(within):
+        return texts, trees
+    # Number of article blocks, and of their characters, before each block.
+    before = [0, *accumulate(map(int, within))]
+    chars = [0, *accumulate(len(text) * inside for text, inside in zip(texts, within))]
+    found = [(tree, before[first], before[end]) for tree, first, end in trees if 2 * (chars[end] - chars[first]) < chars[-1]]
+    return [text for text, inside in zip(texts, within) if inside], found
 
 
 def host(url: Column) -> Column:
@@ -204,9 +219,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     )
     id_type = source.schema["id"].dataType.simpleString()
     read = source.mapInArrow(blocks, f"id {id_type}, url string, key long, host string, blocks array<string>, trees array<struct<tree:long,first:int,end:int>>")
-    trees = cut_lineage(read.where(F.size("trees") > 0).select("key", "host", F.xxhash64("blocks").alias("content"), F.explode("trees").alias("t")).select("key", "host", "content", "t.*"))
+    trees = cut_lineage(read.where(F.size("blocks") > 0).select("key", "host", F.xxhash64("blocks").alias("content"), F.explode_outer("trees").alias("t")).select("key", "host", "content", "t.*"))
     sizes = trees.select("host", "content").distinct().groupBy("host").agg((F.count(F.lit(1)) * MIN_SHARE).alias("least"))
-    template = trees.select("host", "tree", "content").distinct().groupBy("host", "tree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    template = trees.where("tree is not null").select("host", "tree", "content").distinct().groupBy("host", "tree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= MIN_PAGES)
     template = template.join(sizes, "host").where("pages >= least").select("host", "tree")
     # Subtrees lie inside or beside each other; of those by first block, the longest first, one that ends later than all before stands alone.
     spans = F.array_sort(F.collect_set(F.struct("first", (-F.col("end")).alias("before"))))
@@ -216,7 +231,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
         lambda state, s: F.when(-s["before"] > state["end"], F.struct((-s["before"]).alias("end"), F.concat(state["found"], F.array(F.struct(s["first"].alias("first"), (-s["before"]).alias("end")))).alias("found"))).otherwise(state),
         lambda state: state["found"],
     )
-    deleted = trees.join(template, ["host", "tree"]).groupBy("key").agg(outer.alias("deleted"))
+    deleted = trees.where("end > first").join(template, ["host", "tree"]).groupBy("key").agg(outer.alias("deleted"))
     kept = F.filter("blocks", lambda block, i: ~F.exists("deleted", lambda d: (i >= d["first"]) & (i < d["end"])))
     text = F.array_join(F.when(F.col("deleted").isNull(), F.col("blocks")).otherwise(kept), " ")
     return read.join(deleted, "key", "left").select(F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text"))

@@ -168,6 +168,20 @@ def test_text_of_copied_pages_is_kept(spark):
     assert got == {i: "one story and a list" for i in [*range(12), *range(20, 32)]} | {40 + i: f"text {i}" for i in range(12)}
 
 
+def test_template_inside_articles_is_removed(spark):
+    box = "<div class=tools>Print this</div>"
+    page = lambda i: f"<div>Our site</div><article><h1>title {i}</h1><p>a longer text {i}</p><p>copied words</p>{box}</article>"
+    rows = [(i, f"http://a.test/{i}", page(i)) for i in range(12)]
+    # Known from beside the articles of other pages; a list on few pages of a host; an article without paragraphs that is copied.
+    rows += [(20 + i, f"http://b.test/{i}", f"<article><p>a longer text {i}</p></article>{box}") for i in range(12)] + [(32, "http://b.test/x", page(32))]
+    rows += [(100 + i, f"http://c.test/{i}", f"<article><p>text {i}, a longer one</p>{'<ul><li>a list</ul>' if i < 12 else ''}</article>") for i in range(80)]
+    rows += [(200 + i, f"http://d.test/{i}", f"<article><h1>{i}</h1><div>one story</div></article>") for i in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"title {i} a longer text {i} copied words" for i in [*range(12), 32]} | {20 + i: f"a longer text {i}" for i in range(12)}
+    want |= {100 + i: f"text {i}, a longer one" + " a list" * (i < 12) for i in range(80)} | {200 + i: f"{i} one story" for i in range(12)}
+    assert got == want
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
 def test_encoding_is_lossless_and_repeatable(documents):
     texts = ["", None, " the  misunderstanding ", "▁ x ▁▁", "梦\n\t🙂é", "a" * 5000, "word " * 3000, "the end"]
