@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from newslens.llm.tokens import mixed, runs_of_equal, sequence_hashes, slices, word_hashes
 from newslens.operators.components import link_components
+from newslens.operators.joins import broadcast_if_small, semi_join_keys
 from newslens.session import cut_lineage, ship_library
 
 #: Trees, MinHash values in a label, and values that the members of a region share at least.
@@ -217,8 +218,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
         yield _links(found())
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = places.where(F.size("places") > 0)
     links = (
-        texts.join(places, "id")
+        semi_join_keys(texts, shared, "id")
+        .join(shared, "id")
         .select("id", "text", "print", "places")
         .mapInArrow(sets, "region binary, bin int, id long, shingles binary")
         .repartition(partitions, "region", "bin")
@@ -247,9 +250,14 @@ def _links_between(texts: DataFrame, members: DataFrame, words: int, percent: in
     The shingles of every set are put in one order, the rarest first.  Two sets
     can only overlap by ``percent`` if they share one of the first that each
     would have to lose to fall below it.  Any order gives all links; counts of
-    a bounded sample keep common shingles out of these beginnings.
     """
-    source = texts.where("text is not null").join(members, "id").select("id", "text", "print", "component")
+    members = broadcast_if_small(members.select("id", "print", "component"))
+
+    def with_texts(ids: DataFrame) -> DataFrame:
+        """Members with one of ``ids`` and their texts; other texts are not shuffled."""
+        return semi_join_keys(texts.where("text is not null"), ids, "id").join(members, "id").select("id", "text", "print", "component")
+
+    source = with_texts(members)
 
     def read(texts: list[str], prints: list[bytes]) -> Iterator[np.ndarray | None]:
         """Shingle sets; none for another text under the same id."""
@@ -314,7 +322,9 @@ def _links_between(texts: DataFrame, members: DataFrame, words: int, percent: in
                         found.append((i, j))
             yield _links(found)
 
-    a, b = (source.select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "print"))) for side in "ab")
+    pairs = cut_lineage(pairs)
+    paired = with_texts(pairs.select(F.explode(F.array("a_id", "b_id")).alias("id")))
+    a, b = (paired.select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "print"))) for side in "ab")
     return pairs.join(a, "a_id").join(b, "b_id").mapInArrow(confirm, "a long, b long")
 
 

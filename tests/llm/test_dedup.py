@@ -150,3 +150,18 @@ def test_one_document_of_each_group_stays(documents, words):
 def test_empty_tables(documents):
     assert remove_repeats(documents([])).count() == 0
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_only_texts_with_neighbours_are_moved(spark, monkeypatch):
+    moved, keep = [], near_dedup.semi_join_keys
+
+    def watched(rows, keys, on):
+        found = keep(rows, keys, on)
+        moved.append({r[on] for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(near_dedup, "semi_join_keys", watched)
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(200))
+    rows = [(i, text(i)) for i in range(6)] + [(6, text(2) + " end")]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(6)} | {6: 2} and moved == [{2, 6}]
