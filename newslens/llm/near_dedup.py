@@ -95,14 +95,17 @@ def forest_regions(places: DataFrame) -> DataFrame:
     the part of a region that no prefix can divide, or minus their number for
     a document in all of them.  ``parted`` marks documents that had to leave
     neighbours with ``SURE`` or more common values; those that read deeper have
-    a further row without a region for it.
+    a further row without a region for it.  Similar documents meet in several
+    trees; of undivided regions with the same members only one is returned.
     """
     found = []
     for depth in range(SHALLOW, DEPTH + 1):
         places = places.withColumn("region", F.substring("label", 1, 1 + 4 * depth))
         bins = F.ceil(F.greatest(F.col("members") / BIN_DOCS, F.col("shingles") / BIN_SHINGLES)).cast("int")
-        sizes = places.groupBy("region").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
-        sizes = cut_lineage(sizes.withColumn("bins", bins))
+        who = F.bit_xor(F.xxhash64("id", "print")).alias("who")
+        sizes = places.groupBy("region").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles"), who).where("members > 1").withColumn("bins", bins)
+        divided = F.when(F.col("bins") > 1, F.col("region")).alias("divided")
+        sizes = cut_lineage(sizes.groupBy("members", "shingles", "bins", "who", divided).agg(F.min("region").alias("region")).drop("who", "divided"))
         large = sizes.where("bins > 1")
         deepest = depth == DEPTH or large.isEmpty()
         by_id = F.xxhash64("id", "region")
@@ -114,7 +117,8 @@ def forest_regions(places: DataFrame) -> DataFrame:
         )
         if deepest:
             break
-        places = cut_lineage(places.join(large.select("region"), "region").drop("region"))
+        # Every large region has hundreds of members or very long ones, so there are few.
+        places = cut_lineage(places.join(F.broadcast(large.select("region")), "region").drop("region"))
         if depth >= SURE:
             found.append(places.select("id", "print", F.lit(None).cast("binary").alias("region"), F.lit(0).alias("bin"), F.lit(True).alias("parted")))
     return reduce(DataFrame.unionByName, found)
@@ -176,7 +180,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_colum
     ship_library(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = cut_lineage(_sketches(texts, words))
-    classes = (
+    classes = cut_lineage(
         sketches.where("print is not null and id is not null")
         .groupBy("print")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("labels").alias("labels"))

@@ -140,6 +140,15 @@ def test_regions_are_read_deeper_until_they_fit(spark, monkeypatch):
     assert {r.id for r in near_dedup.forest_regions(places).where("parted").collect()} == {*range(20, 30)}
 
 
+def test_neighbours_in_several_trees_meet_in_one_region(spark):
+    value = lambda tree, v: bytes([tree]) + v.to_bytes(4, "big") * 5
+    rows = [(i, b"", 1, value(tree, 7)) for tree in range(6) for i in (1, 2)]
+    rows += [(i, b"", 1, value(tree, 8)) for tree in (1, 2) for i in (3, 4, *range(5, 5 + tree))]
+    got = near_dedup.forest_regions(spark.createDataFrame(rows, "id long, print binary, n long, label binary")).collect()
+    regions = {r.region: sorted(s.id for s in got if s.region == r.region) for r in got}
+    assert sorted(regions.values()) == [[1, 2], [3, 4, 5], [3, 4, 5, 6]]
+
+
 def test_one_document_of_each_group_stays(documents, words):
     rows = corpus(words)
     kept = {i for i, _, _, k in brute_force_components(rows, 5, 80) if k}
