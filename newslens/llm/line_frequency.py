Quality rules: send common lines to the texts, not texts to the lines

Symptom: the quality rules query shuffled more data than it read, because every text was sorted and joined to the lines it should lose.
Evidence: over 0.51 GB of documents the query wrote 625 MB of shuffle, 574 MB of it full texts in one stage; over 0.10 GB it wrote and read 124 MB.
Fix: the common lines of each host are collected into one short list and joined to the documents by host, so texts are cleaned where they are read. The list is broadcast only up to the existing limit of 64 MB; a larger one is joined by a shuffle, as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 641 -> 699 s, shuffle 0.77 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 20 -> 38 s, peak JVM execution memory of a task 136 -> 75 MB; at 6 GB of input CPU 5967 -> 5032 s, shuffle 7.70 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 18.22 -> 12.16 GB, longest task 66 -> 87 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 0.6 GB of input CPU 412 -> 378 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.37 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 139 -> 71 MB.

@@ -6,6 +6,8 @@ so a line that stands in a third of all documents costs one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,18 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(ascii_lower(line), "[0-9]+", "0"), "[\\x09-\\x0D ]+", " "))
 
 
+def _without_lines(text: Column, common: Column, hashed: Callable[[Column], Column]) -> Column:
+    """``text`` without the lines whose hash is in ``common``; a text that has none, or a null list, changes nothing."""
+    lines = F.split(text, "\n")
+
+    def cut(prints: Column, gone: Column) -> Column:
+        left = F.filter(lines, lambda _, i: ~F.coalesce(F.array_contains(gone, F.get(prints, i)), F.lit(False)))
+        return F.when(F.size(gone) > 0, F.array_join(left, "\n")).otherwise(text)
+
+    prints = F.transform(lines, lambda line: F.when(line.rlike(NOT_SPACE), hashed(line)))
+    return F.when(common.isNull(), text).otherwise(let(prints, lambda p: let(F.array_intersect(common, p), lambda gone: cut(p, gone))))
+
+
 def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", to: str = "text") -> DataFrame:
     """``docs``, in all columns, with each text rebuilt without the lines that its host repeats, in column ``to``.
 
@@ -83,20 +97,19 @@ def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     document and those without an id as none, and a null text stays null.
     """
     hashed = lambda line: F.xxhash64(normal_line(line))
-    marked = docs.withColumns({"_print": F.xxhash64(text_column), "_host": F.coalesce(F.col(host_column).cast("string"), F.lit(""))})
-    base = marked.select(F.col(id_column).alias("id"), F.col("_print").alias("print"), F.col("_host").alias("host"), F.col(text_column).alias("text"))
-    lines = base.select("id", "print", "host", F.explode(F.array_distinct(F.transform(_real_lines(F.col("text")), hashed))).alias("line"))
+    marked = docs.withColumn("_host", F.coalesce(F.col(host_column).cast("string"), F.lit("")))
+    base = marked.select(F.col(id_column).alias("id"), F.col("_host").alias("host"), F.col(text_column).alias("text"))
+    lines = base.select("id", "host", F.explode(F.array_distinct(F.transform(_real_lines(F.col("text")), hashed))).alias("line"))
     hosts = base.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCS), F.count_distinct("id") * MAX_LINE_SHARE).alias("limit"))
     # Only lines of many rows are stored, and counted again by distinct documents.
     often = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > MAX_LINE_DOCS).select("host", "line")
     lines = cut_lineage(lines.join(broadcast_if_small(cut_lineage(often)), ["host", "line"]))
     common = lines.groupBy("host", "line").agg(F.count_distinct("id").alias("docs"))
-    common = common.join(hosts, "host").where("docs > limit").select("host", "line")
-    gone = lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("_gone_id"), F.col("print").alias("_gone_print"), F.col("host").alias("_gone_host")).agg(F.collect_set("line").alias("_gone"))
-    same = F.col(id_column).eqNullSafe(F.col("_gone_id")) & (F.col("_print") == F.col("_gone_print")) & (F.col("_host") == F.col("_gone_host"))
-    left = F.filter(F.split(text_column, "\n"), lambda line: ~(line.rlike(NOT_SPACE) & F.array_contains("_gone", hashed(line))))
-    text = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
-    return marked.join(gone, same, "left").withColumn(to, text).drop("_print", "_host", "_gone_id", "_gone_print", "_gone_host", "_gone")
+    common = common.join(hosts, "host").where("docs > limit").groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_common"))
+    # The lines go to the texts, which are much larger and stay where they are read.
+    # The limits leave a host at most 1,000 times the lines of its average document.
+    marked = marked.join(broadcast_if_small(cut_lineage(common)), "_host", "left")
+    return marked.withColumn(to, _without_lines(F.col(text_column), F.col("_common"), hashed)).drop("_host", "_common")
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:

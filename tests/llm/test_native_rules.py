@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newslens.llm import licenses, line_frequency
 from newslens.llm.expressions import LOWER, UPPER
 from newslens.llm.mixing import fit_exponent, mix_sources
+from newslens.operators import joins
 
 
 def no_python(df):
@@ -65,6 +66,39 @@ def test_one_document_in_many_rows_has_no_common_lines(documents, words):
     assert {(r.kept, r.n_common_words) for r in found.collect()} == {(True, 0)}
 
 
+def without_common_lines(rows):
+    """What should be left of the texts of ``(id, text, host)`` rows."""
+    normal = lambda line: re.sub("[\\x09-\\x0D ]+", " ", re.sub("[0-9]+", "0", line.lower())).strip(" ")
+    ids, seen = defaultdict(set), defaultdict(set)
+    for i, text, host in rows:
+        ids[host or ""].add(i)
+        for line in (text or "").split("\n"):
+            seen[host or "", normal(line)].add(i)
+    limit = {h: max(line_frequency.MAX_LINE_DOCS, line_frequency.MAX_LINE_SHARE * len(found - {None})) for h, found in ids.items()}
+    gone = lambda host, line: normal(line) and len(seen[host, normal(line)] - {None}) > limit[host]
+    return [(i, text if text is None else "\n".join(x for x in text.split("\n") if not gone(host or "", x)), host) for i, text, host in rows]
+
+
+def odd_rows(words):
+    own = [" ".join(words("abcdef"[i % 6] + "ghijk"[i // 6], 5)) for i in range(30)]
+    rows = [(i, f"Page {i}\n\n{own[i]}\n \t\nNEXT  page", host) for host in ("a", None, "") for i in range(30)]
+    rows += [(None, "next page\nmine", "a"), (None, None, None), (3, "page 3", "a"), (3, "page 3", "a"), (40, "next page", "b"), (41, "", "a"), (42, "\n \n", "a")]
+    return rows + [(50, "one\ntwo", "c")] * 25
+
+
+@pytest.mark.parametrize("most_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_common_lines_of_odd_rows_match_brute_force(documents, words, monkeypatch, most_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", most_bytes)
+    rows = odd_rows(words)
+    found = line_frequency.remove_common_lines(documents(rows))
+    assert Counter(map(tuple, found.collect())) == Counter(without_common_lines(rows))
+
+
+def test_texts_are_not_shuffled_to_lose_common_lines(documents, words):
+    plan = line_frequency.score_documents(documents(odd_rows(words)))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_phrase_places_match_brute_force(documents):
     rng = random.Random(8)
     parts = ["MIT", "license", "apache", "License", "general", "public", "🙂", "é🙂x", "word", "7"]
