Quality rules: count shared lines again only where ids repeat

Symptom: the quality rules query split and hashed all texts a second time to count documents per line, and the list of lines it broadcast for that grew with the table, since every line of more than 20 rows was on it.
Evidence: over 0.51 GB the query read 1,025,640 rows for 256,410 documents, shuffled 41 MB, and its largest broadcast was projected at 6 MB for 30 GB.
Fix: each host's limit is worked out first and leaves out the lines below it. A count of rows is already the count of documents where no id repeats or is null, so only lines of the other hosts are counted again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 641 -> 699 s, shuffle 0.77 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 20 -> 38 s, peak JVM execution memory of a task 136 -> 75 MB; at 6 GB of input CPU 5967 -> 5032 s, shuffle 7.70 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 18.22 -> 12.16 GB, longest task 66 -> 87 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 0.6 GB of input CPU 412 -> 378 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.37 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 139 -> 71 MB.

@@ -77,7 +77,7 @@ def normal_line(line: Column) -> Column:
 
 
 def _without_lines(text: Column, common: Column, hashed: Callable[[Column], Column]) -> Column:
-    """``text`` without the lines whose hash is in ``common``; a text that has none, or a null list, changes nothing."""
+    """``text`` without the lines whose hash is in ``common``, and as it is if it has none of them or the list is null."""
     lines = F.split(text, "\n")
 
     def cut(prints: Column, gone: Column) -> Column:
@@ -100,12 +100,17 @@ def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     marked = docs.withColumn("_host", F.coalesce(F.col(host_column).cast("string"), F.lit("")))
     base = marked.select(F.col(id_column).alias("id"), F.col("_host").alias("host"), F.col(text_column).alias("text"))
     lines = base.select("id", "host", F.explode(F.array_distinct(F.transform(_real_lines(F.col("text")), hashed))).alias("line"))
-    hosts = base.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCS), F.count_distinct("id") * MAX_LINE_SHARE).alias("limit"))
-    # Only lines of many rows are stored, and counted again by distinct documents.
-    often = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > MAX_LINE_DOCS).select("host", "line")
-    lines = cut_lineage(lines.join(broadcast_if_small(cut_lineage(often)), ["host", "line"]))
-    common = lines.groupBy("host", "line").agg(F.count_distinct("id").alias("docs"))
-    common = common.join(hosts, "host").where("docs > limit").groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_common"))
+    n_ids = F.count_distinct("id")
+    limit = F.greatest(F.lit(MAX_LINE_DOCS), n_ids * MAX_LINE_SHARE)
+    hosts = cut_lineage(base.groupBy("host").agg(limit.alias("limit"), (F.count(F.lit(1)) > n_ids).alias("ids_repeat")))
+    often = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > MAX_LINE_DOCS)
+    often = cut_lineage(often.join(broadcast_if_small(hosts), "host").where("rows > limit").select("host", "line", "limit", "ids_repeat"))
+    # Each row is a document of its own unless ids of the host repeat or are null.
+    # Only then are its frequent lines counted again, by distinct documents.
+    unsure = often.where("ids_repeat").select("host", "line", "limit")
+    again = lines.join(broadcast_if_small(unsure), ["host", "line"]).groupBy("host", "line", "limit").agg(n_ids.alias("docs")).where("docs > limit")
+    common = often.where("NOT ids_repeat").select("host", "line").union(again.select("host", "line"))
+    common = common.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_common"))
     # The lines go to the texts, which are much larger and stay where they are read.
     # The limits leave a host at most 1,000 times the lines of its average document.
     marked = marked.join(broadcast_if_small(cut_lineage(common)), "_host", "left")

@@ -94,6 +94,16 @@ def test_common_lines_of_odd_rows_match_brute_force(documents, words, monkeypatc
     assert Counter(map(tuple, found.collect())) == Counter(without_common_lines(rows))
 
 
+def test_only_lines_above_the_limit_of_their_host_are_sent_to_all_tasks(documents, words, monkeypatch):
+    sent = []
+    monkeypatch.setattr(line_frequency, "broadcast_if_small", lambda df: sent.append(df) or joins.broadcast_if_small(df))
+    monkeypatch.setattr(line_frequency, "MAX_LINE_SHARE", 0.5)
+    rows = [(i, "in all\n" + ("in some" if i % 5 < 2 else ""), "a") for i in range(60)] + [(i % 30, "in all", "b") for i in range(60)]
+    found = line_frequency.remove_common_lines(documents(rows))
+    assert Counter(map(tuple, found.collect())) == Counter(without_common_lines(rows))
+    assert [df.count() for df in sent if "line" in df.columns] == [1]
+
+
 def test_texts_are_not_shuffled_to_lose_common_lines(documents, words):
     plan = line_frequency.score_documents(documents(odd_rows(words)))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
